@@ -1,0 +1,199 @@
+"""Plain SQL statements of what several jobs return, for cross-checking.
+
+Each constant states one job's result over views named like the tables
+(``offer_feed``, ``search_seeds``, ...). They are written for DuckDB and used by
+the tests to check the Spark jobs against an independent engine.
+"""
+
+# The master: fixed-price offers with an item price, landed price added, first
+# observation per URL by (observed_at, obs_id).
+LISTINGS_CTE = """
+WITH listings AS (
+  SELECT * FROM (
+    SELECT f.*, CAST(item_price + coalesce(shipping, 0) AS DECIMAL(12,2)) AS price,
+           row_number() OVER (PARTITION BY url ORDER BY observed_at, obs_id) AS rn
+    FROM offer_feed f
+    WHERE listing_type = 'FixedPrice' AND item_price IS NOT NULL) t
+  WHERE rn = 1),
+valid AS (
+  SELECT * FROM listings
+  WHERE (length(upc) >= 8 OR length(ean) >= 8) AND upc IS NOT NULL)
+"""
+
+DEDUP_FIRST_SQL = """
+SELECT obs_id, url, upc, upc_status, ean, ean_status, item_price, shipping, title, condition_id,
+       feedback, store, username, listing_type, url_checked, observed_at, search_kind, search_key
+FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY observed_at, obs_id) AS rn
+      FROM offer_feed) WHERE rn = 1
+"""
+
+OFFER_FILTER_SQL = """
+SELECT obs_id, url, item_price, shipping, listing_type FROM offer_feed
+WHERE listing_type = 'FixedPrice' AND item_price BETWEEN 1.00 AND 150.00
+"""
+
+PENDING_URLS_SQL = LISTINGS_CTE + """
+SELECT DISTINCT url FROM listings WHERE upc_status = 'pending'
+"""
+
+VALID_CODE_FILTER_SQL = LISTINGS_CTE + """
+SELECT url, upc, ean, price FROM listings WHERE length(upc) >= 8 OR length(ean) >= 8
+"""
+
+UNION_BATCHES_SQL = """
+SELECT obs_id, url, upc, upc_status, ean, ean_status, item_price, shipping, title, condition_id,
+       feedback, store, username, listing_type, url_checked, observed_at, search_kind,
+       CASE WHEN search_kind = 'store' THEN NULL ELSE search_key END AS search_key
+FROM offer_feed WHERE search_kind IN ('keyword', 'store')
+UNION ALL
+SELECT obs_id, url, upc, upc_status, ean, ean_status, item_price, shipping, title, condition_id,
+       feedback, NULL AS store, username, listing_type, url_checked, observed_at, search_kind, search_key
+FROM offer_feed WHERE search_kind = 'upc'
+"""
+
+MASTER_APPEND_SQL = """
+WITH offers AS (
+  SELECT *, CAST(item_price + coalesce(shipping, 0) AS DECIMAL(12,2)) AS price FROM offer_feed
+  WHERE listing_type = 'FixedPrice' AND item_price IS NOT NULL),
+stored AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY observed_at, obs_id) rn
+                 FROM offers WHERE observed_at < TIMESTAMP '2026-03-01 00:00:00') WHERE rn = 1),
+fresh AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY observed_at, obs_id) rn
+                 FROM offers WHERE observed_at >= TIMESTAMP '2026-03-01 00:00:00') WHERE rn = 1)
+SELECT url, obs_id, price, upc, upc_status, ean, ean_status, title, feedback, observed_at FROM stored
+UNION ALL
+SELECT url, obs_id, price, upc, upc_status, ean, ean_status, title, feedback, observed_at FROM fresh
+WHERE url NOT IN (SELECT url FROM stored)
+"""
+
+FAIR_PRICES_SQL = LISTINGS_CTE + """
+SELECT upc, CAST(sum(price) AS DOUBLE) / count(*) AS mean_price,
+       stddev_samp(CAST(price AS DOUBLE)) AS std_price, min(price) AS min_price,
+       count(*) AS n, sum(price) AS sum_price
+FROM valid GROUP BY upc
+"""
+
+UNDERPRICED_LEADS_SQL = LISTINGS_CTE + """,
+stats AS (SELECT upc, count(*) AS n, sum(price) AS s FROM valid GROUP BY upc)
+SELECT v.url, v.upc, v.price, CAST(s.s AS DOUBLE) / s.n AS mean_price, v.feedback
+FROM valid v JOIN stats s ON v.upc = s.upc
+WHERE v.feedback > 5000 AND (v.price + 10) * s.n < s.s
+"""
+
+CONDITION_PRICE_STATS_SQL = LISTINGS_CTE + """
+SELECT upc, condition_id, CAST(sum(price) AS DOUBLE) / count(*) AS mean_price,
+       min(price) AS min_price, count(*) AS n
+FROM valid GROUP BY upc, condition_id
+"""
+
+CODE_COUNTS_SQL = LISTINGS_CTE + """
+SELECT upc, count(*) AS n FROM listings WHERE upc IS NOT NULL GROUP BY upc ORDER BY n DESC, upc
+"""
+
+UNDERSAMPLED_CODES_SQL = LISTINGS_CTE + """
+SELECT upc, count(*) AS n FROM listings WHERE upc IS NOT NULL GROUP BY upc HAVING count(*) < 30
+"""
+
+DISTINCT_CODES_SQL = LISTINGS_CTE + """
+SELECT DISTINCT upc FROM listings WHERE upc IS NOT NULL
+"""
+
+CODE_COVERAGE_SQL = LISTINGS_CTE + """,
+counts AS (SELECT upc, count(*) AS n FROM listings WHERE upc IS NOT NULL GROUP BY upc)
+SELECT count(*) AS n_codes, coalesce(sum(n), 0) AS n_listings FROM counts WHERE n >= 3
+"""
+
+REFRESH_QUEUE_SQL = LISTINGS_CTE + """,
+counts AS (SELECT upc, count(*) AS n FROM listings WHERE upc IS NOT NULL GROUP BY upc HAVING count(*) < 30)
+SELECT upc, n, queue_pos FROM (
+  SELECT upc, n, CAST(row_number() OVER (ORDER BY n DESC, upc) AS INTEGER) AS queue_pos FROM counts)
+WHERE queue_pos <= 100005
+"""
+
+CODE_BATCHES_SQL = LISTINGS_CTE + """
+SELECT upc, CAST((row_number() OVER (ORDER BY upc) - 1) // 220 + 1 AS INTEGER) AS batch
+FROM (SELECT DISTINCT upc FROM listings WHERE upc IS NOT NULL)
+"""
+
+CODE_CROSSWALK_SQL = LISTINGS_CTE + """
+SELECT upc, ean, count(*) AS n FROM listings
+WHERE upc IS NOT NULL AND ean IS NOT NULL GROUP BY upc, ean
+"""
+
+UPC_CATALOG_SQL = LISTINGS_CTE + """,
+coded AS (SELECT * FROM listings WHERE upc IS NOT NULL),
+titles AS (
+  SELECT upc, t, row_number() OVER (PARTITION BY upc ORDER BY c DESC, t) AS r FROM (
+    SELECT upc, lower(regexp_replace(title, '^\\s+|\\s+$', '', 'g')) AS t, count(*) AS c
+    FROM coded GROUP BY 1, 2))
+SELECT c.upc, t.t AS title, count(*) AS n, min(price) AS min_price,
+       min(observed_at) AS first_seen, max(observed_at) AS last_seen
+FROM coded c JOIN titles t ON c.upc = t.upc AND t.r = 1
+GROUP BY c.upc, t.t
+"""
+
+REQUEST_PLAN_SQL = """
+SELECT kind, search_key, CAST(page AS INTEGER) AS page
+FROM (SELECT DISTINCT kind, search_key FROM search_seeds) k,
+     range(1, 101) AS r(page)
+WHERE (kind = 'keyword' AND page <= 99) OR kind = 'store'
+"""
+
+STORE_SEARCH_SQL = LISTINGS_CTE + """
+SELECT DISTINCT k.search_key, l.url
+FROM listings l JOIN (SELECT DISTINCT search_key FROM search_seeds WHERE kind = 'store') k
+  ON l.store = k.search_key
+"""
+
+UPC_SEARCH_SQL = LISTINGS_CTE + """
+SELECT DISTINCT k.search_key, l.url
+FROM listings l JOIN (SELECT DISTINCT search_key FROM search_seeds WHERE kind = 'upc') k
+  ON l.upc = k.search_key OR l.ean = k.search_key
+"""
+
+# Keywords: comma-separated pieces, trimmed and lower-cased; tokens split on
+# runs of white space; a match needs every keyword token among the title's.
+KEYWORDS_CTE = """,
+pieces AS (
+  SELECT DISTINCT lower(regexp_replace(p, '^\\s+|\\s+$', '', 'g')) AS search_key
+  FROM (SELECT unnest(string_split(search_key, ',')) AS p FROM search_seeds WHERE kind = 'keyword')),
+keywords AS (
+  SELECT search_key, list_filter(regexp_split_to_array(search_key, '\\s+'), lambda x: x <> '') AS kt
+  FROM pieces WHERE search_key <> ''),
+matches AS (
+  SELECT k.search_key, l.url, l.price, l.obs_id
+  FROM listings l, keywords k
+  WHERE list_has_all(list_filter(regexp_split_to_array(lower(l.title), '\\s+'), lambda x: x <> ''), k.kt))
+"""
+
+KEYWORD_SEARCH_SQL = LISTINGS_CTE + KEYWORDS_CTE + """
+SELECT search_key, url FROM matches
+"""
+
+PAGES_TAIL = """
+SELECT search_key, url, price, CAST(rk AS INTEGER) AS rank, CAST((rk - 1) // 200 + 1 AS INTEGER) AS page
+FROM (SELECT *, row_number() OVER (PARTITION BY search_key ORDER BY price, url, obs_id) AS rk FROM m)
+"""
+
+KEYWORD_RESULT_PAGES_SQL = LISTINGS_CTE + KEYWORDS_CTE + """, m AS (SELECT * FROM matches)
+""" + PAGES_TAIL
+
+STORE_RESULT_PAGES_SQL = LISTINGS_CTE + """,
+m AS (SELECT k.search_key, l.url, l.price, l.obs_id
+      FROM listings l JOIN (SELECT DISTINCT search_key FROM search_seeds WHERE kind = 'store') k
+        ON l.store = k.search_key)
+""" + PAGES_TAIL
+
+PRICE_PAGES_SQL = LISTINGS_CTE + """,
+m AS (SELECT search_key, url, price, obs_id FROM listings)
+""" + PAGES_TAIL
+
+PRICE_CHANGE_LOG_SQL = """
+WITH obs AS (
+  SELECT DISTINCT obs_id, url, observed_at, CAST(item_price + coalesce(shipping, 0) AS DECIMAL(12,2)) AS price
+  FROM offer_feed WHERE listing_type = 'FixedPrice' AND item_price IS NOT NULL),
+seq AS (SELECT *, lag(price) OVER (PARTITION BY url ORDER BY observed_at, obs_id) AS old_price FROM obs)
+SELECT url, obs_id, observed_at, old_price, price AS new_price FROM seq
+WHERE old_price IS NOT NULL AND old_price <> price
+"""

@@ -94,6 +94,10 @@ def master_append(stored: DataFrame, new: DataFrame, key: str = "url",
     The new batch is de-duplicated first (its first row per key), then
     anti-joined to the stored keys. Applying it twice changes nothing.
     """
-    fresh = dedup_first(new, key, order)
+    return insert_absent(stored, dedup_first(new, key, order), key)
+
+
+def insert_absent(stored: DataFrame, fresh: DataFrame, key: str = "url") -> DataFrame:
+    """``stored`` plus the rows of ``fresh`` (one per key) whose key it lacks."""
     absent = fresh.join(stored.select(key), on=key, how="left_anti")
     return stored.unionByName(absent.select(*stored.columns))

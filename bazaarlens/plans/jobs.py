@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarlens.operators import coverage, listings as lst, pricing, search
-from bazaarlens.sources import tables
+from bazaarlens.operators import codes, coverage, ingest, listings as lst, pricing, quality, search
+from bazaarlens.session import run_folder
+from bazaarlens.sources import legacy, responses, storage, tables
 
 
 def master_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,3 +183,190 @@ def store_result_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each seed store's listings, cheapest first, in pages of 200."""
     return search.price_pages(search.store_search(master_listings(spark, tables_dir),
                                                   tables.search_seeds(spark, tables_dir)))
+
+
+# --- search responses ----------------------------------------------------------
+
+def response_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per item of every well-formed saved response, raw leaf texts."""
+    items = responses.response_items(tables.search_responses(spark, tables_dir))
+    return items.drop("page", "min_price")
+
+
+def response_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per saved response: parsed, reported total, number of items."""
+    return responses.response_totals(tables.search_responses(spark, tables_dir))
+
+
+def malformed_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saved responses without a usable result, with the reason."""
+    return responses.malformed_responses(tables.search_responses(spark, tables_dir))
+
+
+def normalize_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed items needing only URL, title and a readable price."""
+    items = responses.response_items(tables.search_responses(spark, tables_dir))
+    return ingest.normalize_items(items, strict=False).select(*NORMALIZED_COLUMNS)
+
+
+def normalize_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed items also needing feedback, user name and condition."""
+    items = responses.response_items(tables.search_responses(spark, tables_dir))
+    return ingest.normalize_items(items, strict=True).select(*NORMALIZED_COLUMNS)
+
+
+NORMALIZED_COLUMNS = ["response_id", "position", "url", "title", "price", "feedback", "store",
+                      "username", "condition_id", "listing_type"]
+
+
+def landed_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each item's landed price; items with unreadable price or shipping dropped."""
+    items = responses.response_items(tables.search_responses(spark, tables_dir))
+    return ingest.priced_items(items).select("response_id", "position", "item_price", "shipping", "price")
+
+
+def stamp_provenance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each item's initial code fields and minute time stamp."""
+    items = responses.response_items(tables.search_responses(spark, tables_dir))
+    return ingest.stamp_provenance(items).select("response_id", "position", "upc", "upc_status", "ean",
+                                                 "ean_status", "url_checked", "observed_at")
+
+
+def price_cursor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next minimum price and whether more pages remain, per cursor response."""
+    return ingest.price_cursor(tables.search_responses(spark, tables_dir))
+
+
+def crawl_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per search key: responses, failures, items, distinct URLs, reported total."""
+    return ingest.crawl_completeness(tables.search_responses(spark, tables_dir))
+
+
+def pending_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planned search pages without a successful saved response."""
+    plan = coverage.request_plan(tables.search_seeds(spark, tables_dir))
+    return ingest.pending_requests(plan, tables.search_responses(spark, tables_dir))
+
+
+# --- pages and codes -------------------------------------------------------------
+
+def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visible text of every fetched page."""
+    return codes.page_text(tables.listing_pages(spark, tables_dir))
+
+
+def extract_upc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """UPC read from each successful page."""
+    return codes.page_codes(tables.listing_pages(spark, tables_dir)).select(
+        "page_id", "url", "upc", "upc_status", "url_checked")
+
+
+def extract_ean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """EAN read from each successful page."""
+    return codes.page_codes(tables.listing_pages(spark, tables_dir)).select(
+        "page_id", "url", "ean", "ean_status")
+
+
+def latest_codes_per_url(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per URL, the codes of its latest successful page."""
+    return codes.latest_codes_per_url(tables.listing_pages(spark, tables_dir))
+
+
+def enrich_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The master after applying the latest scrape outcome per URL."""
+    updated = codes.enrich_update(master_listings(spark, tables_dir), tables.code_results(spark, tables_dir))
+    return updated.select("url", *codes.CODE_COLUMNS)
+
+
+def refetch_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending URLs still lacking a successful fetch, with their history."""
+    return codes.refetch_urls(master_listings(spark, tables_dir), tables.listing_pages(spark, tables_dir))
+
+
+def code_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """UPC-EAN pairs on the same listings, with counts."""
+    return codes.code_crosswalk(master_listings(spark, tables_dir))
+
+
+def code_check_digits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """GS1 length and check-digit test of every distinct master code."""
+    return codes.code_check_digits(master_listings(spark, tables_dir))
+
+
+def product_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes grouped into products by transitive UPC-EAN links."""
+    return codes.product_components(master_listings(spark, tables_dir))
+
+
+# --- legacy export -----------------------------------------------------------------
+
+def drop_index_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The legacy master without stray index columns."""
+    return legacy.drop_index_columns(tables.legacy_master(spark, tables_dir))
+
+
+def legacy_master_import(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed listing rows from the legacy text export."""
+    return legacy.legacy_import(tables.legacy_master(spark, tables_dir))
+
+
+def numeric_price_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legacy rows with a readable price, typed as money."""
+    return legacy.numeric_price_filter(tables.legacy_master(spark, tables_dir))
+
+
+def legacy_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legacy rows with unreadable price, time stamp or URL, written apart from
+    the imported ones; returns the quarantined rows as stored."""
+    legacy_rows = tables.legacy_master(spark, tables_dir)
+    run = run_folder(spark, "legacy_quarantine")
+    bad = legacy.legacy_quarantine(legacy_rows)
+    bad.write.parquet(f"{run}/quarantine")
+    clean = legacy_rows.join(bad.select(F.col("idx").alias("_c0")).distinct(), "_c0", "left_anti")
+    legacy.legacy_import(clean).write.parquet(f"{run}/imported")
+    return spark.read.parquet(f"{run}/quarantine")
+
+
+# --- stored master -------------------------------------------------------------------
+
+STORED_COLUMNS = ["url", "obs_id", "price", "upc", "upc_status", "ean", "ean_status", "title",
+                  "feedback", "observed_at"]
+
+
+def master_bootstrap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored master (here the legacy export) as text, or an empty one."""
+    return storage.bootstrap_legacy(spark, tables.table_path(tables_dir, "legacy_master"))
+
+
+def master_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the master as a new version and read it back."""
+    location = run_folder(spark, "master")
+    storage.write_version(master_listings(spark, tables_dir).select(*STORED_COLUMNS), location)
+    return storage.read_master(spark, location)
+
+
+def master_snapshot(spark: SparkSession, tables_dir: str, label: str = "202604041200") -> DataFrame:
+    """Save a labelled copy of the master and return the stored copy."""
+    root = run_folder(spark, "snapshots")
+    return storage.write_snapshot(master_listings(spark, tables_dir).select(*STORED_COLUMNS), root, label)
+
+
+def master_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the master as the legacy 11-column CSV and read the file back as text."""
+    path = f"{run_folder(spark, 'export')}/master_csv"
+    exported = legacy.legacy_export(master_listings(spark, tables_dir))
+    exported.write.options(**legacy.CSV_OPTIONS).csv(path)
+    return spark.read.options(**legacy.CSV_OPTIONS).schema(legacy.LEGACY_TEXT_SCHEMA).csv(path)
+
+
+# --- feed checks ----------------------------------------------------------------------
+
+def feed_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed rows breaking a code or price rule, one row per (obs_id, rule); the
+    violations and the clean feed are written apart."""
+    feed = tables.offer_feed(spark, tables_dir)
+    run = run_folder(spark, "feed_validation")
+    quality.feed_violations(feed).write.parquet(f"{run}/violations")
+    violations = spark.read.parquet(f"{run}/violations")
+    quality.clean_feed(feed, violations).write.parquet(f"{run}/clean")
+    return violations

@@ -197,3 +197,67 @@ seq AS (SELECT *, lag(price) OVER (PARTITION BY url ORDER BY observed_at, obs_id
 SELECT url, obs_id, observed_at, old_price, price AS new_price FROM seq
 WHERE old_price IS NOT NULL AND old_price <> price
 """
+
+STORED_COLUMNS_SQL = "url, obs_id, price, upc, upc_status, ean, ean_status, title, feedback, observed_at"
+
+MASTER_WRITE_SQL = LISTINGS_CTE + f"""
+SELECT {STORED_COLUMNS_SQL} FROM listings
+"""
+
+MASTER_SNAPSHOT_SQL = LISTINGS_CTE + f"""
+SELECT {STORED_COLUMNS_SQL}, '202604041200' AS snapshot FROM listings
+"""
+
+ENRICH_UPDATE_SQL = LISTINGS_CTE + """,
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY url ORDER BY scraped_at DESC, upc_status DESC NULLS LAST,
+                                 ean_status DESC NULLS LAST, upc DESC NULLS LAST, ean DESC NULLS LAST) AS r
+    FROM code_results) WHERE r = 1)
+SELECT l.url,
+       CASE WHEN c.url IS NULL THEN l.upc ELSE c.upc END AS upc,
+       CASE WHEN c.url IS NULL THEN l.upc_status ELSE c.upc_status END AS upc_status,
+       CASE WHEN c.url IS NULL THEN l.ean ELSE c.ean END AS ean,
+       CASE WHEN c.url IS NULL THEN l.ean_status ELSE c.ean_status END AS ean_status,
+       CASE WHEN c.url IS NULL THEN l.url_checked ELSE c.url_checked END AS url_checked
+FROM listings l LEFT JOIN latest c ON l.url = c.url
+"""
+
+REFETCH_URLS_SQL = LISTINGS_CTE + """,
+pend AS (SELECT DISTINCT url FROM listings WHERE upc_status = 'pending'),
+hist AS (SELECT lower(url) AS url, count(*) AS attempts, max(CASE WHEN status = 200 THEN 1 ELSE 0 END) AS ok
+         FROM listing_pages GROUP BY lower(url)),
+last AS (SELECT url, status FROM (
+           SELECT lower(url) AS url, status,
+                  row_number() OVER (PARTITION BY lower(url) ORDER BY fetched_at DESC, page_id DESC) AS r
+           FROM listing_pages) WHERE r = 1)
+SELECT p.url, coalesce(h.attempts, 0) AS attempts, l.status AS last_status
+FROM pend p LEFT JOIN hist h ON p.url = h.url LEFT JOIN last l ON p.url = l.url
+WHERE coalesce(h.ok, 0) = 0
+"""
+
+FEED_VALIDATION_SQL = """
+SELECT DISTINCT obs_id, rule FROM (
+  SELECT obs_id, 'no_price' AS rule FROM offer_feed WHERE item_price IS NULL
+  UNION ALL SELECT obs_id, 'upc_missing' FROM offer_feed
+            WHERE upc_status IN ('found', 'from_query') AND upc IS NULL
+  UNION ALL SELECT obs_id, 'upc_unexpected' FROM offer_feed
+            WHERE upc IS NOT NULL AND upc_status NOT IN ('found', 'from_query')
+  UNION ALL SELECT obs_id, 'ean_missing' FROM offer_feed WHERE ean_status = 'found' AND ean IS NULL
+  UNION ALL SELECT obs_id, 'ean_unexpected' FROM offer_feed WHERE ean IS NOT NULL AND ean_status <> 'found'
+  UNION ALL SELECT obs_id, 'short_code' FROM offer_feed WHERE upc_status = 'found' AND length(upc) < 8)
+"""
+
+# GS1 check: weights 3, 1, 3, ... on the digits left of the check digit,
+# counted from the right.
+CODE_CHECK_DIGITS_SQL = LISTINGS_CTE + """,
+codes AS (SELECT DISTINCT upc AS code, 'upc' AS kind FROM listings WHERE upc IS NOT NULL
+          UNION SELECT DISTINCT ean, 'ean' FROM listings WHERE ean IS NOT NULL)
+SELECT code, kind, CAST(length(code) AS INTEGER) AS length,
+       CASE WHEN regexp_full_match(code, '[0-9]+') AND length(code) IN (8, 12, 13, 14) THEN
+         CAST(right(code, 1) AS INTEGER) = (10 - list_sum(list_transform(range(1, length(code)),
+           lambda i: CAST(substr(code, length(code) - i, 1) AS INTEGER) * CASE WHEN i % 2 = 1 THEN 3 ELSE 1 END)) % 10) % 10
+       ELSE false END AS check_ok
+FROM codes
+"""
+

@@ -92,7 +92,10 @@ def bootstrap_master(spark: SparkSession, location: str, schema: T.StructType) -
 def write_snapshot(df: DataFrame, root: str, label: str) -> DataFrame:
     """Save ``df`` under ``snapshot=label`` below ``root``, replacing only that
     label's copy (dynamic partition overwrite); return the stored copy."""
-    (df.withColumn("snapshot", F.lit(label)).write
-     .option("partitionOverwriteMode", "dynamic").mode("overwrite")
+    labelled = df.withColumn("snapshot", F.lit(label).cast("string"))
+    (labelled.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
      .partitionBy("snapshot").parquet(root))
-    return df.sparkSession.read.parquet(root).filter(F.col("snapshot") == label)
+    # An explicit schema keeps the label text (partition discovery would read
+    # a numeric label as a number).
+    return (df.sparkSession.read.schema(labelled.schema).parquet(root)
+            .filter(F.col("snapshot") == label))

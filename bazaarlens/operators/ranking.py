@@ -118,3 +118,27 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], cols: list[s
             F.when(in_part_same, F.col(f"{prefix}{c}"))
              .when(cross_same, F.col(f"_prev_end.{c}")))
     return marked.select(*df.columns, *[f"{prefix}{c}" for c in cols])
+
+
+def running_total(df: DataFrame, keys: list[str], order: list[str], value: str, out_col: str,
+                  partitions: int | None = None) -> DataFrame:
+    """Add ``out_col``: the sum of ``value`` over the rows of the same key up to
+    and including this one in ``order``, like ``sum(value)`` over
+    ``Window.partitionBy(*keys).orderBy(*order)`` with a rows frame.
+
+    Sums run inside each (range partition, key) block; block totals are then
+    carried forward per key over the block table.
+    """
+    tagged = ordered_partitions(df, keys, order, partitions)
+    inside = (Window.partitionBy("_part", *keys).orderBy("_local")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = tagged.withColumn("_inside", F.sum(value).over(inside))
+    blocks = tagged.groupBy("_part", *keys).agg(F.sum(value).alias("_block"))
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_block").over(before), F.lit(0)))
+    joined = local.alias("t").join(
+        blocks.alias("b"),
+        (F.col("t._part") == F.col("b._part")) & (_same(keys, "t", "b") if keys else F.lit(True)),
+        "inner")
+    total = F.col("b._before") + F.col("t._inside")
+    return joined.select(*[F.col(f"t.{c}") for c in df.columns], total.alias(out_col))

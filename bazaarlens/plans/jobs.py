@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarlens.operators import codes, coverage, ingest, listings as lst, pricing, quality, search
+from bazaarlens.operators import (codes, coverage, cursor, ingest, listings as lst, pricing, quality, search,
+                                  similarity)
 from bazaarlens.session import run_folder
 from bazaarlens.sources import legacy, responses, storage, tables
 
@@ -370,3 +371,24 @@ def feed_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     violations = spark.read.parquet(f"{run}/violations")
     quality.clean_feed(feed, violations).write.parquet(f"{run}/clean")
     return violations
+
+
+# --- titles and cursor replay -------------------------------------------------------------
+
+def similar_title_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of distinct code-less titles with token Jaccard of at least 0.8."""
+    return similarity.similar_title_pairs(master_listings(spark, tables_dir), "0.8")
+
+
+def cursor_chain_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each keyword's price-cursor chains rebuilt from saved responses, with why each stopped."""
+    return cursor.cursor_chain_replay(tables.search_responses(spark, tables_dir))
+
+
+def cursor_skipped_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Master listings that a cursor crawl stepped over for its keyword."""
+    saved = tables.search_responses(spark, tables_dir)
+    keys = (saved.filter((F.col("kind") == "keyword") & F.col("page").isNull())
+            .select(F.lit("keyword").alias("kind"), "search_key").distinct())
+    matches = search.keyword_search(master_listings(spark, tables_dir), keys)
+    return cursor.cursor_skipped_offers(saved, matches)

@@ -38,14 +38,22 @@ def underpriced_leads(master: DataFrame, stats: DataFrame | None = None, margin=
     sellers with feedback above ``min_feedback``.
 
     The test ``(price + margin) * n < sum_price`` is exact in decimals. The
-    mean includes the candidate itself. The statistics side has one row per
-    UPC; AQE broadcasts it when its measured size allows, and otherwise
-    splits the partition of a hot UPC on the listing side (skew join).
+    mean includes the candidate itself. Without given ``stats``, the
+    statistics keep only UPCs that have a trusted seller at all, which both
+    shrinks the join side and makes the two branches read the same columns,
+    so the master's de-duplication shuffle is computed once and reused. The
+    statistics side has one row per UPC; AQE broadcasts it when its measured
+    size allows and otherwise splits a hot UPC's partition (skew join).
     """
-    stats = stats if stats is not None else fair_prices(master, min_code_len)
-    candidates = (valid_code_filter(master, min_code_len)
-                  .filter(F.col("upc").isNotNull() & (F.col("feedback") > min_feedback))
-                  .select("url", "upc", "price", "feedback"))
+    valid = valid_code_filter(master, min_code_len).filter(F.col("upc").isNotNull())
+    if stats is None:
+        stats = (valid.groupBy("upc")
+                 .agg(F.sum("price").alias("sum_price"), F.count("price").alias("n"),
+                      F.max("feedback").alias("_best_feedback"))
+                 .filter(F.col("_best_feedback") > min_feedback)
+                 .select("upc", "n", "sum_price",
+                         (F.col("sum_price").cast("double") / F.col("n")).alias("mean_price")))
+    candidates = valid.filter(F.col("feedback") > min_feedback).select("url", "upc", "price", "feedback")
     margin_col = F.lit(margin).cast(MONEY)
     return (candidates.join(stats.select("upc", "n", "sum_price", "mean_price"), "upc")
             .filter((F.col("price") + margin_col) * F.col("n") < F.col("sum_price"))
@@ -109,7 +117,8 @@ def upc_catalog(master: DataFrame) -> DataFrame:
     """One entry per UPC: most frequent normalised title (ties to the smallest
     text), listing count, cheapest price and first and last observation."""
     coded = master.filter(F.col("upc").isNotNull())
-    titles = (coded.withColumn("norm_title", F.lower(F.trim(F.col("title"))))
+    trimmed = F.regexp_replace(F.col("title"), r"^\s+|\s+$", "")
+    titles = (coded.withColumn("norm_title", F.lower(trimmed))
               .groupBy("upc", "norm_title").agg(F.count(F.lit(1)).alias("c"))
               .groupBy("upc")
               .agg(F.min(F.struct((-F.col("c")).alias("neg"), F.col("norm_title").alias("t")))

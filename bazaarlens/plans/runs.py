@@ -80,9 +80,15 @@ def code_enrichment_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fair_price_leads_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the price statistics table, then the leads computed against it."""
+    """Write the price statistics table, then the leads computed against it.
+
+    The master's columns that pricing needs are written once, so the feed is
+    de-duplicated once for both tables.
+    """
     run = run_folder(spark, "fair_price_leads")
-    master = lst.listings(tables.offer_feed(spark, tables_dir))
+    (lst.listings(tables.offer_feed(spark, tables_dir))
+     .select("url", "upc", "ean", "price", "feedback").write.parquet(f"{run}/listings"))
+    master = spark.read.parquet(f"{run}/listings")
     pricing.fair_prices(master).write.parquet(f"{run}/price_stats")
     stats = spark.read.parquet(f"{run}/price_stats")
     pricing.underpriced_leads(master, stats).write.parquet(f"{run}/leads")

@@ -133,8 +133,8 @@ def product_components(master: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Connected components of the UPC-EAN graph, labelled by the smallest code.
 
     Nodes are the distinct codes; each listing with both codes joins them.
-    Labels propagate by min over edges, one join and group-by per round, until
-    no label changes. The group-by aggregates partially, so a code linked to
+    Labels propagate by min over edges, one join and group-by per round, plus
+    a pointer jump (a code takes its label's label), until no label changes. The group-by aggregates partially, so a code linked to
     many others is never collected in one place; each round's labels are a
     reliable checkpoint, so lineage stays one round long.
     """
@@ -150,12 +150,20 @@ def product_components(master: DataFrame, max_rounds: int = 200) -> DataFrame:
         offers = (edges.join(labels.withColumnRenamed("code", "src"), "src")
                   .select(F.col("dst").alias("code"), F.col("component").alias("offer")))
         best = offers.groupBy("code").agg(F.min("offer").alias("offer"))
-        updated = (labels.join(best, "code", "left")
-                   .select("code", F.least("component", F.coalesce("offer", "component")).alias("component"),
-                           (F.col("offer") < F.col("component")).alias("_changed")))
-        updated = updated.checkpoint()
+        spread = (labels.join(best, "code", "left")
+                  .select("code", F.least("component", F.coalesce("offer", "component")).alias("component"),
+                          F.coalesce(F.col("offer") < F.col("component"), F.lit(False)).alias("_changed")))
+        # Pointer jumping: a code also takes the label of its label, so long
+        # chains collapse in a logarithmic number of rounds.
+        hop = labels.select(F.col("code").alias("_via"), F.col("component").alias("_hop"))
+        jumped = (spread.join(hop, spread["component"] == hop["_via"], "left")
+                  .select("code", F.least("component", F.coalesce("_hop", "component")).alias("component"),
+                          (F.col("_changed") | F.coalesce(F.col("_hop") < F.col("component"), F.lit(False)))
+                          .alias("_changed")))
+        updated = jumped.checkpoint()
         changed = updated.filter("_changed").limit(1).count()
         labels = updated.select("code", "component")
         if not changed:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"code components did not converge in {max_rounds} rounds")
+

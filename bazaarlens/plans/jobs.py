@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarlens.operators import (codes, coverage, cursor, ingest, listings as lst, pricing, quality, search,
-                                  similarity)
+from bazaarlens.operators import (codes, coverage, cursor, ingest, listings as lst, models, pricing, quality,
+                                  search, similarity)
 from bazaarlens.session import run_folder
 from bazaarlens.sources import legacy, responses, storage, tables
 
@@ -392,3 +392,20 @@ def cursor_skipped_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select(F.lit("keyword").alias("kind"), "search_key").distinct())
     matches = search.keyword_search(master_listings(spark, tables_dir), keys)
     return cursor.cursor_skipped_offers(saved, matches)
+
+
+# --- learned helpers ---------------------------------------------------------------------
+
+def title_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fair price predicted from title and condition for every listing, fitted on
+    all listings, with the listings priced more than 10 below it flagged."""
+    master = master_listings(spark, tables_dir).select("url", "upc", "title", "condition_id", "price")
+    model = models.fit_price_model(master)
+    return models.predict_prices(model, master).select(
+        "url", "upc", "condition_id", "price", "predicted_price", "underpriced")
+
+
+def title_code_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A proposed UPC for every pending listing, from the most similar title of a
+    listing whose code was found, with the similarity as confidence."""
+    return models.code_proposals(master_listings(spark, tables_dir))

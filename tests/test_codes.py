@@ -95,3 +95,11 @@ def test_product_components_match_union_find(spark):
     nodes = {c for pair in rows for c in pair if c is not None}
     pairs = [(a, b) for a, b in rows if a is not None and b is not None]
     assert got == _union_find(pairs, nodes)
+
+
+def test_long_chain_converges(spark):
+    # A path of 300 codes, listed in an order that makes plain propagation slow.
+    chain = [(f"c{i:04d}", f"c{i + 1:04d}") for i in range(300)][::-1]
+    master = spark.createDataFrame(chain, "upc string, ean string")
+    got = {r.component for r in codes.product_components(master, max_rounds=40).collect()}
+    assert got == {"c0000"}

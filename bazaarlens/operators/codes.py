@@ -41,23 +41,24 @@ def page_codes(pages: DataFrame) -> DataFrame:
     return extract_codes(texts).select("page_id", "url", *CODE_COLUMNS)
 
 
-def latest_successful_pages(pages: DataFrame) -> DataFrame:
+def latest_successful_pages(pages: DataFrame, lowered: bool = False) -> DataFrame:
     """Per lower-cased URL, the successful page of greatest (fetched_at, page_id).
 
-    The choice is made on narrow columns with a partial group limit before
-    the shuffle; page bodies follow only for the chosen pages.
+    ``row_number() == 1`` gets a partial group limit before the shuffle, so
+    each map task sends at most one page body per URL. Pass ``lowered`` when
+    the URLs are already lower-cased (and partitioned by them).
     """
-    ok = successful_pages(pages).withColumn("url", F.lower("url"))
+    ok = successful_pages(pages)
+    if not lowered:
+        ok = ok.withColumn("url", F.lower("url"))
     w = Window.partitionBy("url").orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
-    chosen = (ok.select("url", "fetched_at", "page_id")
-              .withColumn("_r", F.row_number().over(w)).filter("_r = 1").select("page_id"))
-    return ok.join(chosen, "page_id", "left_semi")
+    return ok.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
 
 
-def latest_codes_per_url(pages: DataFrame) -> DataFrame:
+def latest_codes_per_url(pages: DataFrame, lowered: bool = False) -> DataFrame:
     """The scrape-result table: per URL, the codes of its latest successful page."""
-    latest = latest_successful_pages(pages)
-    return extract_codes(page_text(latest).withColumn("url", F.lower("url"))).select("url", *CODE_COLUMNS)
+    latest = latest_successful_pages(pages, lowered)
+    return extract_codes(page_text(latest)).select("url", *CODE_COLUMNS)
 
 
 def apply_codes(master: DataFrame, codes: DataFrame) -> DataFrame:
@@ -95,9 +96,9 @@ def enrich_from_pages(master: DataFrame, pages: DataFrame) -> DataFrame:
     without a successful fetch stay pending.
     """
     pending = pending_urls(master)
-    wanted = pages.withColumn("_lurl", F.lower("url")).join(
-        pending.withColumnRenamed("url", "_lurl"), "_lurl", "left_semi").drop("_lurl")
-    return apply_codes(master, latest_codes_per_url(wanted))
+    wanted = (successful_pages(pages).withColumn("url", F.lower("url"))
+              .join(pending, "url", "left_semi"))
+    return apply_codes(master, latest_codes_per_url(wanted, lowered=True))
 
 
 def refetch_urls(master: DataFrame, pages: DataFrame) -> DataFrame:

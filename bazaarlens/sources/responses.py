@@ -57,7 +57,10 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     ``reason`` is NULL for a usable response, else why it is not usable.
     """
     doc = F.from_xml(F.col("body"), RESPONSE_SCHEMA, XML_OPTIONS)
-    parsed = responses.withColumn("doc", doc)
+    # The parse is the document's only producer: as the output of a
+    # one-element explode, later filters on it cannot be pushed beneath it
+    # and re-evaluate it, so each body is parsed exactly once.
+    parsed = responses.select("*", F.explode(F.array(doc)).alias("doc"))
     well_formed = F.col("body").isNotNull() & F.col("doc._corrupt_record").isNull()
     success = well_formed & F.col("body").rlike(_ROOT_IS) & (F.col("doc.ack") == "Success")
     reason = (F.when(F.col("body").isNull(), F.lit(NULL_BODY))

@@ -22,12 +22,29 @@ def offer_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "offer_feed")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Hash-spread rows over all cores when they arrive as fewer input splits.
+
+    Parsing XML bodies and HTML pages costs far more per row than reading
+    them. A table landed as a few large files yields fewer splits than the
+    cluster has cores, so the parse would run in a few tasks; then it is
+    cheaper to shuffle the rows first. With as many splits as cores or more
+    (the normal case at scale) the table is returned unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def search_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "search_responses")
+    """Saved search responses, spread for parsing (see :func:`spread`)."""
+    return spread(read_table(spark, tables_dir, "search_responses"))
 
 
 def listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "listing_pages")
+    """Fetched listing pages, spread for decoding (see :func:`spread`)."""
+    return spread(read_table(spark, tables_dir, "listing_pages"))
 
 
 def code_results(spark: SparkSession, tables_dir: str) -> DataFrame:

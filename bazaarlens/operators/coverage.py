@@ -15,17 +15,19 @@ from bazaarlens.operators.ranking import rank_within
 LAST_PAGE = {"keyword": 99, "store": 100}
 
 
+def listings_per_code(master: DataFrame) -> DataFrame:
+    """(upc, n): listings per non-NULL UPC, partially aggregated map-side."""
+    return master.filter(F.col("upc").isNotNull()).groupBy("upc").agg(F.count(F.lit(1)).alias("n"))
+
+
 def code_counts(master: DataFrame) -> DataFrame:
     """Listings per UPC (NULL left out), most frequent first, then by code."""
-    return (master.filter(F.col("upc").isNotNull()).groupBy("upc")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .orderBy(F.col("n").desc(), F.col("upc").asc()))
+    return listings_per_code(master).orderBy(F.col("n").desc(), F.col("upc").asc())
 
 
 def undersampled_codes(master: DataFrame, below: int = 30) -> DataFrame:
     """UPCs with fewer than ``below`` listings."""
-    return (master.filter(F.col("upc").isNotNull()).groupBy("upc")
-            .agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") < below))
+    return listings_per_code(master).filter(F.col("n") < below)
 
 
 def distinct_codes(master: DataFrame) -> DataFrame:
@@ -35,7 +37,7 @@ def distinct_codes(master: DataFrame) -> DataFrame:
 
 def code_coverage(master: DataFrame, at_least: int = 3) -> DataFrame:
     """Number of UPCs with at least ``at_least`` listings, and their listings."""
-    counts = undersampled_codes(master, below=1 << 62).filter(F.col("n") >= at_least)
+    counts = listings_per_code(master).filter(F.col("n") >= at_least)
     return counts.agg(F.count(F.lit(1)).alias("n_codes"),
                       F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_listings"))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from bazaarlens.plans import jobs
+from bazaarlens.plans import jobs, runs
 from bazaarlens.plans import reference_sql as ref
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
@@ -33,6 +33,14 @@ CASES = [
     (jobs.keyword_result_pages, ref.KEYWORD_RESULT_PAGES_SQL),
     (jobs.store_result_pages, ref.STORE_RESULT_PAGES_SQL),
     (jobs.price_change_log, ref.PRICE_CHANGE_LOG_SQL),
+    (jobs.code_crosswalk, ref.CODE_CROSSWALK_SQL),
+    (jobs.code_check_digits, ref.CODE_CHECK_DIGITS_SQL),
+    (jobs.enrich_update, ref.ENRICH_UPDATE_SQL),
+    (jobs.refetch_urls, ref.REFETCH_URLS_SQL),
+    (jobs.feed_validation, ref.FEED_VALIDATION_SQL),
+    (jobs.master_write, ref.MASTER_WRITE_SQL),
+    (jobs.master_snapshot, ref.MASTER_SNAPSHOT_SQL),
+    (runs.fair_price_leads_run, ref.UNDERPRICED_LEADS_SQL),
 ]
 
 

@@ -1,14 +1,18 @@
 """The stored master: versioned Parquet directories plus a commit log.
 
-A master location holds ``v00000001/``, ``v00000002/``, ... and a ``commits``
-dataset. A new state is written to a new version directory; only after that
-write has committed is a row appended to the commit log, and readers always
-open the newest committed version. A reader therefore never sees a
-half-written table, and earlier versions stay in place.
+A master location holds ``v00000001-<id>/``, ``v00000002-<id>/``, ... and a
+``commits`` dataset. A new state is written to a new version directory; only
+after that write has committed is a row appended to the commit log, and
+readers always open the newest committed version. A reader therefore never
+sees a half-written table, and earlier versions stay in place. Each attempt
+writes to its own directory, so a retry after a failure between the write
+and the commit record never collides with the abandoned attempt.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +51,7 @@ def write_version(df: DataFrame, location: str) -> str:
     spark = df.sparkSession
     latest = latest_version(spark, location)
     version = 1 if latest is None else latest[0] + 1
-    path = f"{location}/v{version:08d}"
+    path = f"{location}/v{version:08d}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(path)
     spark.createDataFrame([(version, path)], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
         f"{location}/commits")

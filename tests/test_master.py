@@ -44,9 +44,12 @@ def test_versions_switch_only_after_commit(spark, scratch):
     assert sorted(storage.read_master(spark, location).collect()) == sorted(second.collect())
     assert sorted(spark.read.parquet(p1).collect()) == sorted(first.collect())
     assert p1 != p2
-    # A directory without a commit record is never read.
-    spark.createDataFrame([("z", 9)], "url string, n int").write.parquet(os.path.join(location, "v00000099"))
+    # A directory without a commit record (an abandoned attempt) is never read,
+    # and the next write does not collide with it.
+    spark.createDataFrame([("z", 9)], "url string, n int").write.parquet(os.path.join(location, "v00000003"))
     assert sorted(storage.read_master(spark, location).collect()) == sorted(second.collect())
+    storage.write_version(first, location)
+    assert sorted(storage.read_master(spark, location).collect()) == sorted(first.collect())
 
 
 def test_snapshot_replaces_only_its_label(spark, scratch):

@@ -103,3 +103,36 @@ def test_long_chain_converges(spark):
     master = spark.createDataFrame(chain, "upc string, ean string")
     got = {r.component for r in codes.product_components(master, max_rounds=40).collect()}
     assert got == {"c0000"}
+
+
+def _python_codes(html_bytes):
+    import html as html_lib
+    import re
+    text = html_bytes.decode("utf-8", "ignore")
+    text = re.sub(r"(?is)<!--.*?-->|<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>", "", text)
+    text = re.sub(r"<[A-Za-z/!?][^>]*>", "", text)
+    text = html_lib.unescape(text)
+    out = []
+    for label in ("UPC", "EAN"):
+        at = text.find(label)
+        if at < 0:
+            out += [None, "not_in_text"]
+            continue
+        rest = text[at + 3:at + 23].replace("\n", "").replace(":", "").strip(" \t\n\r\x0b\x0c")
+        ok = rest != "" and all("0" <= ch <= "9" for ch in rest)
+        out += [rest if ok else None, "found" if ok else "not_a_number"]
+    return tuple(out)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_page_codes_match_plain_python(spark, folder):
+    import os
+    from bazaarlens.plans import jobs
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    upc = {r.page_id: (r.upc, r.upc_status) for r in jobs.extract_upc(spark, tables_dir).collect()}
+    ean = {r.page_id: (r.ean, r.ean_status) for r in jobs.extract_ean(spark, tables_dir).collect()}
+    pages = spark.read.parquet(os.path.join(tables_dir, "listing_pages.parquet")).filter(
+        "status = 200 AND html IS NOT NULL").collect()
+    assert set(upc) == set(ean) == {p.page_id for p in pages}
+    for p in pages:
+        assert upc[p.page_id] + ean[p.page_id] == _python_codes(bytes(p.html)), p.page_id

@@ -95,3 +95,63 @@ def test_code_lookup_stamps_search_key(spark):
     r = rows[0]
     assert (r.upc, r.upc_status, r.ean, r.ean_status, r.url_checked) == ("0123", "from_query", None, "pending", False)
     assert str(r.observed_at) == "2026-01-05 10:11:00"
+
+
+LEAVES = ["title", "viewItemURL", "sellingStatus/convertedCurrentPrice", "shippingInfo/shippingServiceCost",
+          "sellerInfo/feedbackScore", "storeInfo/storeName", "sellerInfo/sellerUserName",
+          "condition/conditionId", "listingInfo/listingType"]
+
+
+def _python_items(body):
+    import xml.etree.ElementTree as ET
+    if body is None:
+        return None
+    try:
+        root = ET.fromstring(body)
+    except ET.ParseError:
+        return None
+    found = root.find("searchResult")
+    items = [] if found is None else found.findall("item")
+
+    def leaf(item, path):
+        node = item.find(path)
+        return None if node is None else node.text
+    return [tuple(leaf(i, p) for p in LEAVES) for i in items]
+
+
+def test_items_match_python_xml_parser(spark, odd, sf001):
+    import os
+    for folder in (odd, sf001):
+        saved = spark.read.parquet(os.path.join(folder, "search_responses.parquet"))
+        got = {}
+        for r in responses.response_items(saved).collect():
+            got.setdefault(r.response_id, []).append((r.position, (
+                r.title, r.url, r.price_text, r.shipping_text, r.feedback_text, r.store, r.username,
+                r.condition_text, r.listing_type)))
+        for row in saved.collect():
+            want = _python_items(row.body)
+            have = [v for _, v in sorted(got.get(row.response_id, []))]
+            assert have == (want or []), row.response_id
+
+
+def _python_reason(body):
+    import xml.etree.ElementTree as ET
+    if body is None:
+        return "null_body"
+    try:
+        root = ET.fromstring(body)
+    except ET.ParseError:
+        return "malformed"
+    ack = root.find("ack")
+    if root.tag != "findItemsResponse" or ack is None or ack.text != "Success":
+        return "failure"
+    return None
+
+
+def test_reasons_match_python_xml_parser(spark, odd, sf001):
+    import os
+    for folder in (odd, sf001):
+        saved = spark.read.parquet(os.path.join(folder, "search_responses.parquet"))
+        got = {r.response_id: r.reason for r in responses.malformed_responses(saved).collect()}
+        want = {r.response_id: _python_reason(r.body) for r in saved.collect()}
+        assert got == {k: v for k, v in want.items() if v is not None}

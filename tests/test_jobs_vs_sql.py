@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from bazaarlens.plans import jobs, runs
-from bazaarlens.plans import reference_sql as ref
+from bazaarlens.plans import expected_sql as ref
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 CASES = [

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaarlens.functions.values import integer, minute_of, money
-from bazaarlens.operators.listings import FIXED_PRICE, dedup_first
+from bazaarlens.operators.listings import FIXED_PRICE, dedup_first, landed_price
 from bazaarlens.schemas import FROM_QUERY, MONEY, PENDING
 from bazaarlens.sources.responses import items_of, parse_responses
 
@@ -34,8 +34,8 @@ def priced_items(items: DataFrame) -> DataFrame:
     return (items.withColumn("item_price", item_price).withColumn("shipping", shipping)
             .filter(F.col("item_price").isNotNull()
                     & (F.col("shipping_text").isNull() | F.col("shipping").isNotNull()))
-            .withColumn("price", (F.col("item_price") + F.coalesce(F.col("shipping"),
-                                                                    F.lit(0).cast(MONEY))).cast(MONEY)))
+            .withColumn("price", landed_price(F.col("item_price"), F.col("shipping")))
+            .filter(F.col("price").isNotNull()))
 
 
 def normalize_items(items: DataFrame, strict: bool = False) -> DataFrame:
@@ -102,14 +102,14 @@ def price_cursor(responses: DataFrame, step: str = CURSOR_STEP, threshold: int =
         s = money(s_text)
         keep = (i["viewItemURL"].isNotNull() & i["title"].isNotNull() & p.isNotNull()
                 & (s_text.isNull() | s.isNotNull()))
-        return F.when(keep, (p + F.coalesce(s, F.lit(0).cast(MONEY))).cast(MONEY))
+        return F.when(keep, landed_price(p, s))
 
     # A body that is NULL or not well-formed parses to no items.
     prices = F.filter(F.transform(items_of(F.col("doc")), item_price), lambda p: p.isNotNull())
     start = F.coalesce(F.col("min_price"), F.lit(0).cast(MONEY)).cast(MONEY)
     step_col = F.lit(step).cast(MONEY)
     cursor = F.aggregate(prices, start,
-                         lambda c, p: F.when(p >= c, (p + step_col).cast(MONEY)).otherwise(c))
+                         lambda c, p: F.when(p >= c, (p + step_col).try_cast(MONEY)).otherwise(c))
     total = F.when(F.col("well_formed"), F.col("doc.paginationOutput.totalEntries"))
     total_n = F.when(total.rlike(r"^\s*[+-]?[0-9]+\s*$"), F.trim(total).try_cast("bigint"))
     return parsed.select("response_id", "search_key", cursor.alias("next_min_price"),

@@ -19,8 +19,11 @@ FIRST_OBSERVATION = ("observed_at", "obs_id")
 
 
 def landed_price(item_price: Column, shipping: Column) -> Column:
-    """Item price plus shipping as money; NULL shipping counts as zero."""
-    return (item_price + F.coalesce(shipping, F.lit(0).cast(MONEY))).cast(MONEY)
+    """Item price plus shipping as money; NULL shipping counts as zero.
+
+    A sum beyond DECIMAL(12,2) becomes NULL instead of failing the job.
+    """
+    return (item_price + F.coalesce(shipping, F.lit(0).cast(MONEY))).try_cast(MONEY)
 
 
 def fixed_price_offers(offers: DataFrame) -> DataFrame:

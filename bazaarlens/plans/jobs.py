@@ -200,8 +200,11 @@ def response_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def malformed_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Saved responses without a usable result, with the reason."""
-    return responses.malformed_responses(tables.search_responses(spark, tables_dir))
+    """Saved responses without a usable result, with the reason, written to
+    their own quarantine table; returns the table as stored."""
+    path = f"{run_folder(spark, 'malformed_responses')}/quarantine"
+    responses.malformed_responses(tables.search_responses(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def normalize_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,18 +25,23 @@ def cursor_steps(saved: DataFrame) -> DataFrame:
     """Each keyword cursor response with its cursor outcome and chain number.
 
     A response continues the previous one of its key (by fetch time) when
-    that one reported more pages and asked for exactly this minimum price;
-    otherwise it starts a new chain.
+    that one reported more pages and asked for exactly this minimum price, or
+    when it repeats that request (same minimum price and identical body, as
+    when a response is saved twice); otherwise it starts a new chain.
     """
     cursor = saved.filter((F.col("kind") == "keyword") & F.col("page").isNull())
-    steps = (parse_responses(cursor)
-             .select("response_id", "search_key", "fetched_at", "min_price", "success")
-             .join(ingest.price_cursor(cursor).drop("search_key"), "response_id"))
+    steps = (ingest.cursor_outcome(parse_responses(cursor))
+             .select("response_id", "search_key", "fetched_at", "success", "next_min_price", "has_more",
+                     F.coalesce(F.col("min_price"), F.lit(0).cast(MONEY)).alias("min_price"),
+                     F.xxhash64("body").alias("body_hash")))
     linked = with_previous(steps, ["search_key"], ["fetched_at", "response_id"],
-                           ["next_min_price", "has_more", "success"])
-    continues = (F.coalesce(F.col("prev_has_more"), F.lit(False)) & F.coalesce(F.col("prev_success"), F.lit(False))
-                 & (F.col("prev_next_min_price") == F.coalesce(F.col("min_price"), F.lit(0).cast(MONEY))))
-    flagged = linked.withColumn("_start", F.when(continues, 0).otherwise(1))
+                           ["next_min_price", "has_more", "success", "min_price", "body_hash"])
+    follows = (F.coalesce(F.col("prev_has_more"), F.lit(False)) & F.coalesce(F.col("prev_success"), F.lit(False))
+               & (F.col("prev_next_min_price") == F.col("min_price")))
+    repeats = F.coalesce((F.col("prev_min_price") == F.col("min_price"))
+                         & (F.col("prev_body_hash") == F.col("body_hash")), F.lit(False))
+    flagged = (linked.withColumn("repeat", repeats)
+               .withColumn("_start", F.when(follows | repeats, 0).otherwise(1)))
     return running_total(flagged, ["search_key"], ["fetched_at", "response_id"], "_start", "chain").drop("_start")
 
 
@@ -46,7 +51,7 @@ def cursor_chain_replay(saved: DataFrame) -> DataFrame:
     ``stop_reason``: ``complete`` when the last response reported no more
     pages, ``failed_response`` when the last response was unusable, and
     ``cut_off`` when more pages were reported but no saved response asked for
-    them.
+    them. ``n_repeats`` counts responses that repeated the previous request.
     """
     steps = cursor_steps(saved)
     last = F.max_by(F.struct("response_id", "min_price", "next_min_price", "has_more", "success"),
@@ -54,6 +59,7 @@ def cursor_chain_replay(saved: DataFrame) -> DataFrame:
     first = F.min_by(F.struct("response_id", "min_price", "fetched_at"), F.struct("fetched_at", "response_id"))
     chains = steps.groupBy("search_key", "chain").agg(
         first.alias("f"), last.alias("l"), F.count(F.lit(1)).alias("n_responses"),
+        F.sum(F.col("repeat").cast("int")).cast("bigint").alias("n_repeats"),
         F.max("fetched_at").alias("last_fetched_at"))
     reason = (F.when(~F.col("l.success"), F.lit(FAILED))
               .when(F.col("l.has_more"), F.lit(CUT_OFF))
@@ -61,7 +67,7 @@ def cursor_chain_replay(saved: DataFrame) -> DataFrame:
     return chains.select(
         "search_key", F.col("chain").cast("int").alias("chain"),
         F.col("f.response_id").alias("first_response_id"), F.col("l.response_id").alias("last_response_id"),
-        "n_responses", F.col("f.min_price").alias("start_min_price"),
+        "n_responses", "n_repeats", F.col("f.min_price").alias("start_min_price"),
         F.col("l.min_price").alias("last_min_price"), F.col("l.next_min_price").alias("next_min_price"),
         F.col("f.fetched_at").alias("started_at"), F.col("last_fetched_at").alias("stopped_at"),
         reason.alias("stop_reason"))

@@ -86,16 +86,14 @@ def master_rows(items: DataFrame, strict: bool, min_item_price=None, max_item_pr
                         "condition_id", "feedback", "store", "username", "observed_at", "url_checked")
 
 
-def price_cursor(responses: DataFrame, step: str = CURSOR_STEP, threshold: int = CURSOR_THRESHOLD) -> DataFrame:
-    """Per price-cursor response: the next minimum price and whether more remain.
+def cursor_outcome(parsed: DataFrame, step: str = CURSOR_STEP, threshold: int = CURSOR_THRESHOLD) -> DataFrame:
+    """Add ``next_min_price`` and ``has_more`` to parsed cursor responses.
 
     The cursor starts at the request's minimum price (NULL counts 0) and is
     folded over the kept items in document order: an item priced at or above
     the cursor moves it to that price plus ``step``. This is a fold with
     ``aggregate`` on the response's own item array, not ``max + step``.
     """
-    parsed = parse_responses(responses.filter((F.col("kind") == "keyword") & F.col("page").isNull()))
-
     def item_price(i):
         p = money(i["sellingStatus"]["convertedCurrentPrice"])
         s_text = i["shippingInfo"]["shippingServiceCost"]
@@ -112,8 +110,15 @@ def price_cursor(responses: DataFrame, step: str = CURSOR_STEP, threshold: int =
                          lambda c, p: F.when(p >= c, (p + step_col).try_cast(MONEY)).otherwise(c))
     total = F.when(F.col("well_formed"), F.col("doc.paginationOutput.totalEntries"))
     total_n = F.when(total.rlike(r"^\s*[+-]?[0-9]+\s*$"), F.trim(total).try_cast("bigint"))
-    return parsed.select("response_id", "search_key", cursor.alias("next_min_price"),
-                         F.coalesce(total_n >= threshold, F.lit(False)).alias("has_more"))
+    return (parsed.withColumn("next_min_price", cursor)
+            .withColumn("has_more", F.coalesce(total_n >= threshold, F.lit(False))))
+
+
+def price_cursor(responses: DataFrame, step: str = CURSOR_STEP, threshold: int = CURSOR_THRESHOLD) -> DataFrame:
+    """Per price-cursor response (keyword, no page): the next minimum price and
+    whether more pages remain."""
+    parsed = parse_responses(responses.filter((F.col("kind") == "keyword") & F.col("page").isNull()))
+    return cursor_outcome(parsed, step, threshold).select("response_id", "search_key", "next_min_price", "has_more")
 
 
 def crawl_completeness(responses: DataFrame) -> DataFrame:

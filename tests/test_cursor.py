@@ -22,6 +22,8 @@ def test_chains_and_stop_reasons(spark):
         # Chain 1 of "bolt": two links, then the service reports the end.
         ("keyword", "bolt", "1.00", body([item("5.00"), item("5.20")], 200), "2026-01-01 00:00:00"),
         ("keyword", "bolt", "5.50", body([item("6.00")], 10), "2026-01-01 00:01:00"),
+        # The same response saved again: a repeat, not a new chain.
+        ("keyword", "bolt", "5.50", body([item("6.00")], 10), "2026-01-01 00:01:30"),
         # Chain 2 of "bolt": more pages reported, but nothing asked for them.
         ("keyword", "bolt", "1.00", body([item("5.00")], 500), "2026-01-02 00:00:00"),
         # "drill": the second response fails, ending its chain.
@@ -30,11 +32,12 @@ def test_chains_and_stop_reasons(spark):
         # A paged search is not a cursor chain.
         ("keyword", "drill", "25.00", body([item("30.00")], 300), "2026-01-01 00:03:00"),
     ]
-    saved = responses(spark, rows).withColumn("page", F.when(F.col("response_id") == 6, F.lit(1)))
-    got = {(r.search_key, r.chain): (r.first_response_id, r.last_response_id, r.n_responses, r.stop_reason)
+    saved = responses(spark, rows).withColumn("page", F.when(F.col("response_id") == 7, F.lit(1)))
+    got = {(r.search_key, r.chain): (r.first_response_id, r.last_response_id, r.n_responses, r.n_repeats,
+                                     r.stop_reason)
            for r in cursor.cursor_chain_replay(saved).collect()}
-    assert got == {("bolt", 1): (1, 2, 2, "complete"), ("bolt", 2): (3, 3, 1, "cut_off"),
-                   ("drill", 1): (4, 5, 2, "failed_response")}
+    assert got == {("bolt", 1): (1, 3, 3, 1, "complete"), ("bolt", 2): (4, 4, 1, 0, "cut_off"),
+                   ("drill", 1): (5, 6, 2, 0, "failed_response")}
 
 
 def test_skipped_offers_inside_the_gap(spark):

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarlens.operators import codes, coverage, ingest, listings as lst, pricing
@@ -31,15 +31,21 @@ def ingest_responses(spark: SparkSession, saved: DataFrame, location: str, stric
     master, and (when ``snapshot_root`` is given) a labelled snapshot of the
     merged master, taken before any code enrichment.
     """
-    parsed = responses.parse_responses(saved)
-    (parsed.agg(F.count(F.lit(1)).alias("responses"),
-                F.sum(F.when(F.col("well_formed"), 0).otherwise(1)).alias("unparsed"))
-     .write.mode("append").json(f"{location}/ingest_metrics"))
-    items = responses.response_items(saved)
-    fresh = ingest.master_rows(items, strict, min_item_price, max_item_price)
     stored = storage.bootstrap_master(spark, location, MASTER)
+    latest = storage.latest_version(spark, location)
+    # Response and parse-failure counts are observed while the merge runs,
+    # so bodies are parsed once.
+    counts = Observation("ingest_counts")
+    parsed = responses.parse_responses(saved).observe(
+        counts, F.count(F.lit(1)).alias("responses"),
+        F.sum(F.when(F.col("well_formed"), 0).otherwise(1)).alias("unparsed"))
+    items = responses.items_of_parsed(parsed)
+    fresh = ingest.master_rows(items, strict, min_item_price, max_item_price)
     merged = lst.insert_absent(stored.select(*MASTER_COLUMNS), fresh.select(*MASTER_COLUMNS))
-    storage.write_version(merged, location)
+    storage.write_version(merged, location, latest)
+    seen = counts.get
+    spark.createDataFrame([(int(seen.get("responses") or 0), int(seen.get("unparsed") or 0))],
+                          "responses long, unparsed long").write.mode("append").json(f"{location}/ingest_metrics")
     current = storage.read_master(spark, location)
     if snapshot_root is not None:
         storage.write_snapshot(current, snapshot_root, _label())

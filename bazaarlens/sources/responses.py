@@ -81,8 +81,13 @@ def response_items(responses: DataFrame) -> DataFrame:
 
     ``position`` counts items from 0 in document order.
     """
-    parsed = parse_responses(responses).filter("well_formed")
-    exploded = parsed.select("response_id", "kind", "search_key", "page", "min_price", "fetched_at",
+    return items_of_parsed(parse_responses(responses))
+
+
+def items_of_parsed(parsed: DataFrame) -> DataFrame:
+    """:func:`response_items` for responses already passed through
+    :func:`parse_responses`."""
+    exploded = parsed.filter("well_formed").select("response_id", "kind", "search_key", "page", "min_price", "fetched_at",
                              F.posexplode(items_of(F.col("doc"))).alias("position", "item"))
     i = F.col("item")
     return exploded.select(

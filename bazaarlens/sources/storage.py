@@ -30,10 +30,17 @@ def _is_missing_path(err: AnalysisException) -> bool:
             or "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err))
 
 
+def _probe(spark: SparkSession) -> SparkSession:
+    """A sibling session (same context and files) for reads that may find
+    nothing: an expected missing path then is not reported to the listeners
+    of the caller's session, such as those collecting observed metrics."""
+    return spark.newSession()
+
+
 def committed_versions(spark: SparkSession, location: str) -> DataFrame:
     """The commit log of a master location (empty if there is none yet)."""
     try:
-        return spark.read.schema(COMMIT_SCHEMA).json(f"{location}/commits")
+        return _probe(spark).read.schema(COMMIT_SCHEMA).json(f"{location}/commits")
     except AnalysisException as err:
         if _is_missing_path(err):
             return spark.createDataFrame([], COMMIT_SCHEMA)
@@ -46,10 +53,18 @@ def latest_version(spark: SparkSession, location: str):
     return (row[0]["version"], row[0]["path"]) if row else None
 
 
-def write_version(df: DataFrame, location: str) -> str:
-    """Write ``df`` as the next version of the master at ``location``; return its path."""
+_LOOK_UP = object()
+
+
+def write_version(df: DataFrame, location: str, latest=_LOOK_UP) -> str:
+    """Write ``df`` as the next version of the master at ``location``; return its path.
+
+    ``latest`` is the (version, path) the caller already looked up (or None
+    for an empty location); by default it is looked up here.
+    """
     spark = df.sparkSession
-    latest = latest_version(spark, location)
+    if latest is _LOOK_UP:
+        latest = latest_version(spark, location)
     version = 1 if latest is None else latest[0] + 1
     path = f"{location}/v{version:08d}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(path)
@@ -77,11 +92,12 @@ def bootstrap_legacy(spark: SparkSession, path: str) -> DataFrame:
     master is never silently replaced by an empty table.
     """
     try:
-        stored = spark.read.parquet(path)
+        _probe(spark).read.parquet(path).schema
     except AnalysisException as err:
         if _is_missing_path(err):
             return empty_master_text(spark)
         raise
+    stored = spark.read.parquet(path)
     legacy = with_legacy_columns(drop_index_columns(stored))
     return legacy.select(*[(F.col(LEGACY_NAME[c]) if c in LEGACY_NAME else F.lit(None))
                            .cast("string").alias(c) for c in MASTER_COLUMNS])

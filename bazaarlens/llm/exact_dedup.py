@@ -55,12 +55,14 @@ def directory(keys: DataFrame, bucket_keys: int) -> tuple[int, list[int]]:
         entries = split
 
 
-def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", bucket_keys: int = 1_000_000) -> DataFrame:
+def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", bucket_keys: int = 1_000_000,
+                     part_rows: int = 1_000) -> DataFrame:
     """One row per row of ``docs``: ``key``, keep_id, group_size, kept, text_sha256.
 
     Of equal texts the row with the smallest id stays. Null texts equal empty
     ones. A row with a null id is in no group: it stays, with a null keep_id.
-    Rows that repeat an id and its text are counted but share one decision.
+    Rows that repeat an id and its text are counted but share one decision. The
+    rows of one key are written in parts of about ``part_rows``.
     """
     texts = docs.select(F.col(key).alias("id"), normalised(F.col(text)).alias("text"))
     hashed = texts.withColumn("hash", F.xxhash64("text"))
@@ -69,7 +71,7 @@ def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", b
 
     depth, entries = directory(shared, bucket_keys)
     bucket = F.element_at(F.lit(entries), (_cell(depth) + 1).cast("int")) if depth else F.lit(0)
-    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / bucket_keys))
+    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / part_rows))
     chains = stored(hashed.filter("id is not null").join(shared, "hash")
                     .select("id", "hash", "text", bucket.alias("bucket"), part.alias("part"))
                     .repartition("bucket", "part", F.pmod(F.col("hash"), F.lit(64))), "dedup_buckets")

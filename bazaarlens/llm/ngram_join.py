@@ -4,12 +4,12 @@ Two documents link when the Jaccard similarity of their shingle sets reaches a
 threshold. The join never builds all pairs:
 
 1. Documents with equal sets become one point.
-2. Two sets that link share a shingle among the rarest few of each. Documents
-   are gathered into families by those shingles; links cannot leave a family.
-   Rarity comes from a table of hashed counts over all documents; any fixed
-   order is exact, a good one keeps families apart.
-3. In a family, shingles are hashed into groups, and a document is the point of
-   its group counts. Points sorted by family and size fill the leaves of an
+2. Two sets that link differ in a bounded number of shingles. Hashed into more
+   groups than that, they agree in whole groups. Documents that share a group's
+   content are gathered into families; links cannot leave a family, and texts
+   that only share a passage rarely meet in one.
+3. In a family, a document is the point of its shingle counts per group of a
+   coarser hashing. Points sorted by family and size fill the leaves of an
    R-tree; a leaf's box is the maximum per coordinate. The sum of coordinate
    minima bounds the overlap of two boxes, and of two points; what survives is
    verified on the sets themselves. A large family spans many leaves, and pairs
@@ -22,63 +22,84 @@ Ids are whole numbers.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaarlens.llm.storage import components, stored, vector_sum
+from bazaarlens.llm.storage import components, stored
 from bazaarlens.llm.wordhash import mix, pieces, shingle_sets
 from bazaarlens.operators.ranking import running_total
 
-RARITY_SLOTS = 1 << 18
 GROUPS = 16
-_INTS = pa.list_(pa.int64())
 
 
-def _rarity(docs: DataFrame, width: int, text: str) -> np.ndarray:
-    """Per slot of hashed shingles, in how many documents they occur, as a power of two."""
+def size_classes(threshold: int, largest: int = 1 << 40) -> list[tuple[int, int, int, int]]:
+    """(largest size, most differences, groups, few) of each class of set sizes.
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(RARITY_SLOTS, np.int64)
-        for batch in batches:
-            for start, end in pieces(batch.column(0)):
-                sets = [s for s in shingle_sets(batch.column(0)[start:end], width) if len(s)]
-                if sets:
-                    total += np.bincount((np.concatenate(sets) % np.uint64(RARITY_SLOTS)).astype(np.int64), minlength=RARITY_SLOTS)
-        yield pa.RecordBatch.from_pydict({"vector": [total.tobytes()]})
+    A set links only with sets of its own class and the two next to it. Of a
+    linked pair whose smaller set is in a class, at least groups - differences
+    groups agree. A group of at most ``few`` shingles says little.
+    """
+    classes, low = [], 1
+    while low < largest:
+        high = 100 * low // threshold
+        apart = (100 - threshold) * high // threshold
+        groups = apart + 2 + -(-apart // 8)
+        classes.append((high, apart, groups, low // groups // 5))
+        low = high + 1
+    return classes
+
+
+def _group_keys(found: np.ndarray, classes: list[tuple[int, int, int, int]], highs: np.ndarray) -> list[np.ndarray]:
+    """Hashes of the set's group contents, for its own size class and the one below."""
+    own = int(np.searchsorted(highs, len(found)))
+    keys = []
+    for number in range(max(0, own - 1), own + 1):
+        _, apart, groups, few = classes[number]
+        if not apart or not len(found):
+            continue  # such sets only link when equal
+        group = (found >> np.uint64(16)) % np.uint64(groups)
+        content = np.zeros(groups, np.uint64)
+        np.add.at(content, group.astype(np.int64), mix(found))
+        telling = np.bincount(group.astype(np.int64), minlength=groups) > few
+        if groups - np.count_nonzero(telling) >= groups - apart:
+            telling[:] = True  # all groups that agree might be small ones
+        at = np.flatnonzero(telling).astype(np.uint64)
+        keys.append(mix(content[telling] + mix(at + np.uint64(number << 32))))
+    return keys
+
+
+def _signatures(docs: DataFrame, width: int, key: str, text: str) -> DataFrame:
+    """(id, n_shingles, same): size of each set and a hash of it."""
+
+    @F.arrow_udf("struct<n_shingles:long,same:long>")
+    def signature(column: pa.Array) -> pa.Array:
+        sets = [(len(s), int(np.sum(mix(s ^ np.uint64(len(s))), dtype=np.uint64).view(np.int64)))
+                for start, end in pieces(column) for s in shingle_sets(column[start:end], width)]
+        return pa.StructArray.from_arrays([pa.array([s[n] for s in sets], pa.int64()) for n in (0, 1)], ["n_shingles", "same"])
 
-    total = vector_sum(docs.select(text).mapInArrow(counted, "vector binary"), np.int64)
-    return np.log2(1 + (total if total is not None else np.zeros(RARITY_SLOTS))).astype(np.uint8)
+    return docs.select(F.col(key).alias("id"), signature(F.col(text)).alias("s")).select("id", "s.*")
 
 
-def _signatures(docs: DataFrame, width: int, threshold: int, key: str, text: str) -> DataFrame:
-    """(id, n_shingles, same, rare): size of each set, a hash of it, and its rarest shingles."""
-    rarity = _rarity(docs, width, text)
+def _families(docs: DataFrame, width: int, threshold: int, key: str, text: str) -> DataFrame:
+    """(id, component) of documents that share a group's content with others."""
+    classes = size_classes(threshold)
+    highs = np.array([c[0] for c in classes])
 
-    @F.arrow_udf("struct<n_shingles:long,same:long,rare:array<long>>")
-    def signature(column: pa.Array) -> pa.Array:
-        sizes, same, rare = [], [], []
+    @F.arrow_udf("array<long>")
+    def group_keys(column: pa.Array) -> pa.Array:
+        keys, ends = [np.zeros(0, np.uint64)], [0]
         for start, end in pieces(column):
             for found in shingle_sets(column[start:end], width):
-                n = len(found)
-                sizes.append(n)
-                same.append(int(np.sum(mix(found ^ np.uint64(n)), dtype=np.uint64).view(np.int64)) if n else 0)
-                few = n - -(-threshold * n // 100) + 1 if n else 0  # a linked set shares one of these
-                if few < n:
-                    # Rarest first; the upper bits of the hash decide among equals.
-                    order = rarity[(found % np.uint64(RARITY_SLOTS)).astype(np.int64)].astype(np.uint64) << np.uint64(56) | found >> np.uint64(8)
-                    found = found[np.argpartition(order, few - 1)[:few]]
-                rare.append(found.view(np.int64))
-        ends = np.r_[0, np.cumsum([len(r) for r in rare])].astype(np.int32)
-        flat = np.concatenate(rare) if rare else np.zeros(0, np.int64)
-        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(same, pa.int64()),
-                                           pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
-                                          ["n_shingles", "same", "rare"])
+                own = _group_keys(found, classes, highs)
+                keys += own
+                ends.append(ends[-1] + sum(map(len, own)))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys).view(np.int64)))
 
-    return docs.select(F.col(key).alias("id"), signature(F.col(text)).alias("s")).select("id", "s.*")
+    keys = docs.filter(F.col(key).isNotNull()).select(F.col(key).alias("a"), F.explode(group_keys(F.col(text))).alias("content"))
+    links = keys.withColumn("b", F.min("a").over(Window.partitionBy("content"))).filter("a != b")
+    return components(links.select("a", "b"), "join_families")
 
 
 def _compare(threshold: int):
@@ -126,14 +147,10 @@ def similar_groups(docs: DataFrame, width: int = 5, threshold: int = 80, key: st
     texts without words have none and link with nothing. Rows that repeat an id
     are one document. A row with a null id is left alone, with a null component_id.
     """
-    signatures = stored(_signatures(docs, width, threshold, key, text), "join_signatures")
+    signatures = stored(_signatures(docs, width, key, text), "join_signatures")
     points = stored(signatures.filter("n_shingles > 0 and id is not null").groupBy("same", "n_shingles")
                     .agg(F.min("id").alias("id")), "join_points")
-    rare = (signatures.join(points.select("id", "same", "n_shingles"), ["id", "same", "n_shingles"])
-            .dropDuplicates(["id"]).select("id", F.explode("rare").alias("shingle")))
-    first = rare.groupBy("shingle").agg(F.min("id").alias("b"), F.count("*").alias("n")).filter("n > 1")
-    families = components(rare.join(first, "shingle").filter("id != b").select(F.col("id").alias("a"), "b"), "join_families")
-
+    families = _families(docs, width, threshold, key, text)
     members = stored(_leaves(docs, families, points, width, key, text, leaf_shingles), "join_leaves")
     boxes = members.groupBy("family", "leaf").agg(
         F.min("n").alias("least"), F.array(*[F.max(F.col("groups")[g]) for g in range(GROUPS)]).alias("box"))

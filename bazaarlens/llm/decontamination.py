@@ -7,7 +7,7 @@ Windows of every document are compared with the passages in that space. A
 window whose words can't reach the cosine limit in any direction is passed over
 by its norms alone. Candidates are then read in full: the longest common
 subsequence of words must cover most of the item, or, for a paraphrase, a good
-part of it together with its answer.
+part of it together with its answer. Letter case and punctuation don't count.
 """
 
 from __future__ import annotations
@@ -77,7 +77,7 @@ def document_frequency(docs: DataFrame, text: str = "text") -> np.ndarray:
     return np.zeros(SLOTS, np.int64) if total is None else total
 
 
-def fit(benchmark: DataFrame, frequency: np.ndarray, documents: int, text: str = "text", rank: int = 128, rounds: int = 2) -> Space:
+def fit(benchmark: DataFrame, frequency: np.ndarray, documents: int, text: str = "text", rank: int = 256, rounds: int = 2) -> Space:
     """The latent space of the benchmark's passages, of ``rank`` dimensions at most."""
     idf = np.log((1 + documents) / (1 + frequency)) + 0.1
     used = np.flatnonzero(document_frequency(benchmark, text))
@@ -138,15 +138,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     ones included, never match. The items are searched in blocks of ``block``,
     each against all documents.
     """
+    plain = F.lower(F.regexp_replace(text, r"[\p{P}\p{S}]+", ""))
+    docs, benchmark = docs.select(key, plain.alias(text)), benchmark.withColumn(text, plain)
     space = fit(benchmark.select(text), document_frequency(docs, text), docs.count(), text)
     asked = benchmark.filter(F.col(text).isNotNull() & F.col(item).isNotNull()).select(
-        item, text, (F.col(answer) if answer else F.lit(None)).cast("string").alias("answer")).distinct()
+        item, text, F.lower(F.col(answer) if answer else F.lit(None).cast("string")).alias("answer")).distinct()
     blocks = max(1, -(-asked.count() // block))
     kind = benchmark.schema[item].dataType.simpleString()
     found = None
     for n in range(blocks):
         items = asked.filter(F.pmod(F.xxhash64(item, text), F.lit(blocks)) == n).toArrow()
-        leaks = _search(docs.select(key, text), items, space, f"{key} {docs.schema[key].dataType.simpleString()}, {item} {kind}",
+        leaks = _search(docs, items, space, f"{key} {docs.schema[key].dataType.simpleString()}, {item} {kind}",
                         least_cosine, whole, part, least_words)
         found = leaks if found is None else found.union(leaks)
     return found.groupBy(key, item).agg(F.max("cosine").alias("cosine"), F.max("covered").alias("covered"),

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from bazaarlens.llm.byte_vocabulary import pre_tokens, vocabulary
 from bazaarlens.llm.wordhash import gather, pieces, span_hashes
 
-_MEMO = 500_000
+_MEMO = 200_000
 
 
 class Encoder:
@@ -49,7 +49,7 @@ class Encoder:
             while size and text[:size] not in self.words.id_of:
                 size -= 1
             self.shorter[i] = self.words.id_of[text[:size]] if size else None
-        self.compatible = lru_cache(maxsize=_MEMO)(self._compatible)
+        self.compatible = lru_cache(maxsize=100_000)(self._compatible)
         self.memo: dict[int, bytes] = {}
 
     def _place(self, token: int) -> int:

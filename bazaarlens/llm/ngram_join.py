@@ -6,8 +6,9 @@ threshold. The join never builds all pairs:
 1. Documents with equal sets become one point.
 2. Two sets that link differ in a bounded number of shingles. Hashed into more
    groups than that, they agree in whole groups. Documents that share a group's
-   content are gathered into families; links cannot leave a family, and texts
-   that only share a passage rarely meet in one.
+   content are gathered into families; links cannot leave a family. Groups that
+   only hold shingles of very common passages are left out where others suffice,
+   so texts that merely share a passage rarely meet in one.
 3. In a family, a document is the point of its shingle counts per group of a
    coarser hashing. Points sorted by family and size fill the leaves of an
    R-tree; a leaf's box is the maximum per coordinate. The sum of coordinate
@@ -22,16 +23,19 @@ Ids are whole numbers.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaarlens.llm.storage import components, stored
+from bazaarlens.llm.storage import components, stored, vector_sum
 from bazaarlens.llm.wordhash import mix, pieces, shingle_sets
 from bazaarlens.operators.ranking import running_total
 
 GROUPS = 16
+COMMON_SLOTS = 1 << 18
 
 
 def size_classes(threshold: int, largest: int = 1 << 40) -> list[tuple[int, int, int, int]]:
@@ -51,20 +55,41 @@ def size_classes(threshold: int, largest: int = 1 << 40) -> list[tuple[int, int,
     return classes
 
 
-def _group_keys(found: np.ndarray, classes: list[tuple[int, int, int, int]], highs: np.ndarray) -> list[np.ndarray]:
+def _common_shingles(docs: DataFrame, width: int, text: str) -> np.ndarray:
+    """Per slot of hashed shingles, whether it holds far more of them than chance explains."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COMMON_SLOTS, np.int64)
+        for batch in batches:
+            for start, end in pieces(batch.column(0)):
+                for found in shingle_sets(batch.column(0)[start:end], width):
+                    np.add.at(total, (found % np.uint64(COMMON_SLOTS)).astype(np.int64), 1)
+        yield pa.RecordBatch.from_pydict({"vector": [total.tobytes()]})
+
+    total = vector_sum(docs.select(text).mapInArrow(counted, "vector binary"), np.int64)
+    if total is None:
+        return np.zeros(COMMON_SLOTS, bool)
+    usual = np.median(total)
+    return total > usual + 5 * np.sqrt(usual) + 5
+
+
+def _group_keys(found: np.ndarray, common: np.ndarray, classes: list[tuple[int, int, int, int]],
+                highs: np.ndarray) -> list[np.ndarray]:
     """Hashes of the set's group contents, for its own size class and the one below."""
     own = int(np.searchsorted(highs, len(found)))
     keys = []
+    rare = ~common[(found % np.uint64(COMMON_SLOTS)).astype(np.int64)]
     for number in range(max(0, own - 1), own + 1):
         _, apart, groups, few = classes[number]
         if not apart or not len(found):
             continue  # such sets only link when equal
-        group = (found >> np.uint64(16)) % np.uint64(groups)
+        group = ((found >> np.uint64(20)) % np.uint64(groups)).astype(np.int64)
         content = np.zeros(groups, np.uint64)
-        np.add.at(content, group.astype(np.int64), mix(found))
-        telling = np.bincount(group.astype(np.int64), minlength=groups) > few
-        if groups - np.count_nonzero(telling) >= groups - apart:
-            telling[:] = True  # all groups that agree might be small ones
+        np.add.at(content, group, mix(found))
+        # What tells is a matter of the content alone, so both sides of a pair agree on it.
+        telling = np.bincount(group[rare], minlength=groups) > few
+        if np.count_nonzero(telling) <= apart:
+            telling[:] = True  # the groups that agree might be among the others
         at = np.flatnonzero(telling).astype(np.uint64)
         keys.append(mix(content[telling] + mix(at + np.uint64(number << 32))))
     return keys
@@ -86,13 +111,14 @@ def _families(docs: DataFrame, width: int, threshold: int, key: str, text: str)
     """(id, component) of documents that share a group's content with others."""
     classes = size_classes(threshold)
     highs = np.array([c[0] for c in classes])
+    common = _common_shingles(docs, width, text)
 
     @F.arrow_udf("array<long>")
     def group_keys(column: pa.Array) -> pa.Array:
         keys, ends = [np.zeros(0, np.uint64)], [0]
         for start, end in pieces(column):
             for found in shingle_sets(column[start:end], width):
-                own = _group_keys(found, classes, highs)
+                own = _group_keys(found, common, classes, highs)
                 keys += own
                 ends.append(ends[-1] + sum(map(len, own)))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys).view(np.int64)))

@@ -36,7 +36,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default=None, help="Spark master; omit when submitted to a cluster")
     parser.add_argument("--checkpoint-dir", default=None, help="shared folder for checkpoints and run state")
     args = parser.parse_args(argv)
-    spark = build_session(args.master or "local[*]")
+    spark = build_session(args.master)
     if args.checkpoint_dir and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     catalog[args.job](spark, args.tables_dir).write.parquet(args.output)

@@ -14,7 +14,7 @@ from bazaarlens.schemas import MONEY
 # at most one point; surrounding white space is tolerated.
 DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*$"
 # A plain decimal number with nothing around it (legacy export fields).
-PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+PLAIN_DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
 
@@ -40,8 +40,8 @@ def compact_time(text: Column) -> Column:
     def parse(fmt: str) -> Column:
         ok = F.try_to_timestamp(text, F.lit(fmt)).isNotNull()
         return F.when(ok, F.to_timestamp_ntz(text, F.lit(fmt)))
-    return (F.when(text.rlike(r"^[0-9]{12}$"), parse("yyyyMMddHHmm"))
-            .when(text.rlike(r"^[0-9]{14}$"), parse("yyyyMMddHHmmss")))
+    return (F.when(text.rlike(r"\A[0-9]{12}\z"), parse("yyyyMMddHHmm"))
+            .when(text.rlike(r"\A[0-9]{14}\z"), parse("yyyyMMddHHmmss")))
 
 
 def compact_minute(ts: Column) -> Column:

@@ -41,24 +41,17 @@ def page_codes(pages: DataFrame) -> DataFrame:
     return extract_codes(texts).select("page_id", "url", *CODE_COLUMNS)
 
 
-def latest_successful_pages(pages: DataFrame, lowered: bool = False) -> DataFrame:
-    """Per lower-cased URL, the successful page of greatest (fetched_at, page_id).
+def latest_codes_per_url(pages: DataFrame) -> DataFrame:
+    """The scrape-result table: per lower-cased URL, the codes of the successful
+    page of greatest (fetched_at, page_id).
 
-    ``row_number() == 1`` gets a partial group limit before the shuffle, so
-    each map task sends at most one page body per URL. Pass ``lowered`` when
-    the URLs are already lower-cased (and partitioned by them).
+    Codes are read where the pages are scanned, so only short rows are shuffled.
     """
-    ok = successful_pages(pages)
-    if not lowered:
-        ok = ok.withColumn("url", F.lower("url"))
-    w = Window.partitionBy("url").orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
-    return ok.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
-
-
-def latest_codes_per_url(pages: DataFrame, lowered: bool = False) -> DataFrame:
-    """The scrape-result table: per URL, the codes of its latest successful page."""
-    latest = latest_successful_pages(pages, lowered)
-    return extract_codes(page_text(latest)).select("url", *CODE_COLUMNS)
+    texts = successful_pages(pages).select("page_id", F.lower("url").alias("url"), "fetched_at",
+                                           html_text(F.col("html")).alias("text"))
+    newest = Window.partitionBy("url").orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
+    return (extract_codes(texts).select("page_id", "url", "fetched_at", *CODE_COLUMNS)
+            .withColumn("_r", F.row_number().over(newest)).filter("_r = 1").select("url", *CODE_COLUMNS))
 
 
 def apply_codes(master: DataFrame, codes: DataFrame) -> DataFrame:
@@ -98,7 +91,7 @@ def enrich_from_pages(master: DataFrame, pages: DataFrame) -> DataFrame:
     pending = pending_urls(master)
     wanted = (successful_pages(pages).withColumn("url", F.lower("url"))
               .join(pending, "url", "left_semi"))
-    return apply_codes(master, latest_codes_per_url(wanted, lowered=True))
+    return apply_codes(master, latest_codes_per_url(wanted))
 
 
 def refetch_urls(master: DataFrame, pages: DataFrame) -> DataFrame:
@@ -130,14 +123,15 @@ def code_check_digits(master: DataFrame) -> DataFrame:
                         gs1_check_ok(F.col("code")).alias("check_ok"))
 
 
-def product_components(master: DataFrame, max_rounds: int = 200) -> DataFrame:
+def product_components(master: DataFrame) -> DataFrame:
     """Connected components of the UPC-EAN graph, labelled by the smallest code.
 
     Nodes are the distinct codes; each listing with both codes joins them.
     Labels propagate by min over edges, one join and group-by per round, plus
-    a pointer jump (a code takes its label's label), until no label changes. The group-by aggregates partially, so a code linked to
-    many others is never collected in one place; each round's labels are a
-    reliable checkpoint, so lineage stays one round long.
+    a pointer jump (a code takes its label's label), until no label changes;
+    labels only ever decrease, so this ends. The group-by aggregates partially,
+    so a code linked to many others is never collected in one place; each
+    round's labels are a reliable checkpoint, so lineage stays one round long.
     """
     checkpoint_root(master.sparkSession)
     pairs = master.filter(F.col("upc").isNotNull() & F.col("ean").isNotNull()).select("upc", "ean")
@@ -147,7 +141,7 @@ def product_components(master: DataFrame, max_rounds: int = 200) -> DataFrame:
     nodes = (master.select(F.explode(F.array("upc", "ean")).alias("code"))
              .filter(F.col("code").isNotNull()).distinct())
     labels = nodes.select("code", F.col("code").alias("component")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offers = (edges.join(labels.withColumnRenamed("code", "src"), "src")
                   .select(F.col("dst").alias("code"), F.col("component").alias("offer")))
         best = offers.groupBy("code").agg(F.min("offer").alias("offer"))
@@ -166,5 +160,3 @@ def product_components(master: DataFrame, max_rounds: int = 200) -> DataFrame:
         labels = updated.select("code", "component")
         if not changed:
             return labels
-    raise RuntimeError(f"code components did not converge in {max_rounds} rounds")
-

@@ -45,13 +45,11 @@ def code_coverage(master: DataFrame, at_least: int = 3) -> DataFrame:
 def refresh_queue(master: DataFrame, below: int = 30, limit: int = 100005) -> DataFrame:
     """Under-sampled UPCs, highest count first, the first ``limit`` of them.
 
-    ``orderBy().limit()`` plans as a per-task top-k merged once, so only
-    ``limit`` rows ever meet in one place; the queue position is numbered
-    over that bounded result.
+    The position is a distributed global row number, so no task has to hold the queue.
     """
-    top = undersampled_codes(master, below).orderBy(F.col("n").desc(), F.col("upc").asc()).limit(limit)
-    bounded = Window.orderBy(F.col("n").desc(), F.col("upc").asc())
-    return top.withColumn("queue_pos", F.row_number().over(bounded))
+    codes = undersampled_codes(master, below)
+    ranked = rank_within(codes.withColumn("_least", -F.col("n")), [], ["_least", "upc"], "queue_pos")
+    return ranked.filter(F.col("queue_pos") <= limit).select(*codes.columns, "queue_pos")
 
 
 def code_batches(master: DataFrame, size: int = 220) -> DataFrame:

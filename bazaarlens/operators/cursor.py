@@ -24,25 +24,29 @@ COMPLETE, FAILED, CUT_OFF = "complete", "failed_response", "cut_off"
 def cursor_steps(saved: DataFrame) -> DataFrame:
     """Each keyword cursor response with its cursor outcome and chain number.
 
-    A response continues the previous one of its key (by fetch time) when
-    that one reported more pages and asked for exactly this minimum price, or
-    when it repeats that request (same minimum price and identical body, as
-    when a response is saved twice); otherwise it starts a new chain.
+    A crawl only ever raises its minimum price, so in order of arrival a new
+    chain starts where the minimum does not rise. A response saved again (same
+    request and body) belongs to the one it repeats: ``copies`` counts those
+    with the same fetch time, which may arrive much later; ``repeat`` marks one
+    fetched anew right after.
     """
     cursor = saved.filter((F.col("kind") == "keyword") & F.col("page").isNull())
     steps = (ingest.cursor_outcome(parse_responses(cursor))
              .select("response_id", "search_key", "fetched_at", "success", "next_min_price", "has_more",
                      F.coalesce(F.col("min_price"), F.lit(0).cast(MONEY)).alias("min_price"),
                      F.xxhash64("body").alias("body_hash")))
-    linked = with_previous(steps, ["search_key"], ["fetched_at", "response_id"],
-                           ["next_min_price", "has_more", "success", "min_price", "body_hash"])
-    follows = (F.coalesce(F.col("prev_has_more"), F.lit(False)) & F.coalesce(F.col("prev_success"), F.lit(False))
-               & (F.col("prev_next_min_price") == F.col("min_price")))
+    same = ["search_key", "min_price", "fetched_at", "body_hash"]
+    steps = (steps.groupBy(*same).agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.min_by(F.struct("response_id", "success", "next_min_price", "has_more"), "response_id").alias("r"))
+        .select(*same, F.col("copies") - 1, "r.*").toDF(*same, "copies", "response_id", "success", "next_min_price", "has_more"))
+    linked = with_previous(steps, ["search_key"], ["response_id"], ["min_price", "body_hash"])
+    rises = F.coalesce(F.col("min_price") > F.col("prev_min_price"), F.lit(False))
     repeats = F.coalesce((F.col("prev_min_price") == F.col("min_price"))
                          & (F.col("prev_body_hash") == F.col("body_hash")), F.lit(False))
     flagged = (linked.withColumn("repeat", repeats)
-               .withColumn("_start", F.when(follows | repeats, 0).otherwise(1)))
-    return running_total(flagged, ["search_key"], ["fetched_at", "response_id"], "_start", "chain").drop("_start")
+               .withColumn("_start", F.when(rises | repeats, 0).otherwise(1)))
+    return running_total(flagged, ["search_key"], ["response_id"], "_start", "chain").drop("_start")
 
 
 def cursor_chain_replay(saved: DataFrame) -> DataFrame:
@@ -55,11 +59,11 @@ def cursor_chain_replay(saved: DataFrame) -> DataFrame:
     """
     steps = cursor_steps(saved)
     last = F.max_by(F.struct("response_id", "min_price", "next_min_price", "has_more", "success"),
-                    F.struct("fetched_at", "response_id"))
-    first = F.min_by(F.struct("response_id", "min_price", "fetched_at"), F.struct("fetched_at", "response_id"))
+                    "response_id")
+    first = F.min_by(F.struct("response_id", "min_price", "fetched_at"), "response_id")
     chains = steps.groupBy("search_key", "chain").agg(
-        first.alias("f"), last.alias("l"), F.count(F.lit(1)).alias("n_responses"),
-        F.sum(F.col("repeat").cast("int")).cast("bigint").alias("n_repeats"),
+        first.alias("f"), last.alias("l"), F.sum(F.col("copies") + 1).alias("n_responses"),
+        F.sum(F.col("copies") + F.col("repeat").cast("int")).cast("bigint").alias("n_repeats"),
         F.max("fetched_at").alias("last_fetched_at"))
     reason = (F.when(~F.col("l.success"), F.lit(FAILED))
               .when(F.col("l.has_more"), F.lit(CUT_OFF))
@@ -93,7 +97,7 @@ def _half_dollar(price):
 
 def cursor_skipped_offers(saved: DataFrame, matches: DataFrame) -> DataFrame:
     """Listings a cursor crawl could never return: priced inside a gap its
-    cursor jumped over, matching the keyword, and absent from the response.
+    cursor jumped over, matching the keyword, and returned by none of the keyword's cursor responses.
 
     ``matches`` holds (search_key, url, price) per keyword. Gaps are at most
     0.50 wide, so gaps and listings meet on (keyword, half-dollar bucket) with
@@ -104,7 +108,9 @@ def cursor_skipped_offers(saved: DataFrame, matches: DataFrame) -> DataFrame:
     offer_buckets = matches.select(F.col("search_key").alias("keyword"), "url", "price").withColumn("bucket", _half_dollar(F.col("price")))
     hits = (offer_buckets.join(gap_buckets, ["keyword", "bucket"])
             .filter((F.col("price") >= F.col("gap_low")) & (F.col("price") < F.col("gap_high"))))
-    returned = (parse_responses(saved).select("response_id", F.explode(items_of(F.col("doc"))).alias("i"))
-                .select("response_id", F.lower(F.col("i.viewItemURL")).alias("url")))
-    return (hits.join(returned, ["response_id", "url"], "left_anti")
+    cursor = saved.filter((F.col("kind") == "keyword") & F.col("page").isNull())
+    returned = (parse_responses(cursor)
+                .select(F.lower(strip_ws(F.col("search_key"))).alias("keyword"), F.explode(items_of(F.col("doc"))).alias("i"))
+                .select("keyword", F.lower(F.col("i.viewItemURL")).alias("url")))
+    return (hits.join(returned, ["keyword", "url"], "left_anti")
             .select("search_key", "response_id", "url", "price", "gap_low", "gap_high").distinct())

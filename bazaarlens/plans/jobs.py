@@ -324,10 +324,8 @@ def legacy_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     the imported ones; returns the quarantined rows as stored."""
     legacy_rows = tables.legacy_master(spark, tables_dir)
     run = run_folder(spark, "legacy_quarantine")
-    bad = legacy.legacy_quarantine(legacy_rows)
-    bad.write.parquet(f"{run}/quarantine")
-    clean = legacy_rows.join(bad.select(F.col("idx").alias("_c0")).distinct(), "_c0", "left_anti")
-    legacy.legacy_import(clean).write.parquet(f"{run}/imported")
+    legacy.legacy_quarantine(legacy_rows).write.parquet(f"{run}/quarantine")
+    legacy.legacy_import(legacy.importable(legacy_rows)).write.parquet(f"{run}/imported")
     return spark.read.parquet(f"{run}/quarantine")
 
 

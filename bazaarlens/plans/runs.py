@@ -109,7 +109,7 @@ def undersampled_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     location = f"{run}/master"
     master = lst.listings(tables.offer_feed(spark, tables_dir)).select(*MASTER_COLUMNS)
     storage.write_version(master, location)
-    queue = coverage.refresh_queue(storage.read_master(spark, location))
+    queue = coverage.undersampled_codes(storage.read_master(spark, location))
     lookups = (tables.search_responses(spark, tables_dir).filter(F.col("kind") == "upc")
                .join(queue.select(F.col("upc").alias("search_key")), "search_key", "left_semi"))
     merged = ingest_responses(spark, lookups, location, strict=True, snapshot_root=f"{run}/backups")

@@ -22,12 +22,17 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "bazaarlens",
-                  shuffle_partitions: int = 8, conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
-    builder = (SparkSession.builder.master(master).appName(app_name)
-               .config("spark.ui.enabled", "false")
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
+def build_session(master: str | None = None, app_name: str = "bazaarlens",
+                  shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the recommended settings.
+
+    Master and shuffle partitions stay as the cluster has them unless given.
+    """
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

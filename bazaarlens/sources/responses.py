@@ -43,9 +43,12 @@ XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_reco
                "ignoreSurroundingSpaces": "false"}
 
 ROOT_ELEMENT = "findItemsResponse"
-# The document's first element, after an optional declaration, comments and
-# white space.
-_ROOT_IS = r"^\s*(<\?xml[^>]*\?>)?\s*(<!--(?s:.*?)-->\s*)*<" + ROOT_ELEMENT + r"[\s/>]"
+_COMMENTS = r"\s*(?:(?:<!--(?s:.*?)-->|<\?(?s:.*?)\?>)\s*)*"
+# The document's first element, after an optional declaration, document type,
+# comments and white space.
+_ROOT_IS = r"\A" + _COMMENTS + r"(?:<!DOCTYPE[^>\[]*(?:\[[^\]]*\]\s*)?>" + _COMMENTS + ")?<" + ROOT_ELEMENT + r"[\s/>]"
+# What follows the document's element; only comments may.
+_AFTER_ROOT = r"</" + ROOT_ELEMENT + r"\s*>((?s:.*))\z"
 
 NULL_BODY, MALFORMED, FAILURE = "null_body", "malformed", "failure"
 
@@ -61,7 +64,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     # one-element explode, later filters on it cannot be pushed beneath it
     # and re-evaluate it, so each body is parsed exactly once.
     parsed = responses.select("*", F.explode(F.array(doc)).alias("doc"))
-    well_formed = F.col("body").isNotNull() & F.col("doc._corrupt_record").isNull()
+    well_formed = (F.col("body").isNotNull() & F.col("doc._corrupt_record").isNull()
+                   & F.regexp_extract("body", _AFTER_ROOT, 1).rlike(r"\A" + _COMMENTS + r"\z"))
     success = well_formed & F.col("body").rlike(_ROOT_IS) & (F.col("doc.ack") == "Success")
     reason = (F.when(F.col("body").isNull(), F.lit(NULL_BODY))
               .when(~well_formed, F.lit(MALFORMED))

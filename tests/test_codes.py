@@ -101,7 +101,7 @@ def test_long_chain_converges(spark):
     # A path of 300 codes, listed in an order that makes plain propagation slow.
     chain = [(f"c{i:04d}", f"c{i + 1:04d}") for i in range(300)][::-1]
     master = spark.createDataFrame(chain, "upc string, ean string")
-    got = {r.component for r in codes.product_components(master, max_rounds=40).collect()}
+    got = {r.component for r in codes.product_components(master).collect()}
     assert got == {"c0000"}
 
 

@@ -14,6 +14,7 @@ as they are; a column that already has the output's name is replaced.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -21,11 +22,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bazaarlens.llm.byte_vocabulary import pre_tokens, vocabulary
 from bazaarlens.llm.wordhash import gather, pieces, span_hashes
 
-_MEMO = 200_000
+_MEMO = 500_000
 
 
 class Encoder:
@@ -121,6 +123,11 @@ class Encoder:
         ids = gather(table, (np.cumsum(sizes) - sizes)[which], sizes[which])
         return ids, np.r_[0, np.cumsum(sizes[which])][rows]
 
+    def lists(self, column: pa.Array) -> pa.Array:
+        """Each row's token ids as a list."""
+        ids, rows = self.ids(column)
+        return pa.ListArray.from_arrays(pa.array(rows, pa.int32()), pa.array(ids, pa.int32()))
+
 
 @lru_cache(maxsize=1)
 def encoder(content: str) -> Encoder:
@@ -141,29 +148,31 @@ def encode_column(content: str):
     @F.arrow_udf("array<int>")
     def encoded(text: pa.Array) -> pa.Array:
         made = encoder(content)
-        parts = []
-        for start, end in pieces(text):
-            ids, rows = made.ids(text[start:end])
-            parts.append(pa.ListArray.from_arrays(pa.array(rows, pa.int32()), pa.array(ids, pa.int32())))
+        parts = [made.lists(text[start:end]) for start, end in pieces(text)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return encoded
 
 
+def decoded_texts(content: str, tokens: pa.Array) -> pa.Array:
+    """The text of each list of token ids; broken UTF-8 becomes U+FFFD, null stays null."""
+    data, starts = offset_table(content)
+    out = []
+    for row in tokens:
+        if row.is_valid:
+            ids = row.values.to_numpy(zero_copy_only=False)
+            out.append(gather(data, starts[ids], starts[ids + 1] - starts[ids]).tobytes().decode(errors="replace"))
+        else:
+            out.append(None)
+    return pa.array(out, pa.string())
+
+
 def decode_column(content: str):
-    """A column function from a list of token ids to text; broken UTF-8 becomes U+FFFD."""
+    """A column function from a list of token ids to text."""
 
     @F.arrow_udf("string")
     def decoded(tokens: pa.Array) -> pa.Array:
-        data, starts = offset_table(content)
-        out = []
-        for row in range(len(tokens)):
-            if not tokens[row].is_valid:
-                out.append(None)
-                continue
-            ids = tokens[row].values.to_numpy(zero_copy_only=False)
-            out.append(gather(data, starts[ids], starts[ids + 1] - starts[ids]).tobytes().decode(errors="replace"))
-        return pa.array(out, pa.string())
+        return decoded_texts(content, tokens)
 
     return decoded
 
@@ -176,3 +185,25 @@ def encode(docs: DataFrame, vocabulary_content: str, text: str = "text", into: s
 def decode(docs: DataFrame, vocabulary_content: str, ids: str = "token_ids", into: str = "text") -> DataFrame:
     """``docs`` with the text that each list of token ids stands for; null stays null."""
     return docs.withColumn(into, decode_column(vocabulary_content)(F.col(ids)))
+
+
+def round_trip(docs: DataFrame, vocabulary_content: str, text: str = "text", ids: str = "token_ids",
+               back: str = "decoded") -> DataFrame:
+    """``docs`` with the token ids of each text and the text decoded from them.
+
+    Both steps run in one pass that hands on a few megabytes at a time.
+    """
+    docs = docs.drop(ids, back)
+    place = docs.columns.index(text)
+
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made = encoder(vocabulary_content)
+        for batch in batches:
+            for start, end in pieces(batch.column(place)):
+                part = batch.slice(start, end - start)
+                tokens = made.lists(part.column(place))
+                yield pa.RecordBatch.from_arrays([*part.columns, tokens, decoded_texts(vocabulary_content, tokens)],
+                                                 [*part.schema.names, ids, back])
+
+    schema = T.StructType([*docs.schema.fields, T.StructField(ids, T.ArrayType(T.IntegerType())), T.StructField(back, T.StringType())])
+    return docs.mapInArrow(coded, schema)

@@ -113,17 +113,17 @@ def _families(docs: DataFrame, width: int, threshold: int, key: str, text: str)
     highs = np.array([c[0] for c in classes])
     common = _common_shingles(docs, width, text)
 
-    @F.arrow_udf("array<long>")
-    def group_keys(column: pa.Array) -> pa.Array:
-        keys, ends = [np.zeros(0, np.uint64)], [0]
-        for start, end in pieces(column):
-            for found in shingle_sets(column[start:end], width):
-                own = _group_keys(found, common, classes, highs)
-                keys += own
-                ends.append(ends[-1] + sum(map(len, own)))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys).view(np.int64)))
-
-    keys = docs.filter(F.col(key).isNotNull()).select(F.col(key).alias("a"), F.explode(group_keys(F.col(text))).alias("content"))
+    def group_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for start, end in pieces(batch.column(1)):
+                keys = [np.concatenate([*_group_keys(found, common, classes, highs), np.zeros(0, np.uint64)])
+                        for found in shingle_sets(batch.column(1)[start:end], width)]
+                yield pa.RecordBatch.from_pydict({"a": np.repeat(ids[start:end], [len(k) for k in keys]),
+                                                  "content": np.concatenate(keys).view(np.int64)})
+
+    keys = (docs.filter(F.col(key).isNotNull()).select(F.col(key).cast("long"), text)
+            .mapInArrow(group_keys, "a long, content long"))
     links = keys.withColumn("b", F.min("a").over(Window.partitionBy("content"))).filter("a != b")
     return components(links.select("a", "b"), "join_families")
 

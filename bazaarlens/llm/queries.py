@@ -95,10 +95,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded and decoded again, as digests of the ids and of the text."""
-    content = byte_vocabulary()
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    coded = bpe.encode(docs, content).select("doc_id", "token_ids")
-    return bpe.decode(coded, content).select(
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return bpe.round_trip(docs, byte_vocabulary()).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -101,6 +101,8 @@ def test_tokens_equal_the_public_tokenizer(spark, vocabulary):
         assert row.token_ids == want[row.doc_id]
         assert row.n_tokens == len(want[row.doc_id])
         assert row.back == (row.text or "")
+    both = {r.doc_id: (r.token_ids, r.decoded) for r in bpe.round_trip(table, content).collect()}
+    assert both == {n: (ids, texts[n] or "") for n, ids in enumerate(want)}
 
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>if (a < b) "</p>"</script></head><body class="has-sidebar">

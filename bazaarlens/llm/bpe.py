@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from bazaarlens.llm.byte_vocabulary import pre_tokens, vocabulary
 from bazaarlens.llm.wordhash import gather, pieces, span_hashes
 
-_MEMO = 500_000
+_MEMO = 150_000
 
 
 class Encoder:
@@ -191,7 +191,7 @@ def round_trip(docs: DataFrame, vocabulary_content: str, text: str = "text", ids
                back: str = "decoded") -> DataFrame:
     """``docs`` with the token ids of each text and the text decoded from them.
 
-    Both steps run in one pass that hands on a few megabytes at a time.
+    Both steps run in one pass that hands on about a megabyte at a time.
     """
     docs = docs.drop(ids, back)
     place = docs.columns.index(text)

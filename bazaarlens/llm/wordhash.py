@@ -112,8 +112,12 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield whole if end > start else words[:0]
 
 
-def pieces(column: pa.Array, most_bytes: int = 2 << 20) -> Iterator[tuple[int, int]]:
-    """Row ranges of ``column`` that hold about ``most_bytes`` of text each, or one longer row."""
+def pieces(column: pa.Array, most_bytes: int = 1 << 19) -> Iterator[tuple[int, int]]:
+    """Row ranges of ``column`` that hold about ``most_bytes`` of text each, or one longer row.
+
+    Memory that earlier batches left unused goes back to the system first.
+    """
+    pa.default_memory_pool().release_unused()
     _, rows = utf8(column)
     at = 0
     while at < len(column):

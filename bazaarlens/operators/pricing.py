@@ -102,12 +102,12 @@ def heavy_codes(master: DataFrame, min_share: float = 0.01) -> DataFrame:
 def price_change_log(offers: DataFrame) -> DataFrame:
     """Each change of a listing's landed price between consecutive observations.
 
-    Observations are one row per ``obs_id`` (re-delivered rows collapse),
-    ordered per URL by ``(observed_at, obs_id)``. The previous observation is
+    Observations are ordered per URL by ``(observed_at, obs_id)``; a re-delivered
+    row follows its equal and so shows no change. The previous observation is
     found with a skew-safe lag, so a URL observed very often is still spread
     over many tasks.
     """
-    obs = offers.dropDuplicates(["obs_id"]).select("url", "obs_id", "observed_at", "price")
+    obs = offers.select("url", "obs_id", "observed_at", "price")
     prev = with_previous(obs, ["url"], ["observed_at", "obs_id"], ["price"], prefix="old_")
     return (prev.filter(F.col("old_price").isNotNull() & (F.col("old_price") != F.col("price")))
             .select("url", "obs_id", "observed_at", "old_price", F.col("price").alias("new_price")))
@@ -118,14 +118,10 @@ def upc_catalog(master: DataFrame) -> DataFrame:
     text), listing count, cheapest price and first and last observation."""
     coded = master.filter(F.col("upc").isNotNull())
     trimmed = F.regexp_replace(F.col("title"), r"^\s+|\s+$", "")
-    titles = (coded.withColumn("norm_title", F.lower(trimmed))
-              .groupBy("upc", "norm_title").agg(F.count(F.lit(1)).alias("c"))
-              .groupBy("upc")
-              .agg(F.min(F.struct((-F.col("c")).alias("neg"), F.col("norm_title").alias("t")))
-                   .alias("best"))
-              .select("upc", F.col("best.t").alias("title")))
-    summary = coded.groupBy("upc").agg(F.count(F.lit(1)).alias("n"),
-                                       F.min("price").alias("min_price"),
-                                       F.min("observed_at").alias("first_seen"),
-                                       F.max("observed_at").alias("last_seen"))
-    return summary.join(titles, "upc").select("upc", "title", "n", "min_price", "first_seen", "last_seen")
+    titles = (coded.withColumn("norm_title", F.lower(trimmed)).groupBy("upc", "norm_title")
+              .agg(F.count(F.lit(1)).alias("c"), F.min("price").alias("min_price"),
+                   F.min("observed_at").alias("first_seen"), F.max("observed_at").alias("last_seen")))
+    best = F.min(F.struct((-F.col("c")).alias("neg"), F.col("norm_title").alias("t")))
+    return (titles.groupBy("upc")
+            .agg(best["t"].alias("title"), F.sum("c").alias("n"), F.min("min_price").alias("min_price"),
+                 F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")))

@@ -13,10 +13,12 @@ threshold. The join never builds all pairs:
    coarser hashing. Points sorted by family and size fill the leaves of an
    R-tree; a leaf's box is the maximum per coordinate. The sum of coordinate
    minima bounds the overlap of two boxes, and of two points; what survives is
-   verified on the sets themselves. A large family spans many leaves, and pairs
-   of leaves are separate tasks.
+   verified on the sets themselves. Pairs of leaves are separate tasks.
 4. A pair already connected by links found before needs no check, so a leaf pair
-   returns a forest of links, not all of them. Components follow from those.
+   returns a forest of links, not all of them. Components follow from those. In a
+   family of many leaves, neighbouring leaves are compared first. That connects
+   most of a large group of copies; after it, only points outside the family's
+   largest component are compared with the other leaves.
 
 Ids are whole numbers.
 """
@@ -36,6 +38,8 @@ from bazaarlens.operators.ranking import running_total
 
 GROUPS = 16
 COMMON_SLOTS = 1 << 18
+# Contents that a task remembers as shared by several of its documents.
+REMEMBERED = 1 << 18
 
 
 def size_classes(threshold: int, largest: int = 1 << 40) -> list[tuple[int, int, int, int]]:
@@ -114,20 +118,53 @@ def _families(docs: DataFrame, width: int, threshold: int, key: str, text: str)
     common = _common_shingles(docs, width, text)
 
     def group_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared = SharedContents()
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for start, end in pieces(batch.column(1)):
                 keys = [np.concatenate([*_group_keys(found, common, classes, highs), np.zeros(0, np.uint64)])
                         for found in shingle_sets(batch.column(1)[start:end], width)]
-                yield pa.RecordBatch.from_pydict({"a": np.repeat(ids[start:end], [len(k) for k in keys]),
-                                                  "content": np.concatenate(keys).view(np.int64)})
+                yield shared.combine(np.repeat(ids[start:end], [len(k) for k in keys]), np.concatenate(keys))
 
     keys = (docs.filter(F.col(key).isNotNull()).select(F.col(key).cast("long"), text)
-            .mapInArrow(group_keys, "a long, content long"))
-    links = keys.withColumn("b", F.min("a").over(Window.partitionBy("content"))).filter("a != b")
+            .mapInArrow(group_keys, "a long, content long, near long"))
+    links = keys.withColumn("b", F.coalesce("near", F.min("a").over(Window.partitionBy("content")))).filter("a != b")
     return components(links.select("a", "b"), "join_families")
 
 
+class SharedContents:
+    """Combines the documents of a task that share a content before they are shuffled.
+
+    The first of them stands for the content; the others are linked with it at
+    once. So a content that very many documents share leaves each task as one
+    row, or a few if the task meets more shared contents than it remembers.
+    """
+
+    def __init__(self):
+        self.contents, self.heads = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    def combine(self, ids: np.ndarray, contents: np.ndarray) -> pa.RecordBatch:
+        """Rows (a, content, null) of documents that stand for a content, and links (a, any number, near)."""
+        found, first, which, times = np.unique(contents, return_index=True, return_inverse=True, return_counts=True)
+        heads = ids[first]
+        at = np.searchsorted(self.contents, found)
+        old = np.r_[self.contents, np.uint64(0)][at] == found
+        old &= at < len(self.contents)
+        heads[old] = self.heads[at[old]]
+        links = np.unique(np.stack([ids, heads[which]], axis=1)[ids != heads[which]], axis=0)
+        new = ~old & (times > 1)
+        keep = slice(None) if len(self.contents) + np.count_nonzero(new) <= REMEMBERED else slice(0)
+        contents, known = np.r_[self.contents[keep], found[new]], np.r_[self.heads[keep], heads[new]]
+        order = np.argsort(contents)
+        self.contents, self.heads = contents[order], known[order]
+        # A link's number only spreads the links over tasks.
+        spread = mix(links[:, 0].astype(np.uint64) + mix(links[:, 1].astype(np.uint64)))
+        stands = np.r_[np.ones(np.count_nonzero(~old), bool), np.zeros(len(links), bool)]
+        return pa.RecordBatch.from_pydict({"a": np.r_[heads[~old], links[:, 0]],
+                                           "content": np.r_[found[~old], spread].view(np.int64),
+                                           "near": pa.array(np.r_[heads[~old], links[:, 1]], mask=stands)})
+
+
 def _compare(threshold: int):
     """Links between the points of one pair of leaves, as a forest per family."""
 
@@ -178,24 +215,56 @@ def similar_groups(docs: DataFrame, width: int = 5, threshold: int = 80, key: st
                     .agg(F.min("id").alias("id")), "join_points")
     families = _families(docs, width, threshold, key, text)
     members = stored(_leaves(docs, families, points, width, key, text, leaf_shingles), "join_leaves")
-    boxes = members.groupBy("family", "leaf").agg(
-        F.min("n").alias("least"), F.array(*[F.max(F.col("groups")[g]) for g in range(GROUPS)]).alias("box"))
-    left, right = (boxes.select("family", *[F.col(c).alias(f"{side}_{c}") for c in ("leaf", "least", "box")]) for side in ("low", "high"))
-    overlap = F.aggregate(F.zip_with("low_box", "high_box", lambda a, b: F.least(a, b)), F.lit(0), lambda total, x: total + x)
-    pairs = (left.join(right, "family").filter("low_leaf <= high_leaf")
-             .filter(overlap * (100 + threshold) >= threshold * (F.col("low_least") + F.col("high_least")))
-             .select("family", F.col("low_leaf").alias("low"), F.col("high_leaf").alias("high")))
-    sides = pairs.withColumn("leaf", F.explode(F.array_distinct(F.array("low", "high"))))
-    links = (members.join(sides, ["family", "leaf"])
-             .select("low", "high", "leaf", "family", "id", "counts", "shingles")
-             .groupBy("low", "high").applyInArrow(_compare(threshold), "a long, b long"))
-    found = components(links, "join_components")
+    found = _components(members, threshold, leaf_shingles)
     groups = points.join(found, "id", "left").select("same", "n_shingles", F.coalesce("component", "id").alias("component_id"))
     return (signatures.select("id", "same", "n_shingles").join(groups, ["same", "n_shingles"], "left")
             .select(F.col("id").alias(key), "n_shingles",
                     F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id")))
 
 
+def _boxes(members: DataFrame) -> DataFrame:
+    """Per leaf and family: the least set size and the greatest count of each group."""
+    return members.groupBy("family", "leaf").agg(
+        F.min("n").alias("least"), F.array(*[F.max(F.col("groups")[g]) for g in range(GROUPS)]).alias("box"))
+
+
+def _links(members: DataFrame, boxes: DataFrame, pairs: DataFrame, threshold: int) -> DataFrame:
+    """Links (a, b) between the points of those ``pairs`` of leaves (family, low, high) whose boxes allow any."""
+    for side in ("low", "high"):
+        pairs = pairs.join(boxes.select("family", F.col("leaf").alias(side), F.col("least").alias(f"{side}_least"),
+                                        F.col("box").alias(f"{side}_box")), ["family", side])
+    overlap = F.aggregate(F.zip_with("low_box", "high_box", lambda a, b: F.least(a, b)), F.lit(0), lambda total, x: total + x)
+    pairs = pairs.filter(overlap * (100 + threshold) >= threshold * (F.col("low_least") + F.col("high_least")))
+    sides = pairs.select("family", "low", "high", F.explode(F.array_distinct(F.array("low", "high"))).alias("leaf"))
+    return (members.join(sides, ["family", "leaf"])
+            .select("low", "high", "leaf", "family", "id", "counts", "shingles")
+            .groupBy("low", "high").applyInArrow(_compare(threshold), "a long, b long"))
+
+
+def _components(members: DataFrame, threshold: int, leaf_shingles: int) -> DataFrame:
+    """(id, component) of all members that have a link."""
+    boxes = stored(_boxes(members), "join_boxes")
+    beside = boxes.select("family", F.col("leaf").alias("low"), F.explode(F.array("leaf", F.col("leaf") + 1)).alias("high"))
+    found = components(_links(members, boxes, beside, threshold), "join_neighbours")
+    wide = boxes.groupBy("family").agg((F.max("leaf") - F.min("leaf")).alias("span")).filter("span > 1").select("family")
+    if wide.isEmpty():
+        return found
+    # Points outside the largest component of a wide family move to leaves of their own, numbered below 0.
+    wide = members.join(wide, "family", "left_semi")
+    placed = (wide.select("id", "family", "n").join(found, "id", "left")
+              .withColumn("component", F.coalesce("component", "id")))
+    largest = (placed.groupBy("family", "component").agg(F.count("*").alias("size"))
+               .groupBy("family").agg(F.max_by("component", F.struct("size", "component")).alias("largest")))
+    others = placed.join(largest, "family").filter("component != largest").select("id", "family", "n")
+    others = running_total(others, [], ["family", "n", "id"], "n", "total").select(
+        "id", (-1 - F.floor(F.col("total") / leaf_shingles)).alias("own_leaf"))
+    moved = stored(wide.join(others, "id", "left").withColumn("leaf", F.coalesce("own_leaf", "leaf")).drop("own_leaf"), "join_others")
+    boxes = stored(_boxes(moved), "join_boxes")
+    pairs = (boxes.filter("leaf < 0").select("family", F.col("leaf").alias("low"))
+             .join(boxes.select("family", F.col("leaf").alias("high")), "family").filter("low <= high"))
+    return components(_links(moved, boxes, pairs, threshold).union(found.filter("id != component")), "join_components")
+
+
 def _leaves(docs: DataFrame, families: DataFrame, points: DataFrame, width: int, key: str, text: str,
             leaf_shingles: int) -> DataFrame:
     """The members of families with their sets, group counts and leaf."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from bazaarlens.functions.codes import gs1_check_ok, label_code
 from bazaarlens.functions.text import html_text
 from bazaarlens.operators.listings import pending_urls
+from bazaarlens.schemas import FROM_QUERY
 from bazaarlens.session import checkpoint_root
 
 CODE_COLUMNS = ["upc", "upc_status", "ean", "ean_status", "url_checked"]
@@ -123,6 +124,23 @@ def code_check_digits(master: DataFrame) -> DataFrame:
                         gs1_check_ok(F.col("code")).alias("check_ok"))
 
 
+def query_code_audit(master: DataFrame, results: DataFrame) -> DataFrame:
+    """Codes copied from a search key, checked against those scraped from the listing.
+
+    ``confirmed`` if the code equals either scraped code, leading zeros aside;
+    ``contradicted`` if both were scraped and neither equals it; else ``open``,
+    as a product's UPC and EAN may differ.
+    """
+    bare = lambda code: F.regexp_replace(code, "^0+", "")
+    scraped = latest_scrape_results(results).select("url", F.col("upc").alias("scraped_upc"), F.col("ean").alias("scraped_ean"))
+    equal = [F.coalesce(bare(F.col("upc")) == bare(F.col(c)), F.lit(False)) for c in ("scraped_upc", "scraped_ean")]
+    return (master.filter((F.col("upc_status") == FROM_QUERY) & F.col("upc").isNotNull())
+            .select("url", "upc").join(scraped, "url", "left")
+            .withColumn("verdict", F.when(equal[0] | equal[1], "confirmed")
+                        .when(F.col("scraped_upc").isNotNull() & F.col("scraped_ean").isNotNull(), "contradicted")
+                        .otherwise("open")))
+
+
 def product_components(master: DataFrame) -> DataFrame:
     """Connected components of the UPC-EAN graph, labelled by the smallest code.
 

@@ -104,3 +104,32 @@ def insert_absent(stored: DataFrame, fresh: DataFrame, key: str = "url") -> Data
     """``stored`` plus the rows of ``fresh`` (one per key) whose key it lacks."""
     absent = fresh.join(stored.select(key), on=key, how="left_anti")
     return stored.unionByName(absent.select(*stored.columns))
+
+
+def latest_known(offers: DataFrame) -> DataFrame:
+    """Per URL the newest known value of every field, from its fixed-price offers.
+
+    Newest means greatest (observed_at, obs_id). A missing value never replaces a
+    known one; a code comes with the status it was observed with, and the price
+    with its own shipping. URLs never seen with a price are left out. One partial
+    aggregate, so a URL observed very often leaves each task as one row.
+    """
+    when = F.struct("observed_at", "obs_id")
+
+    def newest(value: Column, known: Column) -> Column:
+        return F.max_by(value, F.when(known, when))
+
+    def code(name: str) -> Column:
+        pair = F.struct(F.col(name).alias("code"), F.col(f"{name}_status").alias("status"))
+        return F.coalesce(newest(pair, F.col(name).isNotNull()), F.max_by(pair, when))
+
+    texts = ["title", "condition_id", "feedback", "store", "username"]
+    known = (offers.filter(F.col("listing_type") == FIXED_PRICE).groupBy("url")
+             .agg(newest(F.struct("item_price", "shipping"), F.col("item_price").isNotNull()).alias("paid"),
+                  code("upc").alias("upc"), code("ean").alias("ean"),
+                  *[newest(F.col(c), F.col(c).isNotNull()).alias(c) for c in texts],
+                  F.max("observed_at").alias("last_seen"))
+             .filter("paid is not null"))
+    return known.select("url", F.col("upc.code").alias("upc"), F.col("upc.status").alias("upc_status"),
+                        F.col("ean.code").alias("ean"), F.col("ean.status").alias("ean_status"),
+                        landed_price(F.col("paid.item_price"), F.col("paid.shipping")).alias("price"), *texts, "last_seen")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaarlens.operators.listings import valid_code_filter
-from bazaarlens.operators.ranking import with_previous
+from bazaarlens.operators.ranking import running_totals, with_previous
 from bazaarlens.schemas import MONEY
 
 
@@ -60,6 +60,28 @@ def underpriced_leads(master: DataFrame, stats: DataFrame | None = None, margin=
             .select("url", "upc", "price", "mean_price", "feedback"))
 
 
+def lead_backtest(master: DataFrame, margin=10, min_feedback: int = 5000, min_code_len: int = 8) -> DataFrame:
+    """Leads as a buyer would have met them, and what later listings asked.
+
+    A lead is priced more than ``margin`` below the mean of its UPC's earlier
+    listings, by (observed_at, obs_id); later listings only serve to judge it.
+    Prior sums are running totals over ranges of (UPC, time), so a UPC with a
+    large share of all listings is spread over many tasks.
+    """
+    valid = (valid_code_filter(master, min_code_len).filter(F.col("upc").isNotNull())
+             .select("url", "upc", "price", "feedback", "observed_at", "obs_id", F.lit(1).cast("long").alias("one")))
+    seen = running_totals(valid, ["upc"], ["observed_at", "obs_id"], {"sum_seen": "price", "n_seen": "one"})
+    leads = (seen.withColumn("n_prior", F.col("n_seen") - 1).withColumn("sum_prior", F.col("sum_seen") - F.col("price"))
+             .filter((F.col("n_prior") > 0) & (F.col("feedback") > min_feedback)
+                     & ((F.col("price") + F.lit(margin).cast(MONEY)) * F.col("n_prior") < F.col("sum_prior"))))
+    totals = valid.groupBy("upc").agg(F.sum("price").alias("sum_all"), F.count("*").alias("n_all"))
+    n_later = F.col("n_all") - F.col("n_seen")
+    return leads.join(totals, "upc").select(
+        "url", "upc", "price", "feedback", "n_prior", (F.col("sum_prior").cast("double") / F.col("n_prior")).alias("prior_mean"),
+        n_later.alias("n_later"),
+        F.when(n_later > 0, (F.col("sum_all") - F.col("sum_seen")).cast("double") / n_later).alias("later_mean"))
+
+
 def condition_price_stats(master: DataFrame, min_code_len: int = 8) -> DataFrame:
     """Mean and minimum price and count per (UPC, condition); NULL condition is a group."""
     valid = valid_code_filter(master, min_code_len).filter(F.col("upc").isNotNull())

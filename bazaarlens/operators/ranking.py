@@ -129,16 +129,22 @@ def running_total(df: DataFrame, keys: list[str], order: list[str], value: str,
     Sums run inside each (range partition, key) block; block totals are then
     carried forward per key over the block table.
     """
+    return running_totals(df, keys, order, {out_col: value}, partitions)
+
+
+def running_totals(df: DataFrame, keys: list[str], order: list[str], values: dict[str, str],
+                   partitions: int | None = None) -> DataFrame:
+    """:func:`running_total` for several columns at once, given as {new column: summed column}."""
     tagged = ordered_partitions(df, keys, order, partitions)
     inside = (Window.partitionBy("_part", *keys).orderBy("_local")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = tagged.withColumn("_inside", F.sum(value).over(inside))
-    blocks = tagged.groupBy("_part", *keys).agg(F.sum(value).alias("_block"))
+    local = tagged.withColumns({f"_inside_{c}": F.sum(value).over(inside) for c, value in values.items()})
+    blocks = tagged.groupBy("_part", *keys).agg(*[F.sum(value).alias(f"_block_{c}") for c, value in values.items()])
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_block").over(before), F.lit(0)))
+    blocks = blocks.withColumns({f"_before_{c}": F.coalesce(F.sum(f"_block_{c}").over(before), F.lit(0)) for c in values})
     joined = local.alias("t").join(
         blocks.alias("b"),
         (F.col("t._part") == F.col("b._part")) & (_same(keys, "t", "b") if keys else F.lit(True)),
         "inner")
-    total = F.col("b._before") + F.col("t._inside")
-    return joined.select(*[F.col(f"t.{c}") for c in df.columns], total.alias(out_col))
+    return joined.select(*[F.col(f"t.{c}") for c in df.columns],
+                         *[(F.col(f"b._before_{c}") + F.col(f"t._inside_{c}")).alias(c) for c in values])

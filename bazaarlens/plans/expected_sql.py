@@ -261,3 +261,56 @@ SELECT code, kind, CAST(length(code) AS INTEGER) AS length,
 FROM codes
 """
 
+
+MASTER_LATEST_UPDATE_SQL = """
+SELECT url,
+       (list(upc ORDER BY upc IS NOT NULL DESC, observed_at DESC, obs_id DESC))[1] AS upc,
+       (list(upc_status ORDER BY upc IS NOT NULL DESC, observed_at DESC, obs_id DESC))[1] AS upc_status,
+       (list(ean ORDER BY ean IS NOT NULL DESC, observed_at DESC, obs_id DESC))[1] AS ean,
+       (list(ean_status ORDER BY ean IS NOT NULL DESC, observed_at DESC, obs_id DESC))[1] AS ean_status,
+       (list(item_price + coalesce(shipping, 0) ORDER BY item_price IS NOT NULL DESC, observed_at DESC, obs_id DESC))[1] AS price,
+       (list(title ORDER BY title IS NOT NULL DESC, observed_at DESC, obs_id DESC))[1] AS title,
+       (list(condition_id ORDER BY condition_id IS NOT NULL DESC, observed_at DESC, obs_id DESC))[1] AS condition_id,
+       (list(feedback ORDER BY feedback IS NOT NULL DESC, observed_at DESC, obs_id DESC))[1] AS feedback,
+       (list(store ORDER BY store IS NOT NULL DESC, observed_at DESC, obs_id DESC))[1] AS store,
+       (list(username ORDER BY username IS NOT NULL DESC, observed_at DESC, obs_id DESC))[1] AS username,
+       max(observed_at) AS last_seen
+FROM offer_feed WHERE listing_type = 'FixedPrice' GROUP BY url HAVING count(item_price) > 0
+"""
+
+LEAD_BACKTEST_SQL = LISTINGS_CTE + """,
+placed AS (
+  SELECT url, upc, price, feedback, count(*) OVER before AS n_prior, sum(price) OVER before AS sum_prior,
+         count(*) OVER after AS n_later, sum(price) OVER after AS sum_later
+  FROM valid
+  WINDOW before AS (PARTITION BY upc ORDER BY observed_at, obs_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+         after AS (PARTITION BY upc ORDER BY observed_at, obs_id ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING))
+SELECT url, upc, price, feedback, n_prior, CAST(sum_prior AS DOUBLE) / n_prior AS prior_mean,
+       n_later, CASE WHEN n_later > 0 THEN CAST(sum_later AS DOUBLE) / n_later END AS later_mean
+FROM placed WHERE n_prior > 0 AND feedback > 5000 AND (price + 10) * n_prior < sum_prior
+"""
+
+QUERY_CODE_AUDIT_SQL = LISTINGS_CTE + """,
+scraped AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY url ORDER BY scraped_at DESC, upc_status DESC NULLS LAST,
+      ean_status DESC NULLS LAST, upc DESC NULLS LAST, ean DESC NULLS LAST) AS place
+    FROM code_results) WHERE place = 1)
+SELECT l.url, l.upc, s.upc AS scraped_upc, s.ean AS scraped_ean,
+       CASE WHEN ltrim(l.upc, '0') IN (ltrim(coalesce(s.upc, 'x'), '0'), ltrim(coalesce(s.ean, 'x'), '0')) THEN 'confirmed'
+            WHEN s.upc IS NOT NULL AND s.ean IS NOT NULL THEN 'contradicted' ELSE 'open' END AS verdict
+FROM listings l LEFT JOIN scraped s ON l.url = s.url
+WHERE l.upc_status = 'from_query' AND l.upc IS NOT NULL
+"""
+
+LEGACY_CODE_REPAIR_SQL = """
+WITH codes AS (
+  SELECT UPC AS code, count(*) AS n FROM legacy_master WHERE regexp_full_match(UPC, '[0-9]+') GROUP BY UPC),
+summed AS (
+  SELECT *, list_sum(list_transform(range(1, length(code)), lambda i:
+      CAST(code[length(code) - i] AS INT) * CASE WHEN i % 2 = 1 THEN 3 ELSE 1 END)) AS s FROM codes)
+SELECT code, CASE WHEN length(code) < 12 AND length(code) <> 8 AND ltrim(code, '0') <> ''
+                   AND CAST(right(code, 1) AS INT) = (10 - coalesce(s, 0) % 10) % 10
+             THEN lpad(code, 12, '0') ELSE code END AS repaired_code, n
+FROM summed
+"""

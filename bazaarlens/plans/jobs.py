@@ -361,6 +361,28 @@ def master_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.options(**legacy.CSV_OPTIONS).schema(legacy.LEGACY_TEXT_SCHEMA).csv(path)
 
 
+def master_latest_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write a master in which every listing has the newest value known of each field."""
+    location = f"{run_folder(spark, 'latest_update')}/master"
+    storage.write_version(lst.latest_known(tables.offer_feed(spark, tables_dir)), location)
+    return storage.read_master(spark, location)
+
+
+def lead_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Past leads judged by earlier prices only, with what later listings asked."""
+    return pricing.lead_backtest(master_listings(spark, tables_dir))
+
+
+def query_code_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unverified codes of code lookups against the codes scraped from the listings."""
+    return codes.query_code_audit(master_listings(spark, tables_dir), tables.code_results(spark, tables_dir))
+
+
+def legacy_code_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numeric codes of the legacy export with their lost leading zeros restored."""
+    return legacy.code_repair(tables.legacy_master(spark, tables_dir))
+
+
 # --- feed checks ----------------------------------------------------------------------
 
 def feed_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

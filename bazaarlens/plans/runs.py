@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from bazaarlens.operators import codes, coverage, ingest, listings as lst, pricing
 from bazaarlens.schemas import MASTER, MASTER_COLUMNS
 from bazaarlens.session import run_folder
-from bazaarlens.sources import responses, storage, tables
+from bazaarlens.sources import legacy, responses, storage, tables
 
 
 def _label() -> str:
@@ -85,6 +85,46 @@ def code_enrichment_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return storage.read_master(spark, location).select("url", *codes.CODE_COLUMNS)
 
 
+def keyword_crawl_enrichment_run(spark: SparkSession, tables_dir: str, master: str | None = None,
+                                 stops: tuple[str | None, ...] = ("2026-03-01 00:00:00", None)) -> DataFrame:
+    """Crawl runs on one lasting master: merge what has landed, back up, then fill codes from pages.
+
+    Each run sees the responses and pages fetched before its entry of ``stops``
+    (None: all) and starts from the master that the run before left at ``master``.
+    """
+    run = run_folder(spark, "keyword_crawl_enrichment")
+    location = master or f"{run}/master"
+    for stop in stops:
+        landed = F.lit(True) if stop is None else F.col("fetched_at") < F.lit(stop).cast("timestamp_ntz")
+        saved = tables.search_responses(spark, tables_dir).filter((F.col("kind") == "keyword") & F.col("page").isNull() & landed)
+        merged = ingest_responses(spark, saved, location, strict=False, min_item_price="1.00",
+                                  max_item_price="150.00", snapshot_root=f"{location}_backups")
+        pages = tables.listing_pages(spark, tables_dir).filter(landed)
+        storage.write_version(codes.enrich_from_pages(merged, pages), location)
+    return storage.read_master(spark, location).select(
+        "url", "title", "price", "observed_at", "upc", "upc_status", "ean", "ean_status", "url_checked")
+
+
+def enrich_master_csv(spark: SparkSession, source: str, target: str, pages: DataFrame) -> DataFrame:
+    """Read the master CSV at ``source``, fill missing codes from ``pages``, write it to ``target``.
+
+    A missing or unreadable file fails the run; it never starts empty.
+    """
+    master = legacy.read_legacy_csv(spark, source)
+    pending = master.filter(F.col("UPC") == legacy.NO_UPC).select(F.col("URL").alias("url"))
+    wanted = pages.withColumn("url", F.lower("url")).join(pending, "url", "left_semi")
+    enriched = legacy.enrich_legacy(master, codes.latest_codes_per_url(wanted))
+    enriched.write.options(**legacy.CSV_OPTIONS).csv(target)
+    return spark.read.options(**legacy.CSV_OPTIONS).schema(legacy.LEGACY_TEXT_SCHEMA).csv(target)
+
+
+def master_csv_enrichment_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Continue from the old master's CSV file: fill its codes and write it back as CSV."""
+    run = run_folder(spark, "master_csv")
+    tables.legacy_master(spark, tables_dir).write.options(**legacy.CSV_OPTIONS).csv(f"{run}/export")
+    return enrich_master_csv(spark, f"{run}/export", f"{run}/master", tables.listing_pages(spark, tables_dir))
+
+
 def fair_price_leads_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the price statistics table, then the leads computed against it.
 

@@ -38,6 +38,10 @@ CASES = [
     (jobs.enrich_update, ref.ENRICH_UPDATE_SQL),
     (jobs.refetch_urls, ref.REFETCH_URLS_SQL),
     (jobs.feed_validation, ref.FEED_VALIDATION_SQL),
+    (jobs.master_latest_update, ref.MASTER_LATEST_UPDATE_SQL),
+    (jobs.lead_backtest, ref.LEAD_BACKTEST_SQL),
+    (jobs.query_code_audit, ref.QUERY_CODE_AUDIT_SQL),
+    (jobs.legacy_code_repair, ref.LEGACY_CODE_REPAIR_SQL),
     (jobs.master_write, ref.MASTER_WRITE_SQL),
     (jobs.master_snapshot, ref.MASTER_SNAPSHOT_SQL),
     (runs.fair_price_leads_run, ref.UNDERPRICED_LEADS_SQL),

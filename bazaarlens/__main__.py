@@ -1,6 +1,6 @@
 """Run one job over a folder of landed tables and write its result.
 
-    python -m bazaarlens JOB TABLES_DIR OUTPUT [--master URL] [--checkpoint-dir DIR]
+    python -m bazaarlens JOB TABLES_DIR OUTPUT [--master URL] [--checkpoint-dir DIR] [--stored-master DIR]
 
 JOB is a function of ``bazaarlens.plans.jobs``, ``bazaarlens.plans.runs`` or
 ``bazaarlens.streaming.streams`` taking (spark, tables folder). The result is
@@ -35,11 +35,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output")
     parser.add_argument("--master", default=None, help="Spark master; omit when submitted to a cluster")
     parser.add_argument("--checkpoint-dir", default=None, help="shared folder for checkpoints and run state")
+    parser.add_argument("--stored-master", default=None, help="location of a lasting master, for jobs that merge into one")
     args = parser.parse_args(argv)
+    options = {"master": args.stored_master} if args.stored_master else {}
+    if options and "master" not in inspect.signature(catalog[args.job]).parameters:
+        parser.error(f"{args.job} does not take a stored master")
     spark = build_session(args.master)
     if args.checkpoint_dir and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
-    catalog[args.job](spark, args.tables_dir).write.parquet(args.output)
+    catalog[args.job](spark, args.tables_dir, **options).write.parquet(args.output)
 
 
 if __name__ == "__main__":

@@ -1,8 +1,10 @@
 """End-to-end runs: ingest, merge, enrich and price, writing what they produce.
 
-Each run reads landed tables from a folder and keeps its master below the
-session's checkpoint folder (a fresh folder per run), written as versions so
-readers only ever see a committed state. The returned DataFrame is read back
+Each run reads landed tables from a folder. Ingest runs merge into the master at
+the location ``master``, so each continues from what the last one left; without
+it, and in other runs, the master starts in a fresh folder below the session's
+checkpoint folder. It is written as versions, so readers only ever see a
+committed state. The returned DataFrame is read back
 from storage, so it reflects exactly what was written.
 """
 
@@ -52,28 +54,28 @@ def ingest_responses(spark: SparkSession, saved: DataFrame, location: str, stric
     return current
 
 
-def keyword_crawl_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def keyword_crawl_ingest(spark: SparkSession, tables_dir: str, master: str | None = None) -> DataFrame:
     """Price-cursor keyword responses into the master (band 1.00..150.00)."""
     saved = tables.search_responses(spark, tables_dir).filter(
         (F.col("kind") == "keyword") & F.col("page").isNull())
     run = run_folder(spark, "keyword_crawl")
-    return ingest_responses(spark, saved, f"{run}/master", strict=False, min_item_price="1.00",
+    return ingest_responses(spark, saved, master or f"{run}/master", strict=False, min_item_price="1.00",
                             max_item_price="150.00", snapshot_root=f"{run}/snapshots")
 
 
-def paged_search_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def paged_search_ingest(spark: SparkSession, tables_dir: str, master: str | None = None) -> DataFrame:
     """Paged keyword and store responses into the master, strictly, from 25.00."""
     saved = tables.search_responses(spark, tables_dir).filter(
         F.col("kind").isin("keyword", "store") & F.col("page").isNotNull())
     run = run_folder(spark, "paged_search")
-    return ingest_responses(spark, saved, f"{run}/master", strict=True, min_item_price="25.00")
+    return ingest_responses(spark, saved, master or f"{run}/master", strict=True, min_item_price="25.00")
 
 
-def code_lookup_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def code_lookup_ingest(spark: SparkSession, tables_dir: str, master: str | None = None) -> DataFrame:
     """Code-lookup responses into the master, tagged with the searched code."""
     saved = tables.search_responses(spark, tables_dir).filter(F.col("kind") == "upc")
     run = run_folder(spark, "code_lookup")
-    return ingest_responses(spark, saved, f"{run}/master", strict=True)
+    return ingest_responses(spark, saved, master or f"{run}/master", strict=True)
 
 
 def code_enrichment_run(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,3 +69,13 @@ def test_crawl_runs_continue_from_the_stored_master(spark, sf001, scratch):
     texts = page_texts(spark, sf001)
     assert {url for url, r in second.items() if r.url_checked} <= set(texts)
     assert all(url not in texts for url, r in second.items() if r.upc_status == "pending")
+
+
+def test_ingest_runs_merge_into_one_master_and_stored_rows_win(spark, sf0001, scratch):
+    location = f"{scratch}/master"
+    first = {r.url: r for r in runs.paged_search_ingest(spark, sf0001, location).collect()}
+    both = {r.url: r for r in runs.code_lookup_ingest(spark, sf0001, location).collect()}
+    alone = {r.url for r in runs.code_lookup_ingest(spark, sf0001).collect()}
+    assert first and alone
+    assert both.keys() == first.keys() | alone
+    assert all(both[url] == row for url, row in first.items())

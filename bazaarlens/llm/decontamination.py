@@ -5,9 +5,13 @@ by TF-IDF, with word frequencies counted over all documents. A randomised SVD,
 whose matrix products run as Spark jobs, gives the space the passages span.
 Windows of every document are compared with the passages in that space. A
 window whose words can't reach the cosine limit in any direction is passed over
-by its norms alone. Candidates are then read in full: the longest common
-subsequence of words must cover most of the item, or, for a paraphrase, a good
-part of it together with its answer. Letter case and punctuation don't count.
+by its norms alone. The space has fewer dimensions than a large benchmark has
+passages, and common words weigh little in it, so a copy can lie far from its
+item there. Items are therefore also looked up by their rarest words, of which
+every repetition holds a known number. Candidates of both searches are then
+read in full: the longest common subsequence of words must cover most of the
+item, or, for a paraphrase, a good part of it together with its answer. Letter
+case and punctuation don't count.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaarlens.llm.storage import stored, vector_sum
-from bazaarlens.llm.wordhash import distinct, pieces, word_hashes
+from bazaarlens.llm.wordhash import distinct, follow, gather, pieces, word_hashes
 
 SLOTS = 1 << 16
 WINDOW = 32
@@ -43,6 +47,59 @@ class Space:
         return np.einsum("pw,pwr->pr", weight, self.basis[row]) / np.maximum(size, 1e-9)
 
 
+@dataclass
+class Seeds:
+    """Rare words of the items: ``least`` of an item's seeds stand in every text that repeats it.
+
+    ``words`` are sorted; those of place n belong to ``items[starts[n]:starts[n] + sizes[n]]``.
+    ``pairs`` are the sorted marks of every item with each of its words, ``times`` how often it has them.
+    """
+
+    words: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+    items: np.ndarray
+    least: np.ndarray
+    lengths: np.ndarray
+    shared: np.ndarray
+    pairs: np.ndarray
+    times: np.ndarray
+
+    def places(self, words: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(first word, item) wherever the text around holds enough of an item's seeds, and of all its words."""
+        if not len(self.words):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        hits = np.flatnonzero(self.words[at] == words)
+        sizes = self.sizes[at[hits]]
+        item = gather(self.items, self.starts[at[hits]], sizes)
+        item, place = np.divmod(np.sort(item * len(words) + np.repeat(hits, sizes)), len(words))
+        last = np.arange(len(item)) + self.least[item] - 1
+        end = np.minimum(place + WINDOW + self.lengths[item], rows[np.searchsorted(rows, place, "right")])
+        enough = last < len(item)
+        last = np.where(enough, last, 0)
+        enough &= (item[last] == item) & (place[last] < end)
+        place, item = place[enough], item[enough]
+        full = [self._full(words, place[n:n + 4096], item[n:n + 4096]) for n in range(0, len(place), 4096)]
+        full = np.concatenate([np.zeros(0, bool), *full])
+        return place[full], item[full]
+
+    def _full(self, words: np.ndarray, place: np.ndarray, item: np.ndarray) -> np.ndarray:
+        size = self.lengths[item][:, None]
+        step = np.arange(-size.max(), WINDOW + size.max())
+        at = place[:, None] + step
+        near, column = np.nonzero((step >= -size) & (step < WINDOW + size) & (at >= 0) & (at < len(words)))
+        pair = _pairs(words[at[near, column]], item[near])
+        known = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        held = self.pairs[known] == pair
+        there = distinct(near[held] * len(self.pairs) + known[held])
+        return np.bincount(there // len(self.pairs), self.times[there % len(self.pairs)], len(place)) >= self.shared[item]
+
+
+def _pairs(words: np.ndarray, items: np.ndarray) -> np.ndarray:
+    return follow(items.astype(np.uint64), words)
+
+
 def _slots(words: np.ndarray) -> np.ndarray:
     return (words % np.uint64(SLOTS)).astype(np.int64)
 
@@ -126,6 +183,23 @@ def _common(item: np.ndarray, region: np.ndarray) -> int:
     return len(item) - free.bit_count()
 
 
+def _seeds(items: list[np.ndarray], idf: np.ndarray, part: float, least_words: int) -> Seeds:
+    """A text that repeats ``part`` of an item lacks the rest at most, so it has some of any larger choice of words."""
+    lengths = np.array([len(own) for own in items], np.int64)
+    shared = np.maximum(1, np.ceil(part * lengths - 1e-9).astype(np.int64))
+    least = np.minimum(3, shared)
+    words, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for n in np.flatnonzero(lengths >= least_words).tolist():
+        rarest = np.argsort(-idf[_slots(items[n])], kind="stable")[:lengths[n] - shared[n] + least[n]]
+        words.append(distinct(items[n][rarest]))
+        owners.append(np.full(len(words[-1]), n))
+    every, owner = np.concatenate(words), np.concatenate(owners)
+    order = np.argsort(every, kind="stable")
+    known, starts, sizes = np.unique(every[order], return_index=True, return_counts=True)
+    pairs, times = np.unique(_pairs(np.concatenate([words[0], *items]), np.repeat(np.arange(len(items)), lengths)), return_counts=True)
+    return Seeds(known, starts, sizes, owner[order], least, lengths, shared, pairs, times)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id",
                answer: str | None = None, least_cosine: float = 0.4, whole: float = 0.8, part: float = 0.6,
                least_words: int = 8, block: int = 20_000) -> DataFrame:
@@ -175,6 +249,18 @@ def _search(docs: DataFrame, items: pa.Table, space: Space, keys: str, least_cos
     latent = space.vectors(_passages(words, starts, ends)) if len(starts) else np.zeros((0, space.basis.shape[1]), np.float32)
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
     known = space.row < len(space.basis) - 1
+    seeds = _seeds(item_words, space.idf, part, least_words)
+
+    def compared(words: np.ndarray, rows: np.ndarray, first: int, n: int) -> tuple[int, float, bool] | None:
+        """(row, covered, answered) if the text around the word ``first`` repeats item ``n``."""
+        doc = int(np.searchsorted(rows, first, "right")) - 1
+        own = item_words[n]
+        region = words[max(rows[doc], first - len(own)):min(rows[doc + 1], first + WINDOW + len(own))]
+        covered = _common(own, region) / len(own)
+        if covered < part:
+            return None
+        answered = bool(np.isin(item_answers[n], region).mean() >= 2 / 3)
+        return (doc, covered, answered) if covered >= whole or answered else None
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -194,14 +280,13 @@ def _search(docs: DataFrame, items: pa.Table, space: Space, keys: str, least_cos
                     cosine = space.vectors(_passages(words, begin[at:at + 512], stop[at:at + 512])) @ latent.T
                     for window, passage in zip(*np.nonzero(cosine >= least_cosine), strict=True):
                         first, n = int(begin[at + window]), int(owner[passage])
-                        doc = int(np.searchsorted(rows, first, "right")) - 1
-                        own = item_words[n]
-                        region = words[max(rows[doc], first - len(own)):min(rows[doc + 1], first + WINDOW + len(own))]
-                        covered = _common(own, region) / len(own)
-                        if covered >= part:
-                            answered = bool(np.isin(item_answers[n], region).mean() >= 2 / 3)
-                            if covered >= whole or answered:
-                                out.append((start + doc, n, float(cosine[window, passage]), covered, answered))
+                        if hit := compared(words, rows, first, n):
+                            out.append((start + hit[0], n, float(cosine[window, passage]), *hit[1:]))
+                for first, n in zip(*(x.tolist() for x in seeds.places(words, rows)), strict=True):
+                    if hit := compared(words, rows, first, n):
+                        window = _passages(words, np.array([first]), rows[hit[0] + 1:hit[0] + 2])
+                        cosine = (space.vectors(window) @ latent[owner == n].T).max()
+                        out.append((start + hit[0], n, float(cosine), *hit[1:]))
             if out:
                 doc, n, cosine, covered, answered = zip(*out, strict=True)
                 yield pa.RecordBatch.from_arrays(

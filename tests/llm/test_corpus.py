@@ -150,6 +150,20 @@ def test_leaks_are_found_whole_edited_and_nothing_else(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_are_found_in_a_benchmark_of_many_unrelated_items(spark):
+    draw = random.Random(4)
+    word = lambda: "".join(draw.choices("abcdefghijklmnop", k=6))
+    items = [" ".join(word() for _ in range(30)) for _ in range(900)]
+    common = [word() for _ in range(12)]
+    items.append(" ".join(common))
+    filler = lambda: " ".join(word() for _ in range(40))
+    texts = [f"{filler()} {text} {filler()}" for text in items] + [" ".join(draw.sample(common, 4)) for _ in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert got == {(n, n) for n in range(len(items))}
+
+
 def test_rules_and_reputations(spark):
     urls = [None, "no scheme", "http://A.Example.net/en/x?q", "http://a.example.net/de/", "ftp://example.com/de/#f",
             "http://x.org/fr/", "http://x.org", "http://notexample.com/de/"]

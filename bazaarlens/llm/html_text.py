@@ -5,7 +5,8 @@ declared as something else than the article (menus, page headers, footers, side
 bars, notices, adverts, forms, scripts, reader comments) becomes a gap of blank
 lines. Text lengths are then summed over a sliding window of lines. Where the
 sum surges, text begins; where it dives to nothing, text ends; the lines
-between are kept. If the page marks its article, everything outside it counts
+between are kept. A block around the whole article is looked into, whatever it
+is called. If the page marks its article, everything outside it counts
 as blank and every rise inside it as a surge.
 """
 
@@ -35,13 +36,44 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements that the next block ends when their own end tag is missing.
 _OPEN_ENDED = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
-# Words in class, id or role that mark a block as something else than the article.
-_OTHER_WORDS = re.compile(
-    r"(?:^|[\s\"'_-])(?:nav|navbar|navigation|menu|breadcrumbs?|masthead|banner|footer|sidebar|complementary|contentinfo|"
-    r"ads?|advert|adverts|advertisement|sponsor|sponsored|promo|promotion|cookies?|consent|gdpr|notice|notices|alert|popup|"
-    r"modal|newsletter|subscribe|subscription|comments?|commentlist|respond|replies|disqus|discussion|share|sharing|social|"
-    r"related|recommended|login|signup|search|widget|toolbar|pagination|pager|skip)(?:$|[\s\"'_-])", re.IGNORECASE)
-_HEADER_WORDS = re.compile(r"(?:^|[\s\"'_-])(?:header|topbar)(?:$|[\s\"'_-])", re.IGNORECASE)
+# Names in class, id or role that mark a block as something else than the article. Words of the
+# second kind may stand beside them (main-menu, comments-area); any other word gives another meaning (has-sidebar).
+_OTHER = ("nav navbar navigation menu breadcrumb breadcrumbs masthead banner footer sidebar complementary contentinfo "
+          "ad ads advert adverts advertisement sponsor sponsored promo promotion cookie cookies consent gdpr notice notices alert popup "
+          "modal newsletter subscribe subscription comment comments commentlist respond replies disqus share sharing social "
+          "related recommended login signup search widget toolbar pagination pager skip")
+_BESIDE = ("site page main primary secondary global top bottom left right upper lower inner outer header user reader post posts "
+           "article articles entry blog area bar block box button buttons column container content form icon icons inline item items "
+           "link links list module overlay panel section slot stories text thread to unit wrap wrapper")
+_OTHER_WORDS, _BESIDE_WORDS = set(_OTHER.split()), set(_BESIDE.split())
+_HEADER_WORDS = {"header", "topbar"}
+_COMMENT_WORDS = {"comment", "comments", "commentlist", "respond", "replies", "disqus"}
+_ARTICLE = re.compile(r"<(?:article|main)(?=[\s>/])")
+_NO_TEXT = re.compile(r"<!--.*?-->|<(script|style|noscript|template|svg|head)\b.*?</\1\s*>|<[^>]*>|\s+", re.DOTALL)
+
+
+def _called(names: str, words: set[str]) -> bool:
+    """Whether one of the names consists of ``words``, numbers and words that may stand beside them."""
+    for name in re.split(r"[\s\"']+", names.lower()):
+        parts = [part for part in re.split("[_-]+", name) if part and not part.isdigit()]
+        if not words.isdisjoint(parts) and all(part in words or part in _OTHER_WORDS or part in _BESIDE_WORDS for part in parts):
+            return True
+    return False
+
+
+def _holds_article(lower: str, name: str, at: int, articles: list[int]) -> bool:
+    """Whether the element open at ``at`` holds all articles of the page or, if none is marked, most of its text."""
+    if articles and articles[0] < at:
+        return False
+    depth, end = 1, len(lower)
+    for tag in re.finditer(rf"<(/?){re.escape(name)}(?=[\s>/])", lower[at:]):
+        depth += -1 if tag[1] else 1
+        if not depth:
+            end = at + tag.start()
+            break
+    if articles:
+        return articles[-1] < end
+    return 2 * len(_NO_TEXT.sub("", lower[at:end])) > len(_NO_TEXT.sub("", lower))
 
 
 def _lines(page: str) -> tuple[list[tuple[str, int, bool]], bool]:
@@ -51,7 +83,8 @@ def _lines(page: str) -> tuple[list[tuple[str, int, bool]], bool]:
     plain = 0
     article = links = at = 0
     marked = False
-    lower = page.lower()
+    lower = re.sub("[A-Z]+", lambda run: run[0].lower(), page)  # as long as the page, whatever its letters
+    articles = [tag.start() for tag in _ARTICLE.finditer(lower)]
     skipped, depth = "", 0
 
     def end_line() -> None:
@@ -117,9 +150,10 @@ def _lines(page: str) -> tuple[list[tuple[str, int, bool]], bool]:
         if name in _VOID or name in ("html", "body"):
             continue
         names = " ".join(_NAMES.findall(attributes)) if attributes else ""
-        other = (name in _ASIDE or names and _OTHER_WORDS.search(names) or attributes and _HIDDEN.search(attributes)
-                 or not article and (name == "header" or names and _HEADER_WORDS.search(names)))
-        if other and (name in _OPEN_ENDED or lower.find("</" + name, at) >= 0):
+        other = (name in _ASIDE or _called(names, _OTHER_WORDS) or attributes and _HIDDEN.search(attributes)
+                 or not article and (name == "header" or _called(names, _HEADER_WORDS)))
+        if (other and (name in _OPEN_ENDED or lower.find("</" + name, at) >= 0)
+                and (_called(names, _COMMENT_WORDS) or not _holds_article(lower, name, at, articles))):
             lines.extend([("", 0, False)] * WINDOW)
             skipped, depth = name, 1
         elif name in ("article", "main"):

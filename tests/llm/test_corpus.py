@@ -120,6 +120,16 @@ def test_main_text_keeps_the_article_alone():
     assert html_text.main_text("") == "" and html_text.main_text("<!-- <p <") == ""
 
 
+def test_main_text_looks_into_blocks_around_the_article():
+    page = '<aside><p>Advert</p></aside><{0}><article><p>One.</p><section id="discussion"><p>Two.</p></section></article></{1}>'
+    for tag in ('div class="layout has-sidebar"', 'div class="search"', "form", 'div id="main-menu"'):
+        assert html_text.main_text(page.format(tag, tag.split()[0])) == "One. Two."
+    teaser = '<div class="sidebar-left"><article>Teaser</article></div><article>Text<div class="post-comments">No</div></article>'
+    assert html_text.main_text(teaser) == "Text"
+    long = "Many words of an article that goes on for quite a while. " * 4
+    assert html_text.main_text(f"<form><p>{long}</p></form><div class=menu>Home</div>") == long.strip()
+
+
 def test_shards_are_even_and_follow_the_curve(spark):
     place = sharding.hilbert_index(np.array([(x, y, z) for x in range(8) for y in range(8) for z in range(8)]), 3)
     assert sorted(place) == list(range(512))

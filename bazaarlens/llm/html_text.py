@@ -2,12 +2,12 @@
 
 Markup is stripped first: each block element becomes one line, and whatever is
 declared as something else than the article (menus, page headers, footers, side
-bars, notices, adverts, forms, scripts, reader comments) becomes a gap of blank
-lines. Text lengths are then summed over a sliding window of lines. Where the
-sum surges, text begins; where it dives to nothing, text ends; the lines
-between are kept. A block around the whole article is looked into, whatever it
-is called. If the page marks its article, everything outside it counts
-as blank and every rise inside it as a surge.
+bars, notices, adverts, forms, scripts, reader comments) is left out. A block
+around the whole article is looked into, whatever it is called. If the page
+marks its article, all lines inside it are kept. Otherwise text lengths are
+summed over a sliding window of lines. Where the sum first surges, the text
+begins; where it dives to nothing after the last surge, the text ends; all
+lines between are kept.
 """
 
 from __future__ import annotations
@@ -154,7 +154,6 @@ def _lines(page: str) -> tuple[list[tuple[str, int, bool]], bool]:
                  or not article and (name == "header" or _called(names, _HEADER_WORDS)))
         if (other and (name in _OPEN_ENDED or lower.find("</" + name, at) >= 0)
                 and (_called(names, _COMMENT_WORDS) or not _holds_article(lower, name, at, articles))):
-            lines.extend([("", 0, False)] * WINDOW)
             skipped, depth = name, 1
         elif name in ("article", "main"):
             article += 1
@@ -166,18 +165,20 @@ def _lines(page: str) -> tuple[list[tuple[str, int, bool]], bool]:
 def main_text(page: str) -> str:
     """The article's text: blocks in page order, joined by one space."""
     lines, marked = _lines(page)
-    sizes = [len(text) * inside if marked else size for text, size, inside in lines]
+    if marked:
+        return " ".join(text for text, _, inside in lines if inside)
+    sizes = [size for _, size, _ in lines]
     sums = [sum(sizes[n:n + WINDOW]) for n in range(len(sizes))]
-    surge = 1 if marked else min(SURGE, max(sums, default=0) / 2)
-    kept, run, risen = [], [], False
-    for (text, _, _), size, ahead in zip([*lines, ("", 0, False)], [*sizes, 0], [*sums, 0], strict=True):
+    surge = min(SURGE, max(sums, default=0) / 2)
+    runs, run, risen = [], [], False
+    for n, (size, ahead) in enumerate(zip([*sizes, 0], [*sums, 0], strict=True)):
         if size:
-            run.append(text)
+            run.append(n)
             risen = risen or ahead >= surge
-        elif not ahead or marked:  # a dive: this line and those after it hold no text
-            kept += run if risen else []
+        elif not ahead:  # a dive: this line and those after it hold no text
+            runs += run if risen else []
             run, risen = [], False
-    return " ".join(kept)
+    return " ".join(text for text, _, _ in lines[runs[0]:runs[-1] + 1]) if runs else ""
 
 
 def extract(page: str = "html") -> Column:

@@ -130,6 +130,15 @@ def test_main_text_looks_into_blocks_around_the_article():
     assert html_text.main_text(f"<form><p>{long}</p></form><div class=menu>Home</div>") == long.strip()
 
 
+def test_main_text_keeps_every_line_between_its_ends():
+    long = "Many words of an article that goes on for quite a while. " * 4
+    menu = "<div><a href=1>Home</a></div>" * 4
+    linked = "<p><a href=2>Source</a></p>" * 4
+    page = f"{menu}<p>{long}</p>{linked}<p>Short.</p>{linked}<p>{long}</p><div class=ad>Buy</div><p>The end.</p>{menu}"
+    sources = " ".join(["Source"] * 4)
+    assert html_text.main_text(page) == f"{long}{sources} Short. {sources} {long}The end."
+
+
 def test_shards_are_even_and_follow_the_curve(spark):
     place = sharding.hilbert_index(np.array([(x, y, z) for x in range(8) for y in range(8) for z in range(8)]), 3)
     assert sorted(place) == list(range(512))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaarlens.llm.byte_vocabulary import pre_tokens, vocabulary
-from bazaarlens.llm.wordhash import gather, pieces, span_hashes
+from bazaarlens.llm.wordhash import distinct_spans, gather, pieces
 
 _MEMO = 150_000
 
@@ -52,7 +52,7 @@ class Encoder:
                 size -= 1
             self.shorter[i] = self.words.id_of[text[:size]] if size else None
         self.compatible = lru_cache(maxsize=100_000)(self._compatible)
-        self.memo: dict[int, bytes] = {}
+        self.memo: dict[bytes, bytes] = {}
 
     def _place(self, token: int) -> int:
         return self.rank[self.made_by[token]] if token in self.made_by else -1
@@ -108,15 +108,15 @@ class Encoder:
     def ids(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all rows in order, and the position of each row's first id."""
         data, starts, rows = pre_tokens(column, list(self.words.special))
-        keys, first, which = np.unique(span_hashes(data, starts[:-1], starts[1:]),
-                                       return_index=True, return_inverse=True)
-        if len(self.memo) + len(keys) > _MEMO:
+        first, which = distinct_spans(data, starts)
+        if len(self.memo) + len(first) > _MEMO:
             self.memo.clear()
         found = []
-        for key, begin, end in zip(keys.tolist(), starts[first].tolist(), starts[first + 1].tolist(), strict=True):
-            packed = self.memo.get(key)
+        for begin, end in zip(starts[first].tolist(), starts[first + 1].tolist(), strict=True):
+            text = data[begin:end].tobytes()
+            packed = self.memo.get(text)
             if packed is None:
-                packed = self.memo[key] = np.array(self.encode(data[begin:end].tobytes()), np.int32).tobytes()
+                packed = self.memo[text] = np.array(self.encode(text), np.int32).tobytes()
             found.append(packed)
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         table = np.frombuffer(b"".join(found), np.int32)

@@ -1,7 +1,8 @@
 """Jobs over a folder of tables: each applies one operator to a whole table.
 
 Each takes ``(spark, tables_dir)`` and returns one row per document or page (the
-leak search: per document and benchmark item). The vocabulary file is looked up
+leak search: per document and benchmark item; the ranked search: per item and rank;
+the whitening: per embedding and component). The vocabulary file is looked up
 in the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -12,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarlens.llm import (bpe, decontamination, exact_dedup, html_text, language_id, ngram_join, quality, sharding,
-                            token_counts, url_filter)
+from bazaarlens.llm import (bpe, decontamination, exact_dedup, html_text, language_id, lexical_search, ngram_join, quality,
+                            quality_rules, sharding, token_counts, url_filter, whitening)
 from bazaarlens.llm.byte_vocabulary import read_vocabulary
 from bazaarlens.sources.tables import read_table
 
@@ -100,3 +101,20 @@ def document_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def white_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The embeddings' eight leading components, each scaled to variance 1."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return whitening.whiten(vectors.select("vec_id", whitening.quantised(F.col("embedding"), 1024, 100_000).alias("x")), "vec_id", "x")
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(*(read_table(spark, tables_dir, name) for name in ("documents", "benchmark")))
+
+
+def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents the quality rules keep, voting together."""
+    docs = quality_rules.judge(read_table(spark, tables_dir, "documents"))
+    return docs.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "good")

@@ -27,19 +27,23 @@ def vector_sum(parts: DataFrame, dtype: type, fan_in: int = 16) -> np.ndarray |
     """Sum of the binary column ``vector`` over all rows; None without rows.
 
     Each task sends one vector; ``fan_in`` tasks add them up as they stream in,
-    and only their sums reach the driver.
+    one task adds those sums, and only the total reaches the driver. Short
+    vectors need no more than that one task.
     """
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
             for value in batch.column(0):
-                one = np.frombuffer(value.as_py(), dtype)
-                total = one.copy() if total is None else total + one
+                one = np.frombuffer(value.as_buffer(), dtype)
+                total = one.copy() if total is None else np.add(total, one, out=total)
         if total is not None:
             yield pa.RecordBatch.from_pydict({"vector": [total.tobytes()]})
 
-    rows = parts.select("vector").repartition(fan_in).mapInArrow(added, "vector binary").collect()
-    return sum(np.frombuffer(row.vector, dtype) for row in rows) if rows else None
+    sums = parts.select("vector")
+    for tasks in (fan_in, 1) if fan_in > 1 else (1,):
+        sums = sums.repartition(tasks).mapInArrow(added, "vector binary")
+    rows = sums.collect()
+    return np.frombuffer(rows[0].vector, dtype) if rows else None
 
 
 def components(links: DataFrame, name: str = "components") -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaarlens.llm.byte_vocabulary import pre_tokens, vocabulary
-from bazaarlens.llm.wordhash import pieces, span_hashes
+from bazaarlens.llm.wordhash import distinct_spans, pieces
 
 _MEMO = 1_000_000
 
@@ -35,21 +35,19 @@ class Counter:
         self.special = words.special
         self.merge = tiktoken.Encoding("counter", pat_str=r"[\s\S]+", mergeable_ranks=words.id_of,
                                        special_tokens={})._core_bpe.encode_single_piece
-        self.memo: dict[int, int] = {}
+        self.memo: dict[bytes, int] = {}
 
     def count(self, column: pa.Array) -> np.ndarray:
         data, starts, rows = pre_tokens(column, list(self.special))
-        keys, first, which = np.unique(span_hashes(data, starts[:-1], starts[1:]),
-                                       return_index=True, return_inverse=True)
-        if len(self.memo) + len(keys) > _MEMO:
+        first, which = distinct_spans(data, starts)
+        if len(self.memo) + len(first) > _MEMO:
             self.memo.clear()
-        count = np.empty(len(keys), np.int64)
-        for n, (key, begin, end) in enumerate(zip(keys.tolist(), starts[first].tolist(),
-                                                  starts[first + 1].tolist(), strict=True)):
-            known = self.memo.get(key)
+        count = np.empty(len(first), np.int64)
+        for n, (begin, end) in enumerate(zip(starts[first].tolist(), starts[first + 1].tolist(), strict=True)):
+            text = data[begin:end].tobytes()
+            known = self.memo.get(text)
             if known is None:
-                text = data[begin:end].tobytes()
-                known = self.memo[key] = 1 if text in self.special else len(self.merge(text))
+                known = self.memo[text] = 1 if text in self.special else len(self.merge(text))
             count[n] = known
         total = np.r_[0, np.cumsum(count[which])]
         return total[rows[1:]] - total[rows[:-1]]

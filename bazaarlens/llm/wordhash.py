@@ -2,8 +2,9 @@
 
 Texts arrive as Arrow string columns. Words are maximal runs of bytes other
 than space, tab, line feed, vertical tab, form feed and carriage return; A-Z
-may be lower-cased. Each word gets a 64-bit hash from prefix sums over the
-bytes, so no Python object is made per word. Callers cut batches first: memory
+may be lower-cased. Each word gets a hash from prefix sums over the bytes, so no
+Python object is made per word. Two polynomials modulo primes make up the hash;
+unlike one modulo a power of two, no simple pattern of letters makes them collide. Callers cut batches first: memory
 stays at a small multiple of the text given.
 """
 
@@ -15,13 +16,14 @@ import numpy as np
 import pyarrow as pa
 
 _SLICE = 1 << 19
-_BASE = 0x9E3779B97F4A7C15
+# (prime, base): a word's hash joins its polynomials modulo both primes.
+_PRIMES = [(2**31 - 1, 1_103_515_245), (2**31 - 19, 1_518_500_249)]
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _SAME = np.arange(256, dtype=np.uint8)
 _LOWER = _SAME.copy()
 _LOWER[65:91] += 32
-_powers: list[np.ndarray] = []
+_powers: list[tuple[int, np.ndarray, np.ndarray]] = []
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -31,14 +33,18 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def _power_tables(n: int) -> list[np.ndarray]:
-    """Powers of the base and of its inverse modulo 2**64, at least ``n`` of each."""
-    if not _powers or len(_powers[0]) < n:
+def _power_tables(n: int) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    """(prime, powers of a base, powers of its inverse), at least ``n`` of each, for both primes."""
+    if not _powers or len(_powers[0][1]) < n:
         made = []
-        for base in (_BASE, pow(_BASE, -1, 1 << 64)):
-            row = np.full(max(n, 2 * _SLICE), base, np.uint64)
-            row[0] = 1
-            made.append(np.cumprod(row, dtype=np.uint64))
+        for prime, base in _PRIMES:
+            rows = []
+            for factor in (base, pow(base, -1, prime)):
+                row = np.ones(1, np.uint64)
+                while len(row) < max(n, 2 * _SLICE):
+                    row = np.r_[row, row * np.uint64(pow(factor, len(row), prime)) % np.uint64(prime)]
+                rows.append(row)
+            made.append((prime, *rows))
         _powers[:] = made
     return _powers
 
@@ -57,28 +63,35 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def span_hashes(data: np.ndarray, begin: np.ndarray, stop: np.ndarray,
                 table: np.ndarray = _SAME) -> np.ndarray:
     """Hash of ``data[begin:stop]`` for each of many ascending spans, bytes mapped by ``table``."""
-    out = np.empty(len(begin), np.uint64)
+    out = np.zeros(len(begin), np.uint64)
     at = 0
     while at < len(begin):
         end = max(at + 1, int(np.searchsorted(stop, begin[at] + _SLICE, "right")))
         low, high = int(begin[at]), int(stop[end - 1])
-        power, inverse = _power_tables(high - low)
+        values = table[data[low:high]].astype(np.uint64) + np.uint64(1)
+        first, last = begin[at:end] - low, stop[at:end] - low
         total = np.zeros(high - low + 1, np.uint64)
-        np.cumsum((table[data[low:high]].astype(np.uint64) + np.uint64(1)) * power[:high - low], out=total[1:])
-        first = begin[at:end] - low
-        out[at:end] = mix((total[stop[at:end] - low] - total[first]) * inverse[first])
+        for prime, power, inverse in _power_tables(high - low):
+            np.cumsum(values * power[:high - low], out=total[1:])
+            part = (total[last] - total[first]) % np.uint64(prime) * inverse[first] % np.uint64(prime)
+            out[at:end] = out[at:end] << np.uint64(31) | part
+        out[at:end] = mix(out[at:end])
         at = end
     return out
 
 
-def word_hashes(column: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and the position of each row's first word."""
-    data, rows = utf8(column)
-    inside = ~_SPACE[data]
+def runs_of(data: np.ndarray, rows: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Begin and end of the maximal runs of bytes marked ``inside``; no run goes on into the next row."""
     edge = np.zeros(len(data) + 1, bool)
     edge[rows] = True
     begin = np.flatnonzero(inside & (edge[:-1] | ~np.r_[False, inside[:-1]]))
-    stop = np.flatnonzero(inside & (edge[1:] | ~np.r_[inside[1:], False])) + 1
+    return begin, np.flatnonzero(inside & (edge[1:] | ~np.r_[inside[1:], False])) + 1
+
+
+def word_hashes(column: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and the position of each row's first word."""
+    data, rows = utf8(column)
+    begin, stop = runs_of(data, rows, ~_SPACE[data])
     return span_hashes(data, begin, stop, _LOWER if lower else _SAME), np.searchsorted(begin, rows)
 
 
@@ -131,3 +144,17 @@ def gather(table: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarr
     ends = np.cumsum(sizes)
     shift = np.repeat(starts - ends + sizes, sizes)
     return table[shift + np.arange(int(ends[-1]) if len(ends) else 0)]
+
+
+def distinct_spans(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of spans that lie end to end: one span of each content, and for every span which of those equals it.
+
+    Hashes find equal spans; the bytes are then compared.
+    """
+    _, first, which = np.unique(span_hashes(data, starts[:-1], starts[1:]), return_index=True, return_inverse=True)
+    sizes, like = np.diff(starts), first[which]
+    if (sizes == sizes[like]).all() and np.array_equal(gather(data, starts[like], sizes), data[:starts[-1]]):
+        return first, which
+    places: dict[bytes, int] = {}
+    which = np.array([places.setdefault(data[a:b].tobytes(), len(places)) for a, b in zip(starts[:-1], starts[1:], strict=True)])
+    return np.unique(which, return_index=True)[1], which

@@ -219,3 +219,18 @@ def test_kth_largest_with_ties(spark):
     values = [0.0, 1.5, 1.5, 1.5, -3.0, 1e9]
     table = spark.createDataFrame([(v,) for v in values], "v double")
     assert [quality.kth_largest(table, "v", k + 1) for k in range(6)] == sorted(values, reverse=True)
+
+
+def test_long_words_of_two_letters_keep_apart(spark, vocabulary):
+    # Words after the Thue-Morse sequence have equal hashes under any polynomial modulo a power of two.
+    word = "a"
+    while len(word) < 2048:
+        word += word.translate(str.maketrans("ab", "ba"))
+    texts = [word, word.translate(str.maketrans("ab", "ba"))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    content = read_vocabulary(vocabulary)
+    assert {r.doc_id: r.decoded for r in bpe.round_trip(docs, content).collect()} == dict(enumerate(texts))
+    assert {r.component_id for r in ngram_join.similar_groups(docs).collect()} == {0, 1}
+    from tokenizers import Tokenizer
+    own = Tokenizer.from_file(vocabulary)
+    assert [r.n_tokens for r in token_counts.count_tokens(docs, content).orderBy("doc_id").collect()] == [len(own.encode(t).ids) for t in texts]

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -80,7 +81,12 @@ class Seeds:
         last = np.where(enough, last, 0)
         enough &= (item[last] == item) & (place[last] < end)
         place, item = place[enough], item[enough]
-        full = [self._full(words, place[n:n + 4096], item[n:n + 4096]) for n in range(0, len(place), 4096)]
+        # What a place finds, the first place of the same window finds too: it is compared with as much text around.
+        cell = item * (len(words) // WINDOW + 1) + place // WINDOW
+        first = np.r_[True, cell[1:] != cell[:-1]] if len(cell) else np.zeros(0, bool)
+        place, item = place[first], item[first]
+        rows_at_once = max(1, (1 << 19) // (WINDOW + 2 * int(self.lengths.max())))
+        full = [self._full(words, place[n:n + rows_at_once], item[n:n + rows_at_once]) for n in range(0, len(place), rows_at_once)]
         full = np.concatenate([np.zeros(0, bool), *full])
         return place[full], item[full]
 
@@ -112,10 +118,10 @@ def _windows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(rows[:-1], count) + step * (WINDOW // 2), np.repeat(rows[1:], count)
 
 
-def _passages(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _passages(slots: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The windows' slots, one row each, -1 past a row's end."""
     at = starts[:, None] + np.arange(WINDOW)
-    return np.where(at < ends[:, None], _slots(words)[np.minimum(at, len(words) - 1)], -1)
+    return np.where(at < ends[:, None], slots[np.minimum(at, len(slots) - 1)], -1)
 
 
 def document_frequency(docs: DataFrame, text: str = "text") -> np.ndarray:
@@ -151,7 +157,7 @@ def fit(benchmark: DataFrame, frequency: np.ndarray, documents: int, text: str =
                 for start, end in pieces(batch.column(0), 1 << 18):
                     words, rows = word_hashes(batch.column(0)[start:end])
                     if len(words):
-                        slots = _passages(words, *_windows(rows))
+                        slots = _passages(_slots(words), *_windows(rows))
                         weight = np.where(slots >= 0, space.idf[slots], 0)
                         weight /= np.maximum(np.sqrt((weight ** 2).sum(axis=1, keepdims=True)), 1e-9)
                         onto = space.vectors(slots)
@@ -169,18 +175,32 @@ def fit(benchmark: DataFrame, frequency: np.ndarray, documents: int, text: str =
     return Space(idf, row, np.r_[basis, np.zeros((1, basis.shape[1]))].astype(np.float32))
 
 
-def _common(item: np.ndarray, region: np.ndarray) -> int:
-    """Length of the longest common subsequence; one bit per word of ``item``."""
+def _places(item: np.ndarray) -> dict[int, int]:
+    """Each word's places in ``item``, one bit per place."""
     places: dict[int, int] = {}
     for n, word in enumerate(item.tolist()):
         places[word] = places.get(word, 0) | 1 << n
-    full = (1 << len(item)) - 1
-    free = full
-    for word in region.tolist():
-        if word in places:
-            hit = free & places[word]
-            free = (free + hit | free - hit) & full
-    return len(item) - free.bit_count()
+    return places
+
+
+def _common(places: dict[int, int], size: int, region: np.ndarray, least: float) -> int:
+    """Length of the longest common subsequence with an item of ``size`` words; 0 if it can't reach ``least``."""
+    shared = [places[word] for word in region.tolist() if word in places]
+    if len(shared) < least:
+        return 0
+    full = free = (1 << size) - 1
+    for place in shared:
+        hit = free & place
+        free = (free + hit | free - hit) & full
+    return size - free.bit_count()
+
+
+def _runs(words: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` words from each place on, as far as there are so many."""
+    runs = words
+    for k in range(1, size):
+        runs = follow(runs[:-1], words[k:]) if len(words) > k else runs[:0]
+    return runs
 
 
 def _seeds(items: list[np.ndarray], idf: np.ndarray, part: float, least_words: int) -> Seeds:
@@ -208,9 +228,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     ``covered`` is the share of the item's words found in order. From ``whole`` on
     the item counts as leaked; from ``part`` on only if its answer is there too:
     two thirds of the words of the column ``answer`` or, without one, of the
-    item's three rarest words. Items of fewer than ``least_words`` words, null
-    ones included, never match. The items are searched in blocks of ``block``,
-    each against all documents.
+    item's three rarest words. Items of fewer than ``least_words`` words count where
+    a text holds them whole, word by word, and with their ``answer`` if there is
+    one. Null items and those without words never match. The items are searched in
+    blocks of ``block``, each against all documents.
     """
     plain = F.lower(F.regexp_replace(text, r"[\p{P}\p{S}]+", ""))
     docs, benchmark = docs.select(key, plain.alias(text)), benchmark.withColumn(text, plain)
@@ -246,45 +267,70 @@ def _search(docs: DataFrame, items: pa.Table, space: Space, keys: str, least_cos
     owner = np.searchsorted(rows, starts, "right") - 1
     use = np.array([len(w) >= least_words for w in item_words], bool)[owner] if len(owner) else np.zeros(0, bool)
     starts, ends, owner = starts[use], ends[use], owner[use]
-    latent = space.vectors(_passages(words, starts, ends)) if len(starts) else np.zeros((0, space.basis.shape[1]), np.float32)
+    latent = space.vectors(_passages(_slots(words), starts, ends)) if len(starts) else np.zeros((0, space.basis.shape[1]), np.float32)
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
     known = space.row < len(space.basis) - 1
     seeds = _seeds(item_words, space.idf, part, least_words)
 
-    def compared(words: np.ndarray, rows: np.ndarray, first: int, n: int) -> tuple[int, float, bool] | None:
-        """(row, covered, answered) if the text around the word ``first`` repeats item ``n``."""
-        doc = int(np.searchsorted(rows, first, "right")) - 1
-        own = item_words[n]
-        region = words[max(rows[doc], first - len(own)):min(rows[doc + 1], first + WINDOW + len(own))]
-        covered = _common(own, region) / len(own)
-        if covered < part:
-            return None
-        answered = bool(np.isin(item_answers[n], region).mean() >= 2 / 3)
-        return (doc, covered, answered) if covered >= whole or answered else None
+    short = {size: {} for size in {len(w) for w in item_words if 0 < len(w) < least_words}}
+    for n, own in enumerate(item_words):
+        if len(own) in short:
+            short[len(own)].setdefault(int(_runs(own, len(own))[0]), []).append(n)
+
+    def short_ones(words: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, int]]:
+        """(row, item) where a text holds a short item whole."""
+        for size, known in short.items():
+            runs = _runs(words, size)
+            for at in np.flatnonzero(np.isin(runs, np.array(list(known), np.uint64))).tolist():
+                doc = int(np.searchsorted(rows, at, "right")) - 1
+                if at + size <= rows[doc + 1]:
+                    for n in known[int(runs[at])]:
+                        asked = answers[answer_rows[n]:answer_rows[n + 1]]
+                        if not len(asked) or np.isin(asked, words[rows[doc]:rows[doc + 1]]).mean() >= 2 / 3:
+                            yield doc, n
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = lru_cache(maxsize=10_000)(lambda n: _places(item_words[n]))
+
+        def compared(words: np.ndarray, rows: np.ndarray, first: int, n: int, known: set) -> tuple[int, float, bool] | None:
+            """(row, covered, answered) if the text around the word ``first`` repeats item ``n``, unless ``known``."""
+            doc = int(np.searchsorted(rows, first, "right")) - 1
+            if (doc, n) in known:
+                return None
+            size = len(item_words[n])
+            region = words[max(rows[doc], first - size):min(rows[doc + 1], first + WINDOW + size)]
+            covered = _common(places(n), size, region, part * size - 1e-9) / size
+            if covered < part:
+                return None
+            answered = bool(np.isin(item_answers[n], region).mean() >= 2 / 3)
+            if covered < whole and not answered:
+                return None
+            known.add((doc, n))
+            return doc, covered, answered
+
         for batch in batches:
             out: list[tuple] = []
             for start, end in pieces(batch.column(1)):
                 words, rows = word_hashes(batch.column(1)[start:end])
+                out += [(start + doc, n, 1.0, 1.0, True) for doc, n in set(short_ones(words, rows))]
                 begin, stop = _windows(rows)
                 if not len(begin) or not len(latent):
                     continue
-                slots = _slots(words)
+                slots, found = _slots(words), set()
                 weight = space.idf[slots] ** 2
                 total, inside = (np.r_[0, np.cumsum(x)] for x in (weight, weight * known[slots]))
                 last = np.minimum(begin + WINDOW, stop)
                 likely = inside[last] - inside[begin] >= least_cosine ** 2 * (total[last] - total[begin])
                 begin, stop = begin[likely], stop[likely]
                 for at in range(0, len(begin), 512):
-                    cosine = space.vectors(_passages(words, begin[at:at + 512], stop[at:at + 512])) @ latent.T
+                    cosine = space.vectors(_passages(slots, begin[at:at + 512], stop[at:at + 512])) @ latent.T
                     for window, passage in zip(*np.nonzero(cosine >= least_cosine), strict=True):
                         first, n = int(begin[at + window]), int(owner[passage])
-                        if hit := compared(words, rows, first, n):
+                        if hit := compared(words, rows, first, n, found):
                             out.append((start + hit[0], n, float(cosine[window, passage]), *hit[1:]))
                 for first, n in zip(*(x.tolist() for x in seeds.places(words, rows)), strict=True):
-                    if hit := compared(words, rows, first, n):
-                        window = _passages(words, np.array([first]), rows[hit[0] + 1:hit[0] + 2])
+                    if hit := compared(words, rows, first, n, found):
+                        window = _passages(slots, np.array([first]), rows[hit[0] + 1:hit[0] + 2])
                         cosine = (space.vectors(window) @ latent[owner == n].T).max()
                         out.append((start + hit[0], n, float(cosine), *hit[1:]))
             if out:

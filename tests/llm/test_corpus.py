@@ -163,8 +163,10 @@ def test_leaks_are_found_whole_edited_and_nothing_else(spark):
     edited[3:12:4] = ["other"] * 3
     texts = [filler(), f"{filler()} {items[0].upper()}! {filler()}", f"{filler()} {' '.join(edited)}", items[2], None, "", filler()]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    benchmark = spark.createDataFrame([*enumerate(items), (3, None), (4, "too short")], "item_id long, text string")
-    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()} == {(1, 0), (2, 1), (3, 2)}
+    texts.append(f"{filler()} Three short, words! {filler()} three short")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([*enumerate(items), (3, None), (4, "three short words"), (5, "short three"), (6, "?")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()} == {(1, 0), (2, 1), (3, 2), (7, 4)}
     assert decontamination.without_leaks(docs, benchmark).count() == 4
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 

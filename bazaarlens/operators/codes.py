@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from bazaarlens.functions.codes import gs1_check_ok, label_code
 from bazaarlens.functions.text import html_text
 from bazaarlens.operators.listings import pending_urls
-from bazaarlens.schemas import FROM_QUERY
+from bazaarlens.schemas import FROM_QUERY, PENDING
 from bazaarlens.session import checkpoint_root
 
 CODE_COLUMNS = ["upc", "upc_status", "ean", "ean_status", "url_checked"]
@@ -55,15 +55,18 @@ def latest_codes_per_url(pages: DataFrame) -> DataFrame:
             .withColumn("_r", F.row_number().over(newest)).filter("_r = 1").select("url", *CODE_COLUMNS))
 
 
-def apply_codes(master: DataFrame, codes: DataFrame) -> DataFrame:
+def apply_codes(master: DataFrame, codes: DataFrame, only_pending: bool = False) -> DataFrame:
     """Update-join by URL: listings with a code row take its five code fields,
     NULL codes and failures included; others keep theirs; code rows for
-    unknown URLs add nothing. ``codes`` must hold at most one row per URL."""
+    unknown URLs add nothing. ``codes`` must hold at most one row per URL.
+    With ``only_pending``, listings already looked up keep theirs too."""
     incoming = codes.select("url", *[F.col(c).alias(f"_new_{c}") for c in CODE_COLUMNS],
                             F.lit(True).alias("_matched"))
     joined = master.join(incoming, "url", "left")
+    takes = F.col("_matched") & (F.col("upc_status") == PENDING) if only_pending else F.col("_matched")
+    joined = joined.withColumn("_takes", takes)
     for c in CODE_COLUMNS:
-        joined = joined.withColumn(c, F.when(F.col("_matched"), F.col(f"_new_{c}")).otherwise(F.col(c)))
+        joined = joined.withColumn(c, F.when(F.col("_takes"), F.col(f"_new_{c}")).otherwise(F.col(c)))
     return joined.select(*master.columns)
 
 
@@ -85,14 +88,17 @@ def enrich_update(master: DataFrame, results: DataFrame) -> DataFrame:
 def enrich_from_pages(master: DataFrame, pages: DataFrame) -> DataFrame:
     """Fill codes of pending listings from their latest successful page.
 
-    Pages are semi-joined to the pending URLs first, so only pages that can
-    change the master are decoded. Failed extractions are recorded; URLs
-    without a successful fetch stay pending.
+    Codes are read where the pages are scanned, so page bodies never take part
+    in the join, and the master is read once. Failed extractions are recorded;
+    URLs without a successful fetch stay pending.
     """
-    pending = pending_urls(master)
-    wanted = (successful_pages(pages).withColumn("url", F.lower("url"))
-              .join(pending, "url", "left_semi"))
-    return apply_codes(master, latest_codes_per_url(wanted))
+    return apply_codes(master, latest_codes_per_url(pages), only_pending=True)
+
+
+def coded_from_pages(master: DataFrame, pages: DataFrame) -> DataFrame:
+    """The pending listings with a successfully fetched page, with the codes read from it."""
+    pending = master.filter(F.col("upc_status") == PENDING).drop(*CODE_COLUMNS)
+    return pending.join(latest_codes_per_url(pages), "url").select(*master.columns)
 
 
 def refetch_urls(master: DataFrame, pages: DataFrame) -> DataFrame:

@@ -73,21 +73,30 @@ def stamp_provenance(items: DataFrame) -> DataFrame:
             .withColumn("observed_at", minute_of(F.col("fetched_at"))))
 
 
+def fixed_price_items(items: DataFrame, strict: bool) -> DataFrame:
+    """Typed fixed-price items."""
+    return normalize_items(items, strict).filter(F.col("listing_type") == FIXED_PRICE)
+
+
+def first_rows(typed: DataFrame) -> DataFrame:
+    """Typed items as master rows: stamped, the first per URL by ``(fetched_at, response_id, position)``."""
+    first = dedup_first(stamp_provenance(typed), "url", ("fetched_at", "response_id", "position"))
+    return first.select("url", "upc", "upc_status", "ean", "ean_status", "price", "title",
+                        "condition_id", "feedback", "store", "username", "observed_at", "url_checked")
+
+
 def master_rows(items: DataFrame, strict: bool, min_item_price=None, max_item_price=None) -> DataFrame:
-    """Fixed-price items in the item-price band, stamped, first per URL by
-    ``(fetched_at, response_id, position)``, in master columns."""
-    typed = normalize_items(items, strict).filter(F.col("listing_type") == FIXED_PRICE)
+    """Fixed-price items in the item-price band as master rows, one per URL."""
+    typed = fixed_price_items(items, strict)
     if min_item_price is not None:
         typed = typed.filter(F.col("item_price") >= F.lit(min_item_price).cast(MONEY))
     if max_item_price is not None:
         typed = typed.filter(F.col("item_price") <= F.lit(max_item_price).cast(MONEY))
-    first = dedup_first(stamp_provenance(typed), "url", ("fetched_at", "response_id", "position"))
-    return first.select("url", "upc", "upc_status", "ean", "ean_status", "price", "title",
-                        "condition_id", "feedback", "store", "username", "observed_at", "url_checked")
+    return first_rows(typed)
 
 
 def cursor_outcome(parsed: DataFrame, step: str = CURSOR_STEP, threshold: int = CURSOR_THRESHOLD) -> DataFrame:
-    """Add ``next_min_price`` and ``has_more`` to parsed cursor responses.
+    """Add ``next_min_price``, ``reported_total`` and ``has_more`` to parsed cursor responses.
 
     The cursor starts at the request's minimum price (NULL counts 0) and is
     folded over the kept items in document order: an item priced at or above
@@ -102,15 +111,14 @@ def cursor_outcome(parsed: DataFrame, step: str = CURSOR_STEP, threshold: int =
                 & (s_text.isNull() | s.isNotNull()))
         return F.when(keep, landed_price(p, s))
 
-    # A body that is NULL or not well-formed parses to no items.
-    prices = F.filter(F.transform(items_of(F.col("doc")), item_price), lambda p: p.isNotNull())
+    # A body that is NULL or not well-formed leaves the cursor where it starts.
+    prices = F.when(F.col("well_formed"), F.filter(F.transform(items_of(F.col("doc")), item_price), lambda p: p.isNotNull()))
     start = F.coalesce(F.col("min_price"), F.lit(0).cast(MONEY)).cast(MONEY)
     step_col = F.lit(step).cast(MONEY)
-    cursor = F.aggregate(prices, start,
-                         lambda c, p: F.when(p >= c, (p + step_col).try_cast(MONEY)).otherwise(c))
+    cursor = F.coalesce(F.aggregate(prices, start, lambda c, p: F.when(p >= c, (p + step_col).try_cast(MONEY)).otherwise(c)), start)
     total = F.when(F.col("well_formed"), F.col("doc.paginationOutput.totalEntries"))
     total_n = F.when(total.rlike(r"^\s*[+-]?[0-9]+\s*$"), F.trim(total).try_cast("bigint"))
-    return (parsed.withColumn("next_min_price", cursor)
+    return (parsed.withColumn("next_min_price", cursor).withColumn("reported_total", total_n)
             .withColumn("has_more", F.coalesce(total_n >= threshold, F.lit(False))))
 
 

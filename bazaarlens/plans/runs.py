@@ -3,8 +3,8 @@
 Each run reads landed tables from a folder. Ingest runs merge into the master at
 the location ``master``, so each continues from what the last one left; without
 it, and in other runs, the master starts in a fresh folder below the session's
-checkpoint folder. It is written as versions, so readers only ever see a
-committed state. The returned DataFrame is read back
+checkpoint folder. A merge writes only what is new, in the buckets it belongs to,
+and readers only ever see a committed state. The returned DataFrame is read back
 from storage, so it reflects exactly what was written.
 """
 
@@ -19,6 +19,7 @@ from bazaarlens.operators import codes, coverage, ingest, listings as lst, prici
 from bazaarlens.schemas import MASTER, MASTER_COLUMNS
 from bazaarlens.session import run_folder
 from bazaarlens.sources import legacy, responses, storage, tables
+from bazaarlens.sources.buckets import BucketedTable
 
 
 def _label() -> str:
@@ -33,8 +34,6 @@ def ingest_responses(spark: SparkSession, saved: DataFrame, location: str, stric
     master, and (when ``snapshot_root`` is given) a labelled snapshot of the
     merged master, taken before any code enrichment.
     """
-    stored = storage.bootstrap_master(spark, location, MASTER)
-    latest = storage.latest_version(spark, location)
     # Response and parse-failure counts are observed while the merge runs,
     # so bodies are parsed once.
     counts = Observation("ingest_counts")
@@ -42,18 +41,24 @@ def ingest_responses(spark: SparkSession, saved: DataFrame, location: str, stric
         counts, F.count(F.lit(1)).alias("responses"),
         F.sum(F.when(F.col("well_formed"), 0).otherwise(1)).alias("unparsed"))
     items = responses.items_of_parsed(parsed)
-    fresh = ingest.master_rows(items, strict, min_item_price, max_item_price)
-    merged = lst.insert_absent(stored.select(*MASTER_COLUMNS), fresh.select(*MASTER_COLUMNS))
-    storage.write_version(merged, location, latest)
+    master = BucketedTable(spark, location, MASTER)
+    master.insert(ingest.master_rows(items, strict, min_item_price, max_item_price))
     seen = counts.get
     spark.createDataFrame([(int(seen.get("responses") or 0), int(seen.get("unparsed") or 0))],
                           "responses long, unparsed long").write.mode("append").json(f"{location}/ingest_metrics")
-    current = storage.read_master(spark, location)
+    current = master.read()
     if snapshot_root is not None:
         storage.write_snapshot(current, snapshot_root, _label())
     return current
 
 
+def enrich_stored(spark: SparkSession, location: str, pages: DataFrame) -> DataFrame:
+    """Fill codes of the pending listings stored at ``location`` from ``pages``; other buckets stay unwritten."""
+    master = BucketedTable(spark, location, MASTER)
+    master.replace(codes.coded_from_pages(master.read(), pages))
+    return master.read()
+
+
 def keyword_crawl_ingest(spark: SparkSession, tables_dir: str, master: str | None = None) -> DataFrame:
     """Price-cursor keyword responses into the master (band 1.00..150.00)."""
     saved = tables.search_responses(spark, tables_dir).filter(
@@ -99,11 +104,10 @@ def keyword_crawl_enrichment_run(spark: SparkSession, tables_dir: str, master: s
     for stop in stops:
         landed = F.lit(True) if stop is None else F.col("fetched_at") < F.lit(stop).cast("timestamp_ntz")
         saved = tables.search_responses(spark, tables_dir).filter((F.col("kind") == "keyword") & F.col("page").isNull() & landed)
-        merged = ingest_responses(spark, saved, location, strict=False, min_item_price="1.00",
-                                  max_item_price="150.00", snapshot_root=f"{location}_backups")
-        pages = tables.listing_pages(spark, tables_dir).filter(landed)
-        storage.write_version(codes.enrich_from_pages(merged, pages), location)
-    return storage.read_master(spark, location).select(
+        ingest_responses(spark, saved, location, strict=False, min_item_price="1.00",
+                         max_item_price="150.00", snapshot_root=f"{location}_backups")
+        master_now = enrich_stored(spark, location, tables.listing_pages(spark, tables_dir).filter(landed))
+    return master_now.select(
         "url", "title", "price", "observed_at", "upc", "upc_status", "ean", "ean_status", "url_checked")
 
 
@@ -114,8 +118,8 @@ def enrich_master_csv(spark: SparkSession, source: str, target: str, pages: Data
     """
     master = legacy.read_legacy_csv(spark, source)
     pending = master.filter(F.col("UPC") == legacy.NO_UPC).select(F.col("URL").alias("url"))
-    wanted = pages.withColumn("url", F.lower("url")).join(pending, "url", "left_semi")
-    enriched = legacy.enrich_legacy(master, codes.latest_codes_per_url(wanted))
+    found = codes.latest_codes_per_url(pages).join(pending, "url", "left_semi")
+    enriched = legacy.enrich_legacy(master, found)
     enriched.write.options(**legacy.CSV_OPTIONS).csv(target)
     return spark.read.options(**legacy.CSV_OPTIONS).schema(legacy.LEGACY_TEXT_SCHEMA).csv(target)
 
@@ -150,11 +154,42 @@ def undersampled_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "undersampled_refresh")
     location = f"{run}/master"
     master = lst.listings(tables.offer_feed(spark, tables_dir)).select(*MASTER_COLUMNS)
-    storage.write_version(master, location)
-    queue = coverage.undersampled_codes(storage.read_master(spark, location))
+    table = BucketedTable(spark, location, MASTER)
+    table.insert(master)
+    queue = coverage.undersampled_codes(table.read())
     lookups = (tables.search_responses(spark, tables_dir).filter(F.col("kind") == "upc")
                .join(queue.select(F.col("upc").alias("search_key")), "search_key", "left_semi"))
-    merged = ingest_responses(spark, lookups, location, strict=True, snapshot_root=f"{run}/backups")
-    enriched = codes.enrich_from_pages(merged, tables.listing_pages(spark, tables_dir))
-    storage.write_version(enriched, location)
-    return storage.read_master(spark, location)
+    ingest_responses(spark, lookups, location, strict=True, snapshot_root=f"{run}/backups")
+    return enrich_stored(spark, location, tables.listing_pages(spark, tables_dir))
+
+
+def crawl_files_run(spark: SparkSession, files_dir: str, master: str | None = None) -> DataFrame:
+    """Take in the XML files of every crawled day and report what each day added to the master.
+
+    Files lie one per response below ``<files_dir>/day=<date>/``. Each day, earliest
+    first, is one save: (day, n_files, n_unreadable, n_items, n_new, n_master).
+    Unreadable files are listed in a table next to the master. A day taken in
+    again adds nothing.
+    """
+    run = run_folder(spark, "crawl_files")
+    location = master or f"{run}/master"
+    parsed = responses.parse_responses(responses.read_response_files(spark, files_dir))
+    usable = F.when(F.col("success"), responses.items_of(F.col("doc")))
+    (parsed.select("day", "path", "reason", "success", usable.alias("items")).write.parquet(f"{run}/files"))
+    files = spark.read.parquet(f"{run}/files")
+    files.filter("not success").select("day", "path", "reason").write.mode("append").parquet(f"{location}_unreadable")
+    items = files.select("day", F.col("path").alias("response_id"), F.posexplode("items").alias("position", "item"), F.lit("keyword").alias("kind"),
+                         F.lit(None).cast("string").alias("search_key"), F.col("day").cast("timestamp_ntz").alias("fetched_at"))
+    typed = ingest.fixed_price_items(responses.item_fields(items, "day"), strict=False)
+    typed.write.partitionBy("day").parquet(f"{run}/items")
+    typed = spark.read.schema(typed.schema).parquet(f"{run}/items")
+    counts = (files.groupBy("day").agg(F.count("*").alias("n_files"), F.count_if(~F.col("success")).alias("n_unreadable"))
+              .join(typed.groupBy("day").agg(F.count("*").alias("n_items")), "day", "left"))
+    table = BucketedTable(spark, location, MASTER)
+    stored, saves = table.read().count(), []
+    for day in sorted(row.day for row in counts.select("day").collect()):
+        new = table.insert(ingest.first_rows(typed.filter(F.col("day") == day)))
+        stored += new
+        saves.append((day, new, stored))
+    return counts.join(spark.createDataFrame(saves, "day date, n_new long, n_master long"), "day").select(
+        "day", "n_files", "n_unreadable", F.coalesce("n_items", F.lit(0)).alias("n_items"), "n_new", "n_master")

@@ -8,7 +8,7 @@ instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,6 +53,12 @@ _AFTER_ROOT = r"</" + ROOT_ELEMENT + r"\s*>((?s:.*))\z"
 NULL_BODY, MALFORMED, FAILURE = "null_body", "malformed", "failure"
 
 
+def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
+    """(day, path, body) of response files kept one per file below ``<folder>/day=<date>/``."""
+    files = spark.read.text(folder, wholetext=True)
+    return files.select(F.col("day").cast("date").alias("day"), F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed body), ``well_formed``, ``success`` and ``reason``.
 
@@ -93,6 +99,11 @@ def items_of_parsed(parsed: DataFrame) -> DataFrame:
     :func:`parse_responses`."""
     exploded = parsed.filter("well_formed").select("response_id", "kind", "search_key", "page", "min_price", "fetched_at",
                              F.posexplode(items_of(F.col("doc"))).alias("position", "item"))
+    return item_fields(exploded, "page", "min_price")
+
+
+def item_fields(exploded: DataFrame, *more: str) -> DataFrame:
+    """The raw leaf texts of each ``item``, with its response's columns and ``more``."""
     i = F.col("item")
     return exploded.select(
         "response_id", F.col("position").cast("int").alias("position"), "kind", "search_key",
@@ -106,7 +117,7 @@ def items_of_parsed(parsed: DataFrame) -> DataFrame:
         i["sellerInfo"]["sellerUserName"].alias("username"),
         i["condition"]["conditionId"].alias("condition_text"),
         i["listingInfo"]["listingType"].alias("listing_type"),
-        "page", "min_price")
+        *more)
 
 
 def response_totals(responses: DataFrame) -> DataFrame:

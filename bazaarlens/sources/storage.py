@@ -25,7 +25,7 @@ COMMIT_SCHEMA = T.StructType([T.StructField("version", T.LongType()),
                               T.StructField("path", T.StringType())])
 
 
-def _is_missing_path(err: AnalysisException) -> bool:
+def is_missing_path(err: AnalysisException) -> bool:
     return (getattr(err, "getCondition", lambda: None)() == "PATH_NOT_FOUND"
             or "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err))
 
@@ -42,7 +42,7 @@ def committed_versions(spark: SparkSession, location: str) -> DataFrame:
     try:
         return _probe(spark).read.schema(COMMIT_SCHEMA).json(f"{location}/commits")
     except AnalysisException as err:
-        if _is_missing_path(err):
+        if is_missing_path(err):
             return spark.createDataFrame([], COMMIT_SCHEMA)
         raise
 
@@ -94,7 +94,7 @@ def bootstrap_legacy(spark: SparkSession, path: str) -> DataFrame:
     try:
         _probe(spark).read.parquet(path).schema
     except AnalysisException as err:
-        if _is_missing_path(err):
+        if is_missing_path(err):
             return empty_master_text(spark)
         raise
     stored = spark.read.parquet(path)

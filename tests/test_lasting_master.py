@@ -9,7 +9,9 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from bazaarlens.plans import runs
-from bazaarlens.sources import storage, tables
+from bazaarlens.schemas import MASTER
+from bazaarlens.sources import tables
+from bazaarlens.sources.buckets import BucketedTable
 
 
 def label(text: str, name: str) -> str:
@@ -65,7 +67,7 @@ def test_crawl_runs_continue_from_the_stored_master(spark, sf001, scratch):
         assert (second[url].title, second[url].price, second[url].observed_at) == (row.title, row.price, row.observed_at)
     both = {r.url: r for r in runs.keyword_crawl_enrichment_run(spark, sf001).collect()}
     assert both == second
-    assert storage.latest_version(spark, location)[0] == 4
+    assert BucketedTable(spark, location, MASTER).save == 4
     texts = page_texts(spark, sf001)
     assert {url for url, r in second.items() if r.url_checked} <= set(texts)
     assert all(url not in texts for url, r in second.items() if r.upc_status == "pending")

@@ -6,10 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaarlens.functions.codes import gs1_check_ok, label_code
+from bazaarlens.functions.codes import gs1_check_ok, gtin14, label_code
 from bazaarlens.functions.text import html_text
 from bazaarlens.operators.listings import pending_urls
-from bazaarlens.schemas import FROM_QUERY, PENDING
+from bazaarlens.schemas import FOUND, FROM_QUERY, PENDING
 from bazaarlens.session import checkpoint_root
 
 CODE_COLUMNS = ["upc", "upc_status", "ean", "ean_status", "url_checked"]
@@ -184,3 +184,28 @@ def product_components(master: DataFrame) -> DataFrame:
         labels = updated.select("code", "component")
         if not changed:
             return labels
+
+
+def code_database(offers: DataFrame, results: DataFrame, legacy: DataFrame) -> DataFrame:
+    """Every verified product code with its usual title and the listings that show it, per source.
+
+    Codes read from pages count, in the feed, the scrape outcomes and the rows of
+    the old master whose page was checked; codes copied from a search key don't.
+    """
+    def shown(rows: DataFrame, source: str, codes: list) -> DataFrame:
+        code = F.explode(F.array(*[gtin14(c) for c in codes]))
+        return rows.select(F.lower("url").alias("url"), code.alias("gtin"), F.lit(source).alias("source")).filter("gtin is not null")
+
+    found = [F.when(F.col(f"{kind}_status") == FOUND, F.col(kind)) for kind in ("upc", "ean")]
+    checked = legacy.filter(F.col("URLcheck") == "yes").select(F.col("URL").alias("url"), "UPC", "EAN")
+    evidence = (shown(offers, "feed", found).union(shown(results, "scraped", found))
+                .union(shown(checked, "legacy", [F.col("UPC"), F.col("EAN")])))
+    sources = ("feed", "scraped", "legacy")
+    links = evidence.groupBy("gtin", "url").agg(*[F.max((F.col("source") == s).cast("int")).alias(s) for s in sources])
+    counts = links.groupBy("gtin").agg(F.count("*").alias("n_urls"), *[F.sum(s).alias(f"n_{s}") for s in sources])
+    title = F.lower(F.regexp_replace("title", r"^\s+|\s+$", ""))
+    titles = (offers.select("obs_id", F.lower("url").alias("url"), title.alias("title")).dropDuplicates(["obs_id"])
+              .groupBy("url", "title").agg(F.count("*").alias("n")))
+    usual = (links.select("gtin", "url").join(titles, "url").groupBy("gtin", "title").agg(F.sum("n").alias("n"))
+             .groupBy("gtin").agg(F.min(F.struct((-F.col("n")).alias("n"), F.col("title").alias("title")))["title"].alias("title")))
+    return counts.join(usual, "gtin", "left").select("gtin", "title", "n_urls", *[f"n_{s}" for s in sources])

@@ -75,3 +75,18 @@ def request_plan(seeds: DataFrame, last_page: dict[str, int] | None = None) -> D
     return (keys.filter(F.col("_last").isNotNull())
             .select("kind", "search_key",
                     F.explode(F.sequence(F.lit(1), F.col("_last"))).alias("page")))
+
+
+def unseen_listings(offers: DataFrame) -> DataFrame:
+    """How many listings each search would find in all, estimated from those found on one day and on two.
+
+    Chao's bias-corrected estimate: many listings found only once mean many never
+    found. Days are gathered per search and URL, so a hot search is spread by URL.
+    """
+    found = (offers.groupBy("search_kind", "search_key", "url")
+             .agg(F.size(F.collect_set(F.to_date("observed_at"))).alias("days")))
+    counts = found.groupBy("search_kind", "search_key").agg(
+        F.count("*").alias("n_seen"), F.count_if(F.col("days") == 1).alias("n_once"), F.count_if(F.col("days") == 2).alias("n_twice"))
+    once = F.col("n_once").cast("double")
+    total = F.col("n_seen") + once * (once - 1) / (2 * (F.col("n_twice") + 1))
+    return counts.withColumn("est_total", total).withColumn("est_coverage", F.col("n_seen") / F.col("est_total"))

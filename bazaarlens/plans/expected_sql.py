@@ -314,3 +314,112 @@ SELECT code, CASE WHEN length(code) < 12 AND length(code) <> 8 AND ltrim(code, '
              THEN lpad(code, 12, '0') ELSE code END AS repaired_code, n
 FROM summed
 """
+
+SNAPSHOT_CHANGES_SQL = """
+WITH newest AS (
+  SELECT * FROM (
+    SELECT strftime(observed_at, '%Y-%m') AS month, url, condition_id, ean, feedback, store, title, upc, username,
+           CAST(item_price + coalesce(shipping, 0) AS DECIMAL(12,2)) AS price,
+           row_number() OVER (PARTITION BY strftime(observed_at, '%Y-%m'), url ORDER BY observed_at DESC, obs_id DESC) AS rn
+    FROM offer_feed WHERE listing_type = 'FixedPrice' AND item_price IS NOT NULL) WHERE rn = 1),
+o AS (SELECT * FROM newest WHERE month = '2026-02'), n AS (SELECT * FROM newest WHERE month = '2026-03'),
+compared AS (
+  SELECT coalesce(o.url, n.url) AS url,
+         CASE WHEN o.url IS NULL THEN 'new' WHEN n.url IS NULL THEN 'gone' ELSE 'changed' END AS change,
+         list_filter([CASE WHEN o.condition_id IS DISTINCT FROM n.condition_id THEN 'condition_id' END,
+                      CASE WHEN o.ean IS DISTINCT FROM n.ean THEN 'ean' END,
+                      CASE WHEN o.feedback IS DISTINCT FROM n.feedback THEN 'feedback' END,
+                      CASE WHEN o.price IS DISTINCT FROM n.price THEN 'price' END,
+                      CASE WHEN o.store IS DISTINCT FROM n.store THEN 'store' END,
+                      CASE WHEN o.title IS DISTINCT FROM n.title THEN 'title' END,
+                      CASE WHEN o.upc IS DISTINCT FROM n.upc THEN 'upc' END,
+                      CASE WHEN o.username IS DISTINCT FROM n.username THEN 'username' END], lambda x: x IS NOT NULL) AS fields,
+         n.condition_id, n.ean, n.feedback, n.price, n.store, n.title, n.upc, n.username
+  FROM o FULL JOIN n ON o.url = n.url)
+SELECT url, change, CASE WHEN change = 'changed' THEN fields ELSE [] END, condition_id, ean, feedback, price, store, title, upc, username
+FROM compared WHERE change <> 'changed' OR len(fields) > 0
+"""
+
+UNSEEN_LISTINGS_SQL = """
+WITH found AS (
+  SELECT search_kind, search_key, url, count(DISTINCT CAST(observed_at AS DATE)) AS days FROM offer_feed GROUP BY ALL),
+counts AS (
+  SELECT search_kind, search_key, count(*) AS n_seen, count(*) FILTER (days = 1) AS n_once, count(*) FILTER (days = 2) AS n_twice
+  FROM found GROUP BY ALL)
+SELECT *, n_seen + n_once * (n_once - 1) / (2.0 * (n_twice + 1)) AS est_total, n_seen / est_total AS est_coverage FROM counts
+"""
+
+WEEKLY_PRICE_INDEX_SQL = """
+WITH seen AS (
+  SELECT DISTINCT ON (obs_id) CAST(date_trunc('week', observed_at) AS DATE) AS week, upc, condition_id,
+         CAST(item_price + coalesce(shipping, 0) AS DECIMAL(12,2)) AS price
+  FROM offer_feed WHERE listing_type = 'FixedPrice' AND upc IS NOT NULL AND item_price IS NOT NULL
+    AND item_price + coalesce(shipping, 0) > 0),
+means AS (SELECT week, upc, condition_id, CAST(sum(price) AS DOUBLE) / count(*) AS mean FROM seen GROUP BY ALL),
+weeks AS (SELECT week, lag(week) OVER (ORDER BY week) AS before FROM (SELECT DISTINCT week FROM means)),
+steps AS (
+  SELECT w.week, count(t.mean) AS n_products, avg(ln(n.mean / t.mean)) AS step
+  FROM weeks w JOIN means n ON n.week = w.week
+  LEFT JOIN means t ON t.week = w.before AND t.upc = n.upc AND t.condition_id IS NOT DISTINCT FROM n.condition_id
+  GROUP BY w.week)
+SELECT week, n_products, exp(step), 100 * exp(sum(coalesce(step, 0)) OVER (ORDER BY week)) FROM steps
+"""
+
+# A code counts if, filled to 14 digits, its weighted digits sum to a multiple of 10.
+CODE_DATABASE_SQL = """
+WITH shown AS (
+  SELECT lower(url) AS url, unnest([CASE WHEN upc_status = 'found' THEN upc END, CASE WHEN ean_status = 'found' THEN ean END]) AS code,
+         'feed' AS source FROM offer_feed
+  UNION ALL
+  SELECT lower(url), unnest([CASE WHEN upc_status = 'found' THEN upc END, CASE WHEN ean_status = 'found' THEN ean END]), 'scraped' FROM code_results
+  UNION ALL
+  SELECT lower(URL), unnest([UPC, EAN]), 'legacy' FROM legacy_master WHERE URLcheck = 'yes'),
+evidence AS (
+  SELECT url, source, lpad(code, 14, '0') AS gtin FROM shown
+  WHERE regexp_full_match(code, '[0-9]{1,14}') AND regexp_matches(code, '[1-9]')),
+good AS (
+  SELECT * FROM evidence
+  WHERE list_sum(list_transform(range(1, 15), lambda i: CAST(substr(gtin, i, 1) AS INT) * (CASE WHEN i % 2 = 1 THEN 3 ELSE 1 END))) % 10 = 0),
+counts AS (
+  SELECT gtin, count(DISTINCT url) AS n_urls, count(DISTINCT url) FILTER (source = 'feed') AS n_feed,
+         count(DISTINCT url) FILTER (source = 'scraped') AS n_scraped, count(DISTINCT url) FILTER (source = 'legacy') AS n_legacy
+  FROM good GROUP BY gtin),
+titles AS (
+  SELECT gtin, title, row_number() OVER (PARTITION BY gtin ORDER BY count(*) DESC, title) AS rn
+  FROM (SELECT DISTINCT gtin, url FROM good) JOIN
+       (SELECT DISTINCT ON (obs_id) lower(url) AS url, lower(regexp_replace(title, '^\\s+|\\s+$', '', 'g')) AS title FROM offer_feed) USING (url)
+  GROUP BY gtin, title)
+SELECT gtin, title, n_urls, n_feed, n_scraped, n_legacy FROM counts LEFT JOIN (SELECT * FROM titles WHERE rn = 1) USING (gtin)
+"""
+
+# Exact counts; the job answers within 5 percent of both weeks' codes.
+WEEKLY_CODE_TURNOVER_SQL = """
+WITH codes AS (SELECT DISTINCT CAST(date_trunc('week', observed_at) AS DATE) AS week, upc FROM offer_feed WHERE upc IS NOT NULL),
+new AS (SELECT week, count(*) AS n, count(*) FILTER (NOT EXISTS (
+          SELECT 1 FROM codes b WHERE b.week = a.week - 7 AND b.upc = a.upc)) AS n_new FROM codes a GROUP BY week),
+gone AS (SELECT week + 7 AS week, count(*) FILTER (NOT EXISTS (
+          SELECT 1 FROM codes b WHERE b.week = a.week + 7 AND b.upc = a.upc)) AS n_gone FROM codes a GROUP BY a.week)
+SELECT week, n, n_new, coalesce(n_gone, 0) FROM new LEFT JOIN gone USING (week)
+"""
+
+# Offers and scrape outcomes met: pending listings take the codes of their latest outcome.
+ENRICHED_LEADS_SQL = """
+WITH first AS (
+  SELECT * FROM (
+    SELECT f.*, CAST(item_price + coalesce(shipping, 0) AS DECIMAL(12,2)) AS price,
+           row_number() OVER (PARTITION BY url ORDER BY observed_at, obs_id) AS rn
+    FROM offer_feed f WHERE listing_type = 'FixedPrice' AND item_price IS NOT NULL) WHERE rn = 1),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY url ORDER BY scraped_at DESC, upc_status DESC, ean_status DESC,
+                                 upc DESC NULLS LAST, ean DESC NULLS LAST) AS rn FROM code_results) WHERE rn = 1),
+coded AS (
+  SELECT f.url, f.price, f.feedback,
+         CASE WHEN f.upc_status = 'pending' AND l.url IS NOT NULL THEN l.upc ELSE f.upc END AS upc,
+         CASE WHEN f.upc_status = 'pending' AND l.url IS NOT NULL THEN l.ean ELSE f.ean END AS ean
+  FROM first f LEFT JOIN latest l USING (url)),
+valid AS (SELECT * FROM coded WHERE upc IS NOT NULL AND (length(upc) >= 8 OR length(ean) >= 8)),
+means AS (SELECT upc, sum(price) AS total, count(*) AS n FROM valid GROUP BY upc)
+SELECT url, upc, price, CAST(total AS DOUBLE) / n AS mean_price, feedback
+FROM valid JOIN means USING (upc) WHERE (price + 10) * n < total AND feedback > 5000
+"""

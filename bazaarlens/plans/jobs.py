@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarlens.operators import (codes, coverage, cursor, ingest, listings as lst, models, pricing, quality,
+from bazaarlens.operators import (changes, codes, coverage, cursor, ingest, listings as lst, models, pricing, quality,
                                   search, similarity)
+from bazaarlens.schemas import MONEY
 from bazaarlens.session import run_folder
 from bazaarlens.sources import legacy, responses, storage, tables
 
@@ -423,6 +424,8 @@ def title_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fair price predicted from title and condition for every listing, fitted on
     all listings, with the listings priced more than 10 below it flagged."""
     master = master_listings(spark, tables_dir).select("url", "upc", "title", "condition_id", "price")
+    if master.filter("price > 0").isEmpty():  # nothing to learn from
+        return master.withColumn("predicted_price", F.lit(None).cast(MONEY)).withColumn("underpriced", F.lit(None).cast("boolean")).drop("title")
     model = models.fit_price_model(master)
     return models.predict_prices(model, master).select(
         "url", "upc", "condition_id", "price", "predicted_price", "underpriced")
@@ -432,3 +435,13 @@ def title_code_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A proposed UPC for every pending listing, from the most similar title of a
     listing whose code was found, with the similarity as confidence."""
     return models.code_proposals(master_listings(spark, tables_dir))
+
+
+def unseen_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many listings each search would find in all."""
+    return coverage.unseen_listings(tables.offer_feed(spark, tables_dir))
+
+
+def weekly_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The general price level from week to week."""
+    return changes.weekly_price_index(tables.offer_feed(spark, tables_dir))

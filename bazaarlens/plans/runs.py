@@ -15,7 +15,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarlens.operators import codes, coverage, ingest, listings as lst, pricing
+from bazaarlens.operators import changes, codes, coverage, ingest, listings as lst, pricing
 from bazaarlens.schemas import MASTER, MASTER_COLUMNS
 from bazaarlens.session import run_folder
 from bazaarlens.sources import legacy, responses, storage, tables
@@ -193,3 +193,26 @@ def crawl_files_run(spark: SparkSession, files_dir: str, master: str | None = No
         saves.append((day, new, stored))
     return counts.join(spark.createDataFrame(saves, "day date, n_new long, n_master long"), "day").select(
         "day", "n_files", "n_unreadable", F.coalesce("n_items", F.lit(0)).alias("n_items"), "n_new", "n_master")
+
+
+def code_database_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the database of verified product codes, from the feed, the scrapes and the old master."""
+    out = f"{run_folder(spark, 'code_database')}/codes"
+    codes.code_database(tables.offer_feed(spark, tables_dir), tables.code_results(spark, tables_dir),
+                        tables.legacy_master(spark, tables_dir)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def snapshot_changes(spark: SparkSession, tables_dir: str, months: tuple[str, str] = ("2026-02", "2026-03")) -> DataFrame:
+    """Save the listings of two months as labelled copies and compare what was saved."""
+    root = run_folder(spark, "snapshot_changes")
+    offers = tables.offer_feed(spark, tables_dir).withColumn("month", F.date_format("observed_at", "yyyy-MM"))
+    older, newer = (storage.write_snapshot(changes.newest_listings(offers.filter(F.col("month") == month)), root, month) for month in months)
+    return changes.snapshot_changes(older, newer)
+
+
+def weekly_code_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a sketch of each day's codes, and answer week by week from those."""
+    out = f"{run_folder(spark, 'code_turnover')}/days"
+    changes.daily_code_sketches(tables.offer_feed(spark, tables_dir)).write.parquet(out)
+    return changes.weekly_code_turnover(spark.read.parquet(out))

@@ -46,6 +46,8 @@ SEARCH_RESPONSES = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+CURSOR_RESPONSES = T.StructType([f for f in SEARCH_RESPONSES if f.name not in ("kind", "page")])
+
 LISTING_PAGES = T.StructType([
     T.StructField("page_id", T.LongType()),
     T.StructField("url", T.StringType()),
@@ -101,6 +103,7 @@ LEGACY_NAME = {"url": "URL", "upc": "UPC", "price": "Price", "title": "Title",
 TABLES = {
     "offer_feed": OFFER_FEED,
     "search_responses": SEARCH_RESPONSES,
+    "cursor_responses": CURSOR_RESPONSES,
     "listing_pages": LISTING_PAGES,
     "code_results": CODE_RESULTS,
     "search_seeds": SEARCH_SEEDS,

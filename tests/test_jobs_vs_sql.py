@@ -45,6 +45,10 @@ CASES = [
     (jobs.master_write, ref.MASTER_WRITE_SQL),
     (jobs.master_snapshot, ref.MASTER_SNAPSHOT_SQL),
     (runs.fair_price_leads_run, ref.UNDERPRICED_LEADS_SQL),
+    (jobs.unseen_listings, ref.UNSEEN_LISTINGS_SQL),
+    (jobs.weekly_price_index, ref.WEEKLY_PRICE_INDEX_SQL),
+    (runs.snapshot_changes, ref.SNAPSHOT_CHANGES_SQL),
+    (runs.code_database_run, ref.CODE_DATABASE_SQL),
 ]
 
 

@@ -3,15 +3,23 @@
 from __future__ import annotations
 
 import os
+import re
 import time
+from decimal import Decimal
+from xml.etree import ElementTree
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from bazaarlens.operators import codes, listings as lst, pricing
+from bazaarlens.plans import expected_sql as ref
 from bazaarlens.plans import jobs
-from bazaarlens.sources import responses, tables
-from bazaarlens.streaming import streams
+from bazaarlens.schemas import CURSOR_RESPONSES
+from bazaarlens.sources import responses, storage, tables
+from bazaarlens.streaming import crawl, live_prices, streams
+from bazaarlens.streaming.live_prices import LivePrices
+from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 
 def land(df, folder, chunks, order):
@@ -56,6 +64,7 @@ def test_fair_price_stream_equals_batch_with_late_rows(spark, odd, scratch):
     for k, r in w.items():
         assert g[k].n == r.n and g[k].min_price == r.min_price
         assert abs(g[k].mean_price - r.mean_price) < 1e-9
+        assert (g[k].std_price is None) == (r.std_price is None) and abs((g[k].std_price or 0) - (r.std_price or 0)) < 1e-6
 
 
 def test_crawl_health_stream_equals_batch(spark, odd, scratch):
@@ -81,3 +90,91 @@ def test_code_enrichment_stream_late_pages_change_nothing(spark, sf0001, scratch
                                          os.path.join(scratch, "ck"))
     want = codes.enrich_from_pages(master, pages).select("url", *codes.CODE_COLUMNS)
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_prices_without_offers(spark, odd, scratch):
+    feed = tables.offer_feed(spark, odd)
+    feed.filter("item_price is null").write.parquet(f"{scratch}/feed")
+    assert streams.fair_price_stream(spark, f"{scratch}/feed", f"{scratch}/state", f"{scratch}/ck").count() == 0
+
+
+@pytest.mark.parametrize("late", ["offers", "codes"])
+def test_leads_don_t_depend_on_the_order_of_arrival(spark, odd, scratch, late):
+    folders = {name: f"{scratch}/{name}" for name in ("offers", "codes")}
+    rows = {"offers": tables.offer_feed(spark, odd), "codes": tables.code_results(spark, odd)}
+    order = {"offers": [F.col("observed_at").desc()], "codes": [F.col("scraped_at").desc()]}
+    early = "codes" if late == "offers" else "offers"
+    land(rows[early], folders[early], 2, order[early])
+    rows[late].limit(0).write.parquet(folders[late])
+    arguments = (spark, folders["offers"], folders["codes"], f"{scratch}/state", f"{scratch}/ck", 1)
+    streams.enriched_leads_stream(*arguments)
+    land(rows[late], folders[late], 2, order[late])
+    got = streams.enriched_leads_stream(*arguments)
+    want = duck_rows(ref.ENRICHED_LEADS_SQL, odd)
+    assert want
+    assert_same_rows(spark_rows(got), want)
+    assert sorted(storage.read_master(spark, f"{scratch}/state/leads").collect()) == sorted(got.collect())
+
+
+def test_a_repeated_batch_counts_once(spark, odd, scratch, monkeypatch):
+    rows = live_prices.listing_rows(tables.offer_feed(spark, odd))
+    prices = LivePrices(spark, f"{scratch}/state")
+    with monkeypatch.context() as patch:  # a stop between the two saves
+        patch.setattr(prices.live, "replace", lambda rows: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError):
+            prices.update(rows, "batch 0")
+    again = LivePrices(spark, f"{scratch}/state")
+    assert again.update(rows, "batch 0") and not again.update(rows, "batch 1")
+    want = pricing.fair_prices(lst.listings(tables.offer_feed(spark, odd)))
+    assert {r.upc: r.n for r in again.fair_prices().collect()} == {r.upc: r.n for r in want.collect()}
+
+
+def expected_request(row) -> tuple:
+    """State and next minimum price after one response, read with Python's own XML parser."""
+    try:
+        root = ElementTree.fromstring(row.body or "")
+        int(root.findtext("paginationOutput/totalEntries") or "")
+    except (ElementTree.ParseError, ValueError):
+        return "failed", None
+    if int(root.findtext("paginationOutput/totalEntries")) < 200:
+        return "complete", None
+    cursor = row.min_price
+    for item in root.findall("searchResult/item"):
+        parts = [item.findtext("sellingStatus/convertedCurrentPrice"), item.findtext("shippingInfo/shippingServiceCost") or "0"]
+        if item.findtext("viewItemURL") and item.findtext("title") and all(re.fullmatch(r"[0-9]+(\.[0-9]+)?", p or "") for p in parts):
+            price = sum(map(Decimal, parts))
+            cursor = price + Decimal("0.50") if price >= cursor else cursor
+    return "open", cursor
+
+
+def test_cursor_requests_follow_the_newest_response(spark, sf001, scratch):
+    saved = tables.read_table(spark, sf001, "cursor_responses")
+    newest = {}
+    for row in saved.collect():
+        newest[row.search_key] = max(newest.get(row.search_key, row), row, key=lambda r: (r.fetched_at, r.response_id))
+    # The newest responses land first; all others are late.
+    source = land(saved, f"{scratch}/saved", 2, [F.col("fetched_at").desc()])
+    streams.cursor_request_stream(spark, source, f"{scratch}/out", f"{scratch}/ck", 1)
+    sent = spark.read.parquet(f"{scratch}/out").count()
+    saved.limit(5).coalesce(1).write.mode("append").parquet(source)  # old responses once more
+    got = streams.cursor_request_stream(spark, source, f"{scratch}/out", f"{scratch}/ck", 1).collect()
+    assert spark.read.parquet(f"{scratch}/out").count() == sent
+    assert {r.search_key: (r.response_id, r.state, r.next_min_price) for r in got} == {
+        key: (row.response_id, *expected_request(row)) for key, row in newest.items()}
+
+
+def test_a_stalled_crawl_is_reported(spark, sf0001, scratch):
+    saved = tables.read_table(spark, sf0001, "cursor_responses")
+    saved.coalesce(1).write.parquet(f"{scratch}/saved")
+    stream = streams.read_stream(streams.stateful_session(spark), f"{scratch}/saved", CURSOR_RESPONSES)
+    query = crawl.start_cursor_requests(stream, f"{scratch}/out", f"{scratch}/ck", stalled_after_ms=1)
+    try:
+        wanted = {r.search_key for r in crawl.cursor_states(saved).filter("state = 'open'").collect()}
+        found, end = set(), time.time() + 90
+        while not found and time.time() < end:
+            time.sleep(2)
+            if query.lastProgress and query.lastProgress["batchId"] > 1:
+                found = {r.search_key for r in spark.read.schema(crawl.REQUESTS).parquet(f"{scratch}/out").filter("state = 'stalled'").collect()}
+    finally:
+        query.stop()
+    assert found and found <= wanted

@@ -4,10 +4,11 @@ Texts are equal when they are identical after each run of white space became
 one space. Every text gets a 64-bit key. Keys held by several rows go to an
 index of bucket files: the directory starts with one entry and doubles while a
 bucket has more keys than a task should own, splitting only the buckets that
-are overfull. A bucket covers a range of keys. Inside it, the rows of one key
-form a chain: each is compared, byte by byte, with the row of the smallest id;
-rows that differ (two texts with one key) go on to the next link, until none is
-left. A key with very many rows is written in several parts.
+are overfull. A bucket covers a range of keys, and its tasks own the chains in
+it: the rows of one key are compared, byte by byte, with the row of the smallest
+id; rows that differ (two texts with one key) go on to the next link, until none
+is left. A key with very many rows is cut into parts, each a task's work, which
+all get the text to compare with.
 
 Only DataFrame functions are used; texts that occur once are never moved.
 """
@@ -71,20 +72,21 @@ def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", b
 
     depth, entries = directory(shared, bucket_keys)
     bucket = F.element_at(F.lit(entries), (_cell(depth) + 1).cast("int")) if depth else F.lit(0)
-    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / part_rows))
+    parts = F.ceil(F.col("n") / part_rows)
+    owned = ["bucket", "part", "hash"]
     chains = stored(hashed.filter("id is not null").join(shared, "hash")
-                    .select("id", "hash", "text", bucket.alias("bucket"), part.alias("part"))
+                    .select("id", "hash", "text", bucket.alias("bucket"), parts.alias("parts"), F.pmod(F.xxhash64("id"), parts).alias("part"))
                     .repartition("bucket", "part", F.pmod(F.col("hash"), F.lit(64))), "dedup_buckets")
     links = []
     while True:
-        first = chains.groupBy("hash").agg(F.min("id").alias("keep_id"))
-        first = (chains.join(first, "hash").filter("id = keep_id").dropDuplicates(["hash"])
-                 .select("hash", "keep_id", F.col("text").alias("first_text")))
+        first = (chains.groupBy("bucket", "hash", "parts").agg(F.min(F.struct("id", "text")).alias("first"))
+                 .select("bucket", "hash", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
+                         F.col("first.id").alias("keep_id"), F.col("first.text").alias("first_text")))
         equal = F.col("text") == F.col("first_text")
-        link = stored(chains.join(first, "hash").select(
-            "id", "hash", "keep_id", equal.alias("equal"), F.when(~equal, F.col("text")).alias("text")), "dedup_links")
+        link = stored(chains.join(first, owned).select(
+            "id", *owned, "parts", "keep_id", equal.alias("equal"), F.when(~equal, F.col("text")).alias("text")), "dedup_links")
         links.append(link.filter("equal").select("id", "hash", "keep_id"))
-        chains = link.filter("not equal").select("id", "hash", "text")
+        chains = link.filter("not equal").select("id", "text", "parts", *owned)
         if chains.isEmpty():
             break
     members = reduce(DataFrame.union, links)

@@ -33,7 +33,7 @@ _TERM = np.zeros(256, bool)
 _TERM[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 2 << 20
 # Document ranges of an item that are split together.
 _BATCH = 32
 # Per set of filled quarters: their number, and how many of them come before each quarter.

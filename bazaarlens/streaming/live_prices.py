@@ -52,7 +52,7 @@ def _counted(listing: Column, scrape: Column, min_code_len: int = 8) -> Column:
 class LivePrices:
     """The state below ``root``; ``update`` takes in rows of ``live``."""
 
-    def __init__(self, spark: SparkSession, root: str, n_buckets: int = 16):
+    def __init__(self, spark: SparkSession, root: str, n_buckets: int = 8):
         self.live = BucketedTable(spark, f"{root}/live", LIVE, "url", n_buckets)
         self.products = BucketedTable(spark, f"{root}/products", PRODUCTS, "upc", n_buckets)
 

@@ -185,12 +185,14 @@ def _places(item: np.ndarray) -> dict[int, int]:
 
 def _common(places: dict[int, int], size: int, region: np.ndarray, least: float) -> int:
     """Length of the longest common subsequence with an item of ``size`` words; 0 if it can't reach ``least``."""
-    shared = [places[word] for word in region.tolist() if word in places]
-    if len(shared) < least:
+    words = region.tolist()
+    if sum(places[word].bit_count() for word in places.keys() & set(words)) < least:
         return 0
     full = free = (1 << size) - 1
-    for place in shared:
-        hit = free & place
+    for word in words:
+        if word not in places:
+            continue
+        hit = free & places[word]
         free = (free + hit | free - hit) & full
     return size - free.bit_count()
 

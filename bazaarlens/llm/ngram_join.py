@@ -132,12 +132,32 @@ def _families(docs: DataFrame, width: int, threshold: int, key: str, text: str)
     return components(links.select("a", "b"), "join_families")
 
 
+def _forest(links: np.ndarray) -> np.ndarray:
+    """Links that connect the same ids as ``links`` do, at most one per id."""
+    ids, ends = np.unique(links, return_inverse=True)
+    ends = ends.reshape(-1, 2)
+    root = np.arange(len(ids))
+    while True:
+        after = root.copy()
+        low = root[ends].min(axis=1)
+        for side in (0, 1):
+            np.minimum.at(after, root[ends[:, side]], low)
+            np.minimum.at(after, ends[:, side], low)
+        after = after[after]
+        if (after == root).all():
+            break
+        root = after
+    linked = np.flatnonzero(root != np.arange(len(ids)))
+    return np.stack([ids[linked], ids[root[linked]]], axis=1)
+
+
 class SharedContents:
     """Combines the documents of a task that share a content before they are shuffled.
 
     The first of them stands for the content; the others are linked with it at
-    once. So a content that very many documents share leaves each task as one
-    row, or a few if the task meets more shared contents than it remembers.
+    once, each by one link however many contents it shares. So a content that very
+    many documents share leaves each task as one row, or a few if the task meets
+    more shared contents than it remembers.
     """
 
     def __init__(self):
@@ -151,7 +171,7 @@ class SharedContents:
         old = np.r_[self.contents, np.uint64(0)][at] == found
         old &= at < len(self.contents)
         heads[old] = self.heads[at[old]]
-        links = np.unique(np.stack([ids, heads[which]], axis=1)[ids != heads[which]], axis=0)
+        links = _forest(np.stack([ids, heads[which]], axis=1)[ids != heads[which]])
         new = ~old & (times > 1)
         keep = slice(None) if len(self.contents) + np.count_nonzero(new) <= REMEMBERED else slice(0)
         contents, known = np.r_[self.contents[keep], found[new]], np.r_[self.heads[keep], heads[new]]

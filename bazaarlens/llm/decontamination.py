@@ -147,9 +147,9 @@ def fit(benchmark: DataFrame, frequency: np.ndarray, documents: int, text: str =
     row = np.full(SLOTS, len(used))
     row[used] = np.arange(len(used))
     width = min(rank + 10, max(1, len(used)))
-    basis = np.random.default_rng(7).standard_normal((len(used), width))
-    for _ in range(rounds + 1):
-        space = Space(idf, row, np.r_[basis, np.zeros((1, width))].astype(np.float32))
+    basis = np.random.default_rng(7).standard_normal((len(used), width), np.float32)
+    for left in range(rounds, -1, -1):
+        space = Space(idf, row, np.r_[basis, np.zeros((1, width), np.float32)])
 
         def product(batches: Iterator[pa.RecordBatch], space: Space = space) -> Iterator[pa.RecordBatch]:
             total = np.zeros((len(space.basis), width))
@@ -165,14 +165,17 @@ def fit(benchmark: DataFrame, frequency: np.ndarray, documents: int, text: str =
                                   (weight[:, :, None] * onto[:, None, :]).reshape(-1, width))
             yield pa.RecordBatch.from_pydict({"vector": [total[:-1].tobytes()]})
 
-        image = vector_sum(benchmark.select(text).mapInArrow(product, "vector binary"), np.float64)
-        if image is None or not len(used):
+        def turned(total: np.ndarray, basis: np.ndarray = basis, last: bool = not left) -> np.ndarray:
+            image = total.reshape(basis.shape)
+            if last:  # directions by falling singular value
+                return np.ascontiguousarray((basis @ np.linalg.eigh(basis.T @ image)[1])[:, ::-1][:, :rank], np.float32)
+            return np.linalg.qr(image)[0].astype(np.float32)
+
+        found = vector_sum(benchmark.select(text).mapInArrow(product, "vector binary"), np.float64, finish=turned) if len(used) else None
+        if found is None:
             return space
-        image = image.reshape(len(used), width)
-        turn = np.linalg.eigh(basis.T @ image)[1]  # in the last round, by ascending singular value
-        last, basis = basis, np.linalg.qr(image)[0]
-    basis = (last @ turn)[:, ::-1][:, :rank]
-    return Space(idf, row, np.r_[basis, np.zeros((1, basis.shape[1]))].astype(np.float32))
+        basis = found.reshape(len(used), -1)
+    return Space(idf, row, np.r_[basis, np.zeros((1, basis.shape[1]), np.float32)])
 
 
 def _places(item: np.ndarray) -> dict[int, int]:

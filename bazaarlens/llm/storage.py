@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,27 +23,31 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def vector_sum(parts: DataFrame, dtype: type, fan_in: int = 16) -> np.ndarray | None:
+def vector_sum(parts: DataFrame, dtype: type, fan_in: int = 16,
+               finish: Callable[[np.ndarray], np.ndarray] | None = None) -> np.ndarray | None:
     """Sum of the binary column ``vector`` over all rows; None without rows.
 
     Each task sends one vector; ``fan_in`` tasks add them up as they stream in,
     one task adds those sums, and only the total reaches the driver. Short
-    vectors need no more than that one task.
+    vectors need no more than that one task. ``finish`` is applied to the total in
+    that task, which spares the driver the work and memory; it returns 32-bit floats.
     """
-    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            for value in batch.column(0):
-                one = np.frombuffer(value.as_buffer(), dtype)
-                total = one.copy() if total is None else np.add(total, one, out=total)
-        if total is not None:
-            yield pa.RecordBatch.from_pydict({"vector": [total.tobytes()]})
+    def adding(last: bool):
+        def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = None
+            for batch in batches:
+                for value in batch.column(0):
+                    one = np.frombuffer(value.as_buffer(), dtype)
+                    total = one.copy() if total is None else np.add(total, one, out=total)
+            if total is not None:
+                yield pa.RecordBatch.from_pydict({"vector": [(finish(total) if last and finish else total).tobytes()]})
+        return added
 
     sums = parts.select("vector")
     for tasks in (fan_in, 1) if fan_in > 1 else (1,):
-        sums = sums.repartition(tasks).mapInArrow(added, "vector binary")
+        sums = sums.repartition(tasks).mapInArrow(adding(tasks == 1), "vector binary")
     rows = sums.collect()
-    return np.frombuffer(rows[0].vector, dtype) if rows else None
+    return np.frombuffer(rows[0].vector, np.float32 if finish else dtype) if rows else None
 
 
 def components(links: DataFrame, name: str = "components") -> DataFrame:

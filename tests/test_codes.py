@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from html.parser import HTMLParser
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -136,3 +138,33 @@ def test_page_codes_match_plain_python(spark, folder):
     assert set(upc) == set(ean) == {p.page_id for p in pages}
     for p in pages:
         assert upc[p.page_id] + ean[p.page_id] == _python_codes(bytes(p.html)), p.page_id
+
+
+class VisibleText(HTMLParser):
+    """Text outside scripts and styles, as Python's own parser reads it."""
+
+    def __init__(self):
+        super().__init__()
+        self.hidden, self.parts = 0, []
+
+    def handle_starttag(self, tag, attrs):
+        self.hidden += tag in ("script", "style")
+
+    def handle_endtag(self, tag):
+        self.hidden -= tag in ("script", "style")
+
+    def handle_data(self, data):
+        if not self.hidden:
+            self.parts.append(data)
+
+
+def test_quoted_attributes_stay_inside_their_tag(spark):
+    pages = ['<p title="a > b">UPC: 12345678</p>', "<p a='>' b = \">\" c=d>EAN</p> x", "<p class=it's>don't</p>", '<img alt="x>y"/>1 &lt; 2',
+             '<script data-x="</a>">UPC</script>z<br>', "<a href=x?a=1&b=2>t</a><!-- > -->u"]
+    table = spark.createDataFrame([(n, page.encode()) for n, page in enumerate(pages)], "n int, html binary")
+    for row in table.select("n", html_text(table.html).alias("text")).collect():
+        parser = VisibleText()
+        parser.feed(pages[row.n])
+        parser.close()
+        assert row.text == "".join(parser.parts)
+

@@ -7,8 +7,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from bazaarlens.operators import ingest
-from bazaarlens.sources import responses
 from bazaarlens.schemas import SEARCH_RESPONSES
+from bazaarlens.sources import responses
 
 
 def item(price=None, shipping=None, title="Red Widget &amp; Case", url="https://Shop.example/itm/A",
@@ -155,3 +155,12 @@ def test_reasons_match_python_xml_parser(spark, odd, sf001):
         got = {r.response_id: r.reason for r in responses.malformed_responses(saved).collect()}
         want = {r.response_id: _python_reason(r.body) for r in saved.collect()}
         assert got == {k: v for k, v in want.items() if v is not None}
+
+
+def test_a_malformed_body_leaves_the_cursor_at_its_start(spark):
+    item = "<item><title>t</title><viewItemURL>u</viewItemURL><sellingStatus><convertedCurrentPrice>5.00</convertedCurrentPrice></sellingStatus></item>"
+    body = f"<findItemsResponse><ack>Success</ack><searchResult>{item}</searchResult></findItemsResponse>"
+    rows = [(n, "keyword", "k", None, Decimal("1.00"), None, b) for n, b in enumerate([body, body + " text after the root", body[:-5], None])]
+    saved = spark.createDataFrame(rows, SEARCH_RESPONSES)
+    assert {r.response_id: str(r.next_min_price) for r in ingest.price_cursor(saved).collect()} == {0: "5.50", 1: "1.00", 2: "1.00", 3: "1.00"}
+

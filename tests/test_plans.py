@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
+from bazaarlens.operators import codes
 from bazaarlens.plans import jobs
+from bazaarlens.sources import tables
 
 
 def plan_text(df) -> str:
@@ -45,3 +48,15 @@ def test_fair_prices_shuffles_once_after_the_master(spark, sf001):
 
 def test_each_body_is_parsed_once(spark, sf001):
     assert plan_text(jobs.normalize_lenient(spark, sf001)).count("from_xml(") == 1
+
+
+def test_page_bodies_are_not_shuffled_and_the_feed_is_read_once(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(codes.enrich_from_pages(jobs.master_listings(spark, sf001), tables.listing_pages(spark, sf001)))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    exchanges = re.findall(r"\) Exchange\nInput \[[0-9]+\]: (.*)", text)
+    assert exchanges and not any("html" in columns for columns in exchanges)
+    assert text.count("offer_feed.parquet") == 1
+

@@ -3,17 +3,22 @@
 Markup is stripped first: each block element becomes one line, and whatever is
 declared as something else than the article (menus, page headers, footers, side
 bars, notices, adverts, forms, scripts, reader comments) is left out. A block
-around the whole article is looked into, whatever it is called. If the page
-marks its article, all lines inside it are kept. Otherwise text lengths are
-summed over a sliding window of lines. Where the sum first surges, the text
-begins; where it dives to nothing after the last surge, the text ends; all
-lines between are kept.
+around the whole article is looked into, whatever it is called. Text lengths
+are then summed over a sliding window of lines. Where the sum first surges, the
+text begins; where it dives to nothing after the last surge, the text ends; all
+lines between are kept. Text in links weighs nothing, as menus consist of it. If
+the page marks its article, lines outside it weigh nothing and all text inside
+it does.
+
+The time grows in proportion to the page's length.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -49,7 +54,7 @@ _OTHER_WORDS, _BESIDE_WORDS = set(_OTHER.split()), set(_BESIDE.split())
 _HEADER_WORDS = {"header", "topbar"}
 _COMMENT_WORDS = {"comment", "comments", "commentlist", "respond", "replies", "disqus"}
 _ARTICLE = re.compile(r"<(?:article|main)(?=[\s>/])")
-_NO_TEXT = re.compile(r"<!--.*?-->|<(script|style|noscript|template|svg|head)\b.*?</\1\s*>|<[^>]*>|\s+", re.DOTALL)
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head)(?=[\s>/]).*?(?:</\1\s*>|\Z)|<[^<>]*>", re.DOTALL)
 
 
 def _called(names: str, words: set[str]) -> bool:
@@ -61,19 +66,55 @@ def _called(names: str, words: set[str]) -> bool:
     return False
 
 
-def _holds_article(lower: str, name: str, at: int, articles: list[int]) -> bool:
-    """Whether the element open at ``at`` holds all articles of the page or, if none is marked, most of its text."""
-    if articles and articles[0] < at:
-        return False
-    depth, end = 1, len(lower)
-    for tag in re.finditer(rf"<(/?){re.escape(name)}(?=[\s>/])", lower[at:]):
-        depth += -1 if tag[1] else 1
-        if not depth:
-            end = at + tag.start()
-            break
-    if articles:
-        return articles[-1] < end
-    return 2 * len(_NO_TEXT.sub("", lower[at:end])) > len(_NO_TEXT.sub("", lower))
+class _Outline:
+    """Where the elements of a page in lower case end, and how much text lies between two places."""
+
+    def __init__(self, lower: str) -> None:
+        self.lower = lower
+        self.articles = [tag.start() for tag in _ARTICLE.finditer(lower)]
+        self._ends: dict[str, tuple[dict[int, int], int]] = {}
+
+    def _tags(self, name: str) -> tuple[dict[int, int], int]:
+        """For elements called ``name``: the end by the place of the start tag, and the place of the last end tag."""
+        if name not in self._ends:
+            ends, open_ones, last = {}, [], -1
+            for tag in re.finditer(rf"<(/?){re.escape(name)}(?=[\s>/])", self.lower):
+                if not tag[1]:
+                    open_ones.append(tag.start())
+                else:
+                    last = tag.start()
+                    if open_ones:
+                        ends[open_ones.pop()] = last
+            self._ends[name] = ends, last
+        return self._ends[name]
+
+    def ends(self, name: str, at: int) -> bool:
+        """Whether an end tag called ``name`` follows."""
+        return self._tags(name)[1] >= at
+
+    @cached_property
+    def _text(self) -> tuple[list[int], list[int]]:
+        places, sizes, at = [0], [0], 0
+        for tag in _MARKUP.finditer(self.lower):
+            sizes.append(sizes[-1] + sum(map(len, self.lower[at:tag.start()].split())))
+            at = tag.end()
+            places.append(tag.start())
+        places.append(len(self.lower))
+        sizes.append(sizes[-1] + sum(map(len, self.lower[at:].split())))
+        return places, sizes
+
+    def _text_before(self, at: int) -> int:
+        places, sizes = self._text
+        return sizes[min(bisect_left(places, at), len(sizes) - 1)]
+
+    def holds_article(self, name: str, start: int) -> bool:
+        """Whether the element that starts there holds all articles of the page or, if none is marked, most of its text."""
+        if self.articles and self.articles[0] < start:
+            return False
+        end = self._tags(name)[0].get(start, len(self.lower))
+        if self.articles:
+            return self.articles[-1] < end
+        return 2 * (self._text_before(end) - self._text_before(start)) > self._text[1][-1]
 
 
 def _lines(page: str) -> tuple[list[tuple[str, int, bool]], bool]:
@@ -84,7 +125,8 @@ def _lines(page: str) -> tuple[list[tuple[str, int, bool]], bool]:
     article = links = at = 0
     marked = False
     lower = re.sub("[A-Z]+", lambda run: run[0].lower(), page)  # as long as the page, whatever its letters
-    articles = [tag.start() for tag in _ARTICLE.finditer(lower)]
+    outline = _Outline(lower)
+    last_close = page.rfind(">")
     skipped, depth = "", 0
 
     def end_line() -> None:
@@ -111,7 +153,7 @@ def _lines(page: str) -> tuple[list[tuple[str, int, bool]], bool]:
             end = page.find(">", start)
             at = end + 1 if end >= 0 else len(page)
             continue
-        tag = _TAG.match(page, start) or _LOOSE_TAG.match(page, start)
+        tag = start < last_close and (_TAG.match(page, start) or _LOOSE_TAG.match(page, start))
         if not tag:
             if not skipped:
                 line.append("<")
@@ -152,8 +194,8 @@ def _lines(page: str) -> tuple[list[tuple[str, int, bool]], bool]:
         names = " ".join(_NAMES.findall(attributes)) if attributes else ""
         other = (name in _ASIDE or _called(names, _OTHER_WORDS) or attributes and _HIDDEN.search(attributes)
                  or not article and (name == "header" or _called(names, _HEADER_WORDS)))
-        if (other and (name in _OPEN_ENDED or lower.find("</" + name, at) >= 0)
-                and (_called(names, _COMMENT_WORDS) or not _holds_article(lower, name, at, articles))):
+        if (other and (name in _OPEN_ENDED or outline.ends(name, at))
+                and (_called(names, _COMMENT_WORDS) or not outline.holds_article(name, start))):
             skipped, depth = name, 1
         elif name in ("article", "main"):
             article += 1
@@ -166,8 +208,9 @@ def main_text(page: str) -> str:
     """The article's text: blocks in page order, joined by one space."""
     lines, marked = _lines(page)
     if marked:
-        return " ".join(text for text, _, inside in lines if inside)
-    sizes = [size for _, size, _ in lines]
+        sizes = [len(text) if inside else 0 for text, _, inside in lines]
+    else:
+        sizes = [size for _, size, _ in lines]
     sums = [sum(sizes[n:n + WINDOW]) for n in range(len(sizes))]
     surge = min(SURGE, max(sums, default=0) / 2)
     runs, run, risen = [], [], False
@@ -178,7 +221,7 @@ def main_text(page: str) -> str:
         elif not ahead:  # a dive: this line and those after it hold no text
             runs += run if risen else []
             run, risen = [], False
-    return " ".join(text for text, _, _ in lines[runs[0]:runs[-1] + 1]) if runs else ""
+    return " ".join(text for text, _, inside in lines[runs[0]:runs[-1] + 1] if inside or not marked) if runs else ""
 
 
 def extract(page: str = "html") -> Column:

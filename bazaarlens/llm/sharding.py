@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaarlens.llm.storage import stored
+from bazaarlens.operators.ranking import running_total
 
 _LOCAL_BITS = 33
 
@@ -47,12 +48,32 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return place
 
 
-def _ordered_number(df: DataFrame, column: str) -> Column:
-    """A number that sorts as the column does; of other types, as the first six bytes of their text."""
-    if isinstance(df.schema[column].dataType, (T.NumericType, T.BooleanType)):
-        return F.col(column).cast("double")
-    start = F.rpad(F.hex(F.substring(F.encode(F.col(column).cast("string"), "UTF-8"), 1, 6)), 12, "0")
-    return F.conv(start, 16, 10).cast("double")
+def _text_cuts(df: DataFrame, column: str, ranges: int) -> list[str]:
+    """Values that cut the column's texts into ``ranges`` ranges of about equal row counts, compared as whole texts."""
+    counts = df.filter(F.col(column).isNotNull()).groupBy(F.col(column).cast("string").alias("value")).agg(F.count("*").alias("n"))
+    counts = running_total(counts, [], ["value"], "n", "until")
+    total = counts.agg(F.max("until")).first()[0] or 1
+    reached = (counts.groupBy(F.expr(f"until * {ranges} div {total}").alias("share")).agg(F.min("value").alias("value"))
+               .orderBy("share").collect())  # a row per range at most
+    cuts: list[str] = []
+    for share, value in reached:
+        cuts += [value] * (min(share, ranges - 1) - len(cuts))
+    return cuts
+
+
+def _coordinates(df: DataFrame, columns: list[str], ranges: int) -> list[Column]:
+    """The number of each column's range, from 0; nulls lie in the first."""
+    numeric = [c for c in columns if isinstance(df.schema[c].dataType, (T.NumericType, T.BooleanType))]
+    shares = [n / ranges for n in range(1, ranges)]
+    found = df.agg(F.lit(0), *[F.percentile_approx(F.col(c).cast("double"), shares, 10_000) for c in numeric]).first()
+    cuts = dict(zip(numeric, found[1:], strict=True))
+
+    def coordinate(column: str) -> Column:
+        kind, known = ("double", cuts[column] or []) if column in cuts else ("string", _text_cuts(df, column, ranges))
+        value = F.col(column).cast(kind)
+        return F.size(F.filter(F.array(*map(F.lit, known)).cast(f"array<{kind}>"), lambda cut: cut < value)).cast("long")
+
+    return [coordinate(column) for column in columns]
 
 
 def hilbert_shards(docs: DataFrame, dimensions: list[str], shards: int, key: str = "doc_id", bits: int = 5) -> DataFrame:
@@ -63,29 +84,23 @@ def hilbert_shards(docs: DataFrame, dimensions: list[str], shards: int, key: str
     Nulls lie in a column's first range. Columns named ``shard`` or ``slot`` are replaced.
     """
     docs = docs.drop("shard", "slot")
-    numbers = [_ordered_number(docs, column) for column in dimensions]
-    shares = [n / (1 << bits) for n in range(1, 1 << bits)]
-    cuts = [np.array(x if x else [0.0]) for x in docs.agg(
-        *[F.percentile_approx(number, shares, 10_000).alias(f"d{n}") for n, number in enumerate(numbers)]).first()]
 
     @F.arrow_udf("long")
     def place(*columns: pa.Array) -> pa.Array:
-        cells = [np.searchsorted(cut, column.fill_null(-np.inf).to_numpy(zero_copy_only=False))
-                 for cut, column in zip(cuts, columns, strict=True)]
-        return pa.array(hilbert_index(np.stack(cells, axis=1), bits))
-
-    row = F.monotonically_increasing_id()
-    runs = stored(docs.withColumn("_place", place(*numbers)).repartitionByRange("_place", key)
-                  .sortWithinPartitions("_place", key).withColumn("_row", row), "hilbert_runs")
-    part = F.shiftright("_row", _LOCAL_BITS)
+        return pa.array(hilbert_index(np.stack([column.to_numpy(zero_copy_only=False) for column in columns], axis=1), bits))
+
+    placed = docs.select(F.struct(*docs.columns).alias("doc"), place(*_coordinates(docs, dimensions, 1 << bits)).alias("place"))
+    runs = stored(placed.repartitionByRange("place", f"doc.{key}").sortWithinPartitions("place", f"doc.{key}")
+                  .withColumn("row", F.monotonically_increasing_id()), "hilbert_runs")
+    part = F.shiftright("row", _LOCAL_BITS)
     sizes = sorted(runs.groupBy(part.alias("part")).count().collect())  # a row per task
     total = sum(n for _, n in sizes)
     before = np.cumsum([0, *[n for _, n in sizes]]).tolist()
     before = runs.sparkSession.createDataFrame(
-        [(p, b) for (p, _), b in zip(sizes, before)], "_part long, _before long")
-    rank = F.col("_before") + F.col("_row").bitwiseAND((1 << _LOCAL_BITS) - 1)
-    ranked = runs.join(F.broadcast(before), part == F.col("_part")).withColumn("_rank", rank)
-    shard = F.expr(f"_rank * {shards} div {max(1, total)}")
-    first = F.expr(f"(cast(shard as long) * {total} + {shards - 1}) div {shards}")
-    return (ranked.withColumn("shard", shard.cast("int")).withColumn("slot", F.col("_rank") - first)
-            .select(*docs.columns, "shard", "slot"))
+        [(p, b) for (p, _), b in zip(sizes, before)], "part long, before long")
+    rank = F.col("before") + F.col("row").bitwiseAND((1 << _LOCAL_BITS) - 1)
+    ranked = runs.join(F.broadcast(before), part == F.col("part")).select("doc", rank.alias("rank"))
+    shard = F.expr(f"rank * {shards} div {max(1, total)}")
+    first = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
+    return (ranked.withColumn("shard", shard).withColumn("slot", F.col("rank") - first)
+            .select("doc.*", F.col("shard").cast("int").alias("shard"), "slot"))

@@ -139,6 +139,20 @@ def test_main_text_keeps_every_line_between_its_ends():
     assert html_text.main_text(page) == f"{long}{sources} Short. {sources} {long}The end."
 
 
+def test_main_text_ends_where_the_marked_text_does():
+    long = "Many words of an article that goes on for quite a while. " * 4
+    linked = "<p><a href=2>Linked words of the article</a></p>" * 5
+    outside = "<p>Between the articles</p>" * 4
+    page = f"{outside}<article><h1>Title</h1>{linked}<p>{long}</p></article>{outside}<article>A teaser</article>{outside}"
+    assert html_text.main_text(page) == " ".join(["Title", *["Linked words of the article"] * 5, long.strip()])
+
+
+def test_main_text_of_a_page_of_many_blocks():
+    # Minutes of work if every advert were to read the rest of the page.
+    page = "<div class=ad>Buy</div><p>Some words that say a little more.</p>" * 30_000
+    assert html_text.main_text(page) == " ".join(["Some words that say a little more."] * 30_000)
+
+
 def test_shards_are_even_and_follow_the_curve(spark):
     place = sharding.hilbert_index(np.array([(x, y, z) for x in range(8) for y in range(8) for z in range(8)]), 3)
     assert sorted(place) == list(range(512))
@@ -154,6 +168,13 @@ def test_shards_are_even_and_follow_the_curve(spark):
     assert sharding.hilbert_shards(docs.limit(0), ["source"], 8).count() == 0
 
 
+def test_shards_tell_long_common_beginnings_apart(spark):
+    rows = [(n, f"https://www.example.org/{n % 8}", n, n, n) for n in range(160)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, row int, rank int, before int")  # names used inside
+    got = sharding.hilbert_shards(docs, ["source"], 8).collect()
+    assert all(r.source.endswith(f"/{r.shard}") and r.row == r.rank == r.before == r.doc_id for r in got) and len(got) == 160
+
+
 def test_leaks_are_found_whole_edited_and_nothing_else(spark):
     draw = random.Random(9)
     word = lambda: "".join(draw.choices("abcdefghijklmnop", k=6))

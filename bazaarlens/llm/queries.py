@@ -75,15 +75,21 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def labelled_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(page_id, bad) of pages whose article is a labelled document: bad if of low quality or toxic."""
+    """(page_id, bad) of pages whose article is a labelled document: bad if of low quality or toxic.
+
+    Texts are compared by their letters and digits, so that markup, white space and
+    character references make no difference. Texts without any, null ones
+    included, and pages without an article have no label. Of repeated texts,
+    one bad copy makes all bad.
+    """
     docs, labels, pages = (read_table(spark, tables_dir, name) for name in ("documents", "labels", "pages"))
-    bare = lambda text: F.xxhash64(F.regexp_replace(text, r"[\x20\x09-\x0D]+", ""))
-    body = F.regexp_replace(F.regexp_extract("html", r"(?is)<article[^>]*>.*?</h1>(.*)</article>", 1), r"<[^>]*>", "")
-    for name, sign in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#x27;", "'"), ("&amp;", "&")):
-        body = F.replace(body, F.lit(name), F.lit(sign))
-    known = (docs.select("doc_id", bare(F.col("text")).alias("body")).join(labels, "doc_id")
+    bare = lambda text: F.regexp_replace(text, r"[^\p{L}\p{N}]+", "")
+    body = F.regexp_extract("html", r"(?is)<article\b[^>]*>(?:.*?</h1\s*>)?(.*)</article\s*>", 1)
+    body = bare(F.regexp_replace(body, r"<[^>]*>|&#?\w+;", " "))
+    digest = lambda df, key, text: df.select(key, text.alias("body")).filter("body != ''").withColumn("body", F.sha2("body", 256))
+    known = (digest(docs, "doc_id", bare(F.col("text"))).join(labels, "doc_id")
              .groupBy("body").agg(F.max((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad")))
-    return pages.select("page_id", bare(body).alias("body")).join(known, "body").select("page_id", "bad")
+    return digest(pages, "page_id", body).join(known, "body").select("page_id", "bad")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,20 +46,21 @@ def matching_rule(rules: list[tuple[str, str, str]], host: Column, path: Column)
     return fits
 
 
-def _levels(host: Column) -> dict[str, Column]:
+def _levels(host: Column, long_suffixes: list[str]) -> dict[str, Column]:
     labels = F.split(host, r"\.")
     last = lambda n: F.array_join(F.slice(labels, F.greatest(F.lit(1), F.size(labels) - n + 1), n), ".")
-    long = last(2).isin(LONG_SUFFIXES)
+    long = last(2).isin(long_suffixes)
     return {"suffix": F.when(long, last(2)).otherwise(last(1)), "domain": F.when(long, last(3)).otherwise(last(2))}
 
 
-def reputations(outcomes: DataFrame, bound: float = 1.645) -> DataFrame:
+def reputations(outcomes: DataFrame, bound: float = 1.645, long_suffixes: list[str] = LONG_SUFFIXES) -> DataFrame:
     """Per ``host``: ``bad_share`` and its lower bound ``bad_least``.
 
     ``outcomes`` has ``host`` and ``bad`` (true, false, or null for a page without a label).
+    Below one of ``long_suffixes`` a registered domain has three labels, elsewhere two.
     """
     hosts = stored(outcomes.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum(F.col("bad").cast("long")), F.lit(0)).alias("k"))
-                   .withColumns(_levels(F.col("host"))), "hosts")
+                   .withColumns(_levels(F.col("host"), long_suffixes)), "hosts")
     n, k = hosts.agg(F.sum("n"), F.sum("k")).first()
     # Half a bad and half a good page keep the overall share away from 0 and 1.
     start = F.lit(((k or 0) + 0.5) / ((n or 0) + 1.0))
@@ -82,7 +83,7 @@ def reputations(outcomes: DataFrame, bound: float = 1.645) -> DataFrame:
 
 
 def judge(pages: DataFrame, bad: DataFrame, rules: list[tuple[str, str, str]], most_bad: float = 0.5,
-          key: str = "page_id", url: str = "url") -> DataFrame:
+          key: str = "page_id", url: str = "url", long_suffixes: list[str] = LONG_SUFFIXES) -> DataFrame:
     """Per row of ``pages``: ``key``, host, path, rule, verdict, bad_share, bad_least.
 
     ``bad`` holds the labelled pages as (``key``, bad). A null url or one without
@@ -90,7 +91,8 @@ def judge(pages: DataFrame, bad: DataFrame, rules: list[tuple[str, str, str]], m
     """
     labels = bad.groupBy(F.col(key).alias("_key")).agg(F.max("bad").alias("bad"))
     parts = pages.select(key, host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
-    known = reputations(parts.join(labels, F.col(key) == F.col("_key"), "left").select("host", "bad"))
+    known = reputations(parts.join(labels, F.col(key) == F.col("_key"), "left").select("host", "bad"),
+                        long_suffixes=long_suffixes)
     rule = matching_rule(rules, F.col("host"), F.col("path"))
     method = F.when(F.col("bad_least") > most_bad, "block").otherwise("allow")
     return (parts.join(known, "host").withColumn("fits", rule)

@@ -17,7 +17,7 @@ import pytest
 from bazaarlens.llm import (bpe, decontamination, exact_dedup, html_text, language_id, ngram_join, quality, sharding,
                             token_counts, url_filter)
 from bazaarlens.llm.byte_vocabulary import read_vocabulary
-from bazaarlens.llm.queries import URL_RULES
+from bazaarlens.llm.queries import URL_RULES, labelled_pages
 from bazaarlens.sources.tables import read_table
 
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
@@ -220,6 +220,39 @@ def test_rules_and_reputations(spark):
     assert url_filter.judge(pages.limit(0), bad, URL_RULES).count() == 0
 
 
+def test_host_reputation_equals_plain_python(spark):
+    counts = {"a.one.org": (40, 35), "b.one.org": (30, 2), "two.org": (50, 5), "x.co.uk": (20, 19), "new.x.co.uk": (0, 0), "": (3, 1)}
+    rows = [(host, n < bad) for host, (size, bad) in counts.items() for n in range(size)] + [("new.x.co.uk", None)]
+    got = {r.host: r for r in url_filter.reputations(spark.createDataFrame(rows, "host string, bad boolean")).collect()}
+    parents = {host: ("uk" if host.endswith("uk") else host[-3:], ".".join(host.split(".")[-3 if host.endswith("uk") else -2:])) for host in counts}
+    start = {host: (62 + 0.5) / (143 + 1) for host in counts}
+    for level in (lambda host: parents[host][0], lambda host: parents[host][1], lambda host: host):
+        groups = {}
+        for host, (size, bad) in counts.items():
+            n, k, _ = groups.get(level(host), (0, 0, 0))
+            groups[level(host)] = n + size, k + bad, start[host]
+        off = sum((k - n * p) ** 2 / (n * p * (1 - p)) - 1 for n, k, p in groups.values() if n)
+        alike = min(0.99, max(1e-4, off / sum(n - 1 for n, _, _ in groups.values() if n)))
+        last = {name: (p * (1 / alike - 1) + k, (1 - p) * (1 / alike - 1) + n - k) for name, (n, k, p) in groups.items()}
+        start = {host: last[level(host)][0] / sum(last[level(host)]) for host in counts}
+    for host, (a, b) in last.items():
+        share = a / (a + b)
+        assert got[host].bad_share == pytest.approx(share)
+        assert got[host].bad_least == pytest.approx(max(0, share - 1.645 * (share * (1 - share) / (a + b + 1)) ** 0.5))
+
+
+def test_page_labels_come_from_equal_texts(spark, scratch):
+    tables = {
+        "documents": ([(1, 'A "good" text & more'), (2, "Bad text"), (3, None), (4, ""), (5, "Bad\ntext")], "doc_id long, text string"),
+        "labels": ([(1, 1, 0), (2, 0, 0), (3, 0, 0), (4, 0, 1), (5, 1, 0)], "doc_id long, quality int, toxic int"),
+        "pages": ([(1, "<article><h1>T</h1><p>A &#34;good&#x22; text<br>&amp; more</p></article>"), (2, "<article>Bad <b>text</b></article>"),
+                   (3, None), (4, "<article></article>"), (5, "Bad text"), (6, "")], "page_id long, html string"),
+    }
+    for name, (rows, columns) in tables.items():
+        spark.createDataFrame(rows, columns).write.parquet(f"{scratch}/{name}.parquet")
+    assert {(r.page_id, r.bad) for r in labelled_pages(spark, scratch).collect()} == {(1, False), (2, True)}
+
+
 def test_held_out_languages(spark, sf001):
     docs = read_table(spark, sf001, "documents")
     model = language_id.train(docs.filter("doc_id % 4 != 0"))

@@ -15,7 +15,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarlens.operators import changes, codes, coverage, ingest, listings as lst, pricing
+from bazaarlens.operators import changes, codes, coverage, ingest, listings as lst, pricing, title_index
 from bazaarlens.schemas import MASTER, MASTER_COLUMNS
 from bazaarlens.session import run_folder
 from bazaarlens.sources import legacy, responses, storage, tables
@@ -216,3 +216,10 @@ def weekly_code_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = f"{run_folder(spark, 'code_turnover')}/days"
     changes.daily_code_sketches(tables.offer_feed(spark, tables_dir)).write.parquet(out)
     return changes.weekly_code_turnover(spark.read.parquet(out))
+
+
+def indexed_keyword_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings each seed keyword matches, looked up in a stored index of the master's titles."""
+    location = run_folder(spark, "title_index")
+    title_index.create(lst.listings(tables.offer_feed(spark, tables_dir)), location)
+    return title_index.search(spark, location, tables.search_seeds(spark, tables_dir)).select("search_key", "url")

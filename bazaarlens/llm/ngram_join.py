@@ -40,6 +40,8 @@ GROUPS = 16
 COMMON_SLOTS = 1 << 18
 # Contents that a task remembers as shared by several of its documents.
 REMEMBERED = 1 << 18
+# Shingles whose contents one task brings together.
+SORTED_IN_MEMORY = 6_000_000
 
 
 def size_classes(threshold: int, largest: int = 1 << 40) -> list[tuple[int, int, int, int]]:
@@ -111,8 +113,8 @@ def _signatures(docs: DataFrame, width: int, key: str, text: str) -> DataFrame:
     return docs.select(F.col(key).alias("id"), signature(F.col(text)).alias("s")).select("id", "s.*")
 
 
-def _families(docs: DataFrame, width: int, threshold: int, key: str, text: str) -> DataFrame:
-    """(id, component) of documents that share a group's content with others."""
+def _families(docs: DataFrame, width: int, threshold: int, key: str, text: str, shingles: int) -> DataFrame:
+    """(id, component) of documents that share a group's content with others; they hold so many ``shingles``."""
     classes = size_classes(threshold)
     highs = np.array([c[0] for c in classes])
     common = _common_shingles(docs, width, text)
@@ -128,6 +130,10 @@ def _families(docs: DataFrame, width: int, threshold: int, key: str, text: str)
 
     keys = (docs.filter(F.col(key).isNotNull()).select(F.col(key).cast("long"), text)
             .mapInArrow(group_keys, "a long, content long, near long"))
+    # There is less than one content per shingle. Tasks of this size sort theirs in memory.
+    tasks = -(-shingles // SORTED_IN_MEMORY)
+    if tasks > int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        keys = keys.repartition(tasks, "content")
     links = keys.withColumn("b", F.coalesce("near", F.min("a").over(Window.partitionBy("content")))).filter("a != b")
     return components(links.select("a", "b"), "join_families")
 
@@ -233,7 +239,8 @@ def similar_groups(docs: DataFrame, width: int = 5, threshold: int = 80, key: st
     signatures = stored(_signatures(docs, width, key, text), "join_signatures")
     points = stored(signatures.filter("n_shingles > 0 and id is not null").groupBy("same", "n_shingles")
                     .agg(F.min("id").alias("id")), "join_points")
-    families = _families(docs, width, threshold, key, text)
+    shingles = signatures.agg(F.sum("n_shingles")).first()[0] or 0
+    families = _families(docs, width, threshold, key, text, shingles)
     members = stored(_leaves(docs, families, points, width, key, text, leaf_shingles), "join_leaves")
     found = _components(members, threshold, leaf_shingles)
     groups = points.join(found, "id", "left").select("same", "n_shingles", F.coalesce("component", "id").alias("component_id"))

@@ -5,8 +5,8 @@ pair of tokens is compatible: no merge that comes earlier crosses their border.
 The encoder takes the longest token at each place (found for all places by one
 Aho-Corasick pass), checks it against the token before, tries shorter ones when
 they clash, and steps back when none fits. Places that led nowhere are marked,
-so each is tried once. Pre-tokens are encoded once per slice of text and kept
-in a bounded memo.
+so each is tried once. The distinct pre-tokens of a slice of text take these
+steps side by side, as arrays; very long ones are encoded one at a time.
 
 A null text encodes as an empty list. Rows, their order and other columns stay
 as they are; a column that already has the output's name is replaced.
@@ -15,7 +15,7 @@ as they are; a column that already has the output's name is replaced.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import ahocorasick
 import numpy as np
@@ -27,7 +27,52 @@ from pyspark.sql import types as T
 from bazaarlens.llm.byte_vocabulary import pre_tokens, vocabulary
 from bazaarlens.llm.wordhash import distinct_spans, gather, pieces
 
-_MEMO = 150_000
+_LONG = 512
+_MEMO_BITS = 18
+
+
+class LongestTokens:
+    """An Aho-Corasick automaton over the reversed tokens.
+
+    It reads a text from its end; after each byte, its state tells the longest
+    token that starts there. States without longer tokens share the transitions
+    of the state they fall back to.
+    """
+
+    def __init__(self, id_of: dict[bytes, int]):
+        nodes = {text[at:]: 0 for text in id_of for at in range(len(text))}
+        for n, end in enumerate(sorted(nodes, key=len), 1):
+            nodes[end] = n
+        depth, byte, above, self.token = (np.zeros(len(nodes) + 1, np.int32) for _ in range(4))
+        for end, n in nodes.items():
+            depth[n], byte[n], above[n], self.token[n] = len(end), end[0], nodes.get(end[1:], 0), id_of.get(end, -1)
+        inner = np.unique(above)
+        self.row = np.zeros(len(depth), np.int32)
+        self.row[inner] = np.arange(len(inner))
+        self.next = np.zeros((len(inner), 256), np.int32)
+        back = np.zeros(len(depth), np.int32)
+        has_row = np.isin(np.arange(len(depth)), inner)
+        for level in np.split(np.arange(1, len(depth)), np.flatnonzero(np.diff(depth[1:])) + 1):
+            if depth[level[0]] > 1:
+                back[level] = self.next[self.row[back[above[level]]], byte[level]]
+            self.next[self.row[above[level]], byte[level]] = level
+            own = has_row[level]
+            self.next[self.row[level[own]]] = self.next[self.row[back[level[own]]]]
+            self.row[level[~own]] = self.row[back[level[~own]]]
+            self.token[level] = np.where(self.token[level] < 0, self.token[back[level]], self.token[level])
+
+    def find(self, text: np.ndarray, stop: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """The longest token at each place of the words that end before ``stop``; 0 elsewhere."""
+        longest = np.zeros(len(text), np.int32)
+        order = np.argsort(-size, kind="stable")
+        at, size = stop[order], -size[order]
+        state = np.zeros(len(at), np.int32)
+        for done in range(-int(size[0]) if len(size) else 0):
+            left = np.searchsorted(size, -done)
+            at = at[:left] - 1
+            state = self.next[self.row[state[:left]], text[at]]
+            longest[at] = self.token[state]
+        return longest
 
 
 class Encoder:
@@ -41,49 +86,78 @@ class Encoder:
             made = self.words.id_of[self.words.token[left] + self.words.token[right]]
             self.made_by.setdefault(made, (left, right))
             self.rank.setdefault((left, right), place)
-        self.finder = ahocorasick.Automaton()
-        for text, i in self.words.id_of.items():
-            self.finder.add_word(text.decode("latin-1"), (i, len(text)))
-        self.finder.make_automaton()
-        self.shorter = {}
+        self.shorter = np.full(len(self.words.token), -1, np.int32)
         for text, i in self.words.id_of.items():
             size = len(text) - 1
             while size and text[:size] not in self.words.id_of:
                 size -= 1
-            self.shorter[i] = self.words.id_of[text[:size]] if size else None
+            if size:
+                self.shorter[i] = self.words.id_of[text[:size]]
         self.compatible = lru_cache(maxsize=100_000)(self._compatible)
-        self.memo: dict[bytes, bytes] = {}
+
+        self.longest = LongestTokens(self.words.id_of)
+        self.size = np.array([len(text) for text in self.words.token])
+        self.place = np.array([self._place(i) for i in range(len(self.size))])
+        self.parts = np.array([self.made_by.get(i, (0, 0)) for i in range(len(self.size))])
+        pairs = np.array([left * len(self.size) + right for left, right in self.rank] or [-1])
+        order = np.argsort(pairs)
+        self.pairs, self.pair_place = pairs[order], np.array([*self.rank.values()] or [0])[order]
+        # Twice the pair, plus 1 if it is compatible; a new pair takes the place of an older one.
+        self.memo = np.full(1 << _MEMO_BITS, -2)
+
+    @cached_property
+    def finder(self) -> ahocorasick.Automaton:
+        finder = ahocorasick.Automaton()
+        for text, i in self.words.id_of.items():
+            finder.add_word(text.decode("latin-1"), (i, len(text)))
+        finder.make_automaton()
+        return finder
 
     def _place(self, token: int) -> int:
         return self.rank[self.made_by[token]] if token in self.made_by else -1
 
     def _compatible(self, left: int, right: int) -> bool:
-        """Whether ``left`` and ``right`` stay apart when their joined text is merged.
+        """Whether ``left`` and ``right`` stay apart when their joined text is merged."""
+        return bool(self._apart(np.array([left]), np.array([right]))[0])
+
+    def _apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether each ``left`` and ``right`` stay apart when their joined text is merged.
 
         The two are taken apart again, latest merge first. At each point the
         pieces that touch the border must not have a merge that would have run
         before the merge just undone.
         """
-        limit = len(self.words.merges)
-        while True:
-            place = self.rank.get((left, right))
-            if place is not None and place < limit:
-                return False
-            on_left, on_right = self._place(left), self._place(right)
-            if on_left < 0 and on_right < 0:
-                return True
-            if on_left > on_right:
-                # An equal merge further left runs first, so a tie counts as later.
-                limit, left = on_left, self.made_by[left][1]
-            else:
-                limit, right = on_right + 1, self.made_by[right][0]
+        apart = np.ones(len(left), bool)
+        limit, asked = np.full(len(left), len(self.words.merges)), np.arange(len(left))
+        while len(asked):
+            pair = left * len(self.size) + right
+            known = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+            merged = (self.pairs[known] == pair) & (self.pair_place[known] < limit)
+            apart[asked[merged]] = False
+            on_left, on_right = self.place[left], self.place[right]
+            # An equal merge further left runs first, so a tie counts as later.
+            later = on_left > on_right
+            limit = np.where(later, on_left, on_right + 1)
+            left, right = np.where(later, self.parts[left, 1], left), np.where(later, right, self.parts[right, 0])
+            more = ~merged & ((on_left >= 0) | (on_right >= 0))
+            left, right, limit, asked = left[more], right[more], limit[more], asked[more]
+        return apart
+
+    def _remembered(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """As ``_apart``, for pairs that mostly occurred before."""
+        pair = left * len(self.size) + right
+        slot = (pair * 0x9E3779B97F4A7C1 >> 20) & len(self.memo) - 1
+        known = self.memo[slot]
+        new = np.flatnonzero(known >> 1 != pair)
+        known[new] = 2 * pair[new] + self._apart(left[new], right[new])
+        self.memo[slot[new]] = known[new]
+        return (known & 1).astype(bool)
 
     def encode(self, text: bytes) -> list[int]:
+        """Token ids of one pre-token."""
         if text in self.words.special:
             return [self.words.special[text]]
-        if text in self.words.id_of and len(text) == 1:
-            return [self.words.id_of[text]]
-        longest: list = [None] * (len(text) + 1)
+        longest = [-1] * (len(text) + 1)
         for end, (token, size) in self.finder.iter(text.decode("latin-1")):
             longest[end + 1 - size] = token  # longer matches end later
         token_bytes, compatible, shorter = self.words.token, self.compatible, self.shorter
@@ -91,12 +165,12 @@ class Encoder:
         out: list[int] = []
         at, token = 0, longest[0]
         while at < len(text):
-            while token is not None:
+            while token >= 0:
                 end = at + len(token_bytes[token])
                 if open_at[end] and (not out or compatible(out[-1], token)):
                     break
-                token = shorter[token]
-            if token is not None:
+                token = int(shorter[token])
+            if token >= 0:
                 out.append(token)
                 at, token = end, longest[end]
             else:
@@ -105,23 +179,49 @@ class Encoder:
                 at -= len(token_bytes[token])
         return out
 
+    def encode_all(self, data: np.ndarray, begin: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all pre-tokens ``data[begin:begin + size]``, one after the other, and how many each has.
+
+        The same steps as in ``encode``, one for every pre-token at a time.
+        """
+        text = gather(np.r_[data, np.uint8(0)], begin, size + 1)  # the byte between two keeps their places apart
+        stop = np.cumsum(size + 1) - 1
+        longest = self.longest.find(text, stop, size)
+        open_at, before = np.ones(len(text), bool), np.full(len(text), -1)
+        at, end_of = stop - size, stop
+        token = longest[at].astype(np.int64)
+        while len(at):
+            last, end, shorter = before[at], at + self.size[token], self.shorter[token]
+            fits = open_at[end]
+            asked = np.flatnonzero(fits & (last >= 0))
+            fits[asked] = self._remembered(last[asked], token[asked])
+            before[end[fits]] = token[fits]
+            stuck = ~fits & (shorter < 0)
+            open_at[at[stuck]] = False
+            token = np.where(fits, longest[end], np.where(stuck, last, shorter))
+            at = np.where(fits, end, np.where(stuck, at - self.size[last], at))
+            more = at < end_of
+            at, token, end_of = at[more], token[more], end_of[more]
+        taken = open_at & (before >= 0)
+        return before[taken].astype(np.int32), np.diff(np.cumsum(taken)[stop], prepend=0)
+
     def ids(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all rows in order, and the position of each row's first id."""
         data, starts, rows = pre_tokens(column, list(self.words.special))
         first, which = distinct_spans(data, starts)
-        if len(self.memo) + len(first) > _MEMO:
-            self.memo.clear()
-        found = []
-        for begin, end in zip(starts[first].tolist(), starts[first + 1].tolist(), strict=True):
-            text = data[begin:end].tobytes()
-            packed = self.memo.get(text)
-            if packed is None:
-                packed = self.memo[text] = np.array(self.encode(text), np.int32).tobytes()
-            found.append(packed)
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        table = np.frombuffer(b"".join(found), np.int32)
-        ids = gather(table, (np.cumsum(sizes) - sizes)[which], sizes[which])
-        return ids, np.r_[0, np.cumsum(sizes[which])][rows]
+        begin, size = starts[first], starts[first + 1] - starts[first]
+        alone = size > _LONG
+        for text in self.words.special:
+            like = np.flatnonzero(size == len(text))
+            alone[like] |= (data[begin[like][:, None] + np.arange(len(text))] == np.frombuffer(text, np.uint8)).all(axis=1)
+        table, short = self.encode_all(data, begin[~alone], size[~alone])
+        others = [self.encode(data[at:at + n].tobytes()) for at, n in zip(begin[alone], size[alone], strict=True)]
+        order = np.r_[np.flatnonzero(~alone), np.flatnonzero(alone)]
+        sizes, at = np.zeros(len(first), np.int64), np.zeros(len(first), np.int64)
+        sizes[order] = np.r_[short, np.array([len(own) for own in others], np.int64)]
+        at[order] = np.cumsum(sizes[order]) - sizes[order]
+        table = np.concatenate([table, *(np.array(own, np.int32) for own in others)])
+        return gather(table, at[which], sizes[which]), np.r_[0, np.cumsum(sizes[which])][rows]
 
     def lists(self, column: pa.Array) -> pa.Array:
         """Each row's token ids as a list."""

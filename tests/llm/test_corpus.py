@@ -6,12 +6,14 @@ long) are part of each table.
 
 from __future__ import annotations
 
+import cProfile
 import hashlib
 import os
 import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from bazaarlens.llm import (bpe, decontamination, exact_dedup, html_text, language_id, ngram_join, quality, sharding,
@@ -290,3 +292,16 @@ def test_long_words_of_two_letters_keep_apart(spark, vocabulary):
     from tokenizers import Tokenizer
     own = Tokenizer.from_file(vocabulary)
     assert [r.n_tokens for r in token_counts.count_tokens(docs, content).orderBy("doc_id").collect()] == [len(own.encode(t).ids) for t in texts]
+
+
+def test_new_words_are_encoded_together(vocabulary):
+    from tokenizers import Tokenizer
+    draw = random.Random(4)
+    words = ["".join(draw.choices("aeinorst", k=draw.randrange(4, 20))) for _ in range(20_000)] + ["ab" * 600, "<|endoftext|>"]
+    made = bpe.encoder(read_vocabulary(vocabulary))
+    made.lists(pa.array(words[-2:]))  # sets up what only long words need
+    calls = cProfile.Profile()
+    found = calls.runcall(made.lists, pa.array([" ".join(words[:-2]), *words[-2:]])).to_pylist()
+    own = Tokenizer.from_file(vocabulary)
+    assert found == [own.encode(text, add_special_tokens=False).ids for text in (" ".join(words[:-2]), *words[-2:])]
+    assert sum(row.callcount for row in calls.getstats()) < 20_000

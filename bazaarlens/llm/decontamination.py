@@ -43,20 +43,38 @@ class Space:
     def vectors(self, slots: np.ndarray) -> np.ndarray:
         """Latent vectors of passages given as rows of slots, -1 for no word; of length 1 at most."""
         weight = np.where(slots >= 0, self.idf[slots], 0).astype(np.float32)
+        return self.sums(slots) / np.maximum(np.sqrt((weight ** 2).sum(axis=1, keepdims=True)), 1e-9)
+
+    def sums(self, slots: np.ndarray) -> np.ndarray:
+        """The same vectors before they are scaled; those of parts add up to that of the whole."""
+        weight = np.where(slots >= 0, self.idf[slots], 0).astype(np.float32)
         row = np.where(slots >= 0, self.row[slots], len(self.basis) - 1)
-        size = np.sqrt((weight ** 2).sum(axis=1, keepdims=True))
-        return np.einsum("pw,pwr->pr", weight, self.basis[row]) / np.maximum(size, 1e-9)
+        out = np.empty((len(slots), self.basis.shape[1]), np.float32)
+        for at in range(0, len(slots), 64):  # as many as the processor's cache holds
+            np.einsum("pw,pwr->pr", weight[at:at + 64], self.basis[row[at:at + 64]], out=out[at:at + 64])
+        return out
+
+    def window_vectors(self, slots: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """Latent vectors of half-overlapping windows of the norms ``size``; a half that two share is summed once."""
+        second = starts + WINDOW // 2
+        more = second < ends
+        halves, at = np.unique(np.r_[starts, second[more]], return_index=True)
+        sums = self.sums(_passages(slots, halves, np.r_[ends, ends[more]][at], WINDOW // 2))
+        found = sums[np.searchsorted(halves, starts)]
+        found[more] += sums[np.searchsorted(halves, second[more])]
+        return found / np.maximum(size, 1e-9).astype(np.float32)[:, None]
 
 
 @dataclass
 class Seeds:
     """Rare words of the items: ``least`` of an item's seeds stand in every text that repeats it.
 
-    ``words`` are sorted; those of place n belong to ``items[starts[n]:starts[n] + sizes[n]]``.
+    ``words`` are sorted, and ``slots`` tells which word slots have any; those of place n belong to ``items[starts[n]:starts[n] + sizes[n]]``.
     ``pairs`` are the sorted marks of every item with each of its words, ``times`` how often it has them.
     """
 
     words: np.ndarray
+    slots: np.ndarray
     starts: np.ndarray
     sizes: np.ndarray
     items: np.ndarray
@@ -70,10 +88,12 @@ class Seeds:
         """(first word, item) wherever the text around holds enough of an item's seeds, and of all its words."""
         if not len(self.words):
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        hits = np.flatnonzero(self.words[at] == words)
-        sizes = self.sizes[at[hits]]
-        item = gather(self.items, self.starts[at[hits]], sizes)
+        hits = np.flatnonzero(self.slots[_slots(words)])
+        at = np.minimum(np.searchsorted(self.words, words[hits]), len(self.words) - 1)
+        same = self.words[at] == words[hits]
+        hits, at = hits[same], at[same]
+        sizes = self.sizes[at]
+        item = gather(self.items, self.starts[at], sizes)
         item, place = np.divmod(np.sort(item * len(words) + np.repeat(hits, sizes)), len(words))
         last = np.arange(len(item)) + self.least[item] - 1
         end = np.minimum(place + WINDOW + self.lengths[item], rows[np.searchsorted(rows, place, "right")])
@@ -118,9 +138,9 @@ def _windows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(rows[:-1], count) + step * (WINDOW // 2), np.repeat(rows[1:], count)
 
 
-def _passages(slots: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The windows' slots, one row each, -1 past a row's end."""
-    at = starts[:, None] + np.arange(WINDOW)
+def _passages(slots: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int = WINDOW) -> np.ndarray:
+    """The slots of windows of ``size`` words, one row each, -1 past a row's end."""
+    at = starts[:, None] + np.arange(size)
     return np.where(at < ends[:, None], slots[np.minimum(at, len(slots) - 1)], -1)
 
 
@@ -186,9 +206,8 @@ def _places(item: np.ndarray) -> dict[int, int]:
     return places
 
 
-def _common(places: dict[int, int], size: int, region: np.ndarray, least: float) -> int:
+def _common(places: dict[int, int], size: int, words: list[int], least: float) -> int:
     """Length of the longest common subsequence with an item of ``size`` words; 0 if it can't reach ``least``."""
-    words = region.tolist()
     if sum(places[word].bit_count() for word in places.keys() & set(words)) < least:
         return 0
     full = free = (1 << size) - 1
@@ -222,7 +241,7 @@ def _seeds(items: list[np.ndarray], idf: np.ndarray, part: float, least_words: i
     order = np.argsort(every, kind="stable")
     known, starts, sizes = np.unique(every[order], return_index=True, return_counts=True)
     pairs, times = np.unique(_pairs(np.concatenate([words[0], *items]), np.repeat(np.arange(len(items)), lengths)), return_counts=True)
-    return Seeds(known, starts, sizes, owner[order], least, lengths, shared, pairs, times)
+    return Seeds(known, np.isin(np.arange(SLOTS), _slots(known)), starts, sizes, owner[order], least, lengths, shared, pairs, times)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id",
@@ -297,21 +316,22 @@ def _search(docs: DataFrame, items: pa.Table, space: Space, keys: str, least_cos
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = lru_cache(maxsize=10_000)(lambda n: _places(item_words[n]))
 
-        def compared(words: np.ndarray, rows: np.ndarray, first: int, n: int, known: set) -> tuple[int, float, bool] | None:
-            """(row, covered, answered) if the text around the word ``first`` repeats item ``n``, unless ``known``."""
-            doc = int(np.searchsorted(rows, first, "right")) - 1
-            if (doc, n) in known:
-                return None
-            size = len(item_words[n])
-            region = words[max(rows[doc], first - size):min(rows[doc + 1], first + WINDOW + size)]
-            covered = _common(places(n), size, region, part * size - 1e-9) / size
-            if covered < part:
-                return None
-            answered = bool(np.isin(item_answers[n], region).mean() >= 2 / 3)
-            if covered < whole and not answered:
-                return None
-            known.add((doc, n))
-            return doc, covered, answered
+        def compared(words: list[int], rows: np.ndarray, first: np.ndarray, item: np.ndarray,
+                     known: set) -> Iterator[tuple[int, int, int, float, bool]]:
+            """(place, row, item, covered, answered) where the text around a word ``first`` repeats its ``item``, unless ``known``."""
+            doc, size = np.searchsorted(rows, first, "right") - 1, seeds.lengths[item]
+            low, high = np.maximum(rows[doc], first - size), np.minimum(rows[doc + 1], first + WINDOW + size)
+            for at, (row, n, size, low, high) in enumerate(zip(*(x.tolist() for x in (doc, item, size, low, high)), strict=True)):
+                if (row, n) in known:
+                    continue
+                region = words[low:high]
+                covered = _common(places(n), size, region, part * size - 1e-9) / size
+                if covered < part:
+                    continue
+                answered = bool(np.isin(item_answers[n], np.array(region, np.uint64)).mean() >= 2 / 3)
+                if covered >= whole or answered:
+                    known.add((row, n))
+                    yield at, row, n, covered, answered
 
         for batch in batches:
             out: list[tuple] = []
@@ -321,23 +341,27 @@ def _search(docs: DataFrame, items: pa.Table, space: Space, keys: str, least_cos
                 begin, stop = _windows(rows)
                 if not len(begin) or not len(latent):
                     continue
-                slots, found = _slots(words), set()
+                slots, listed, found = _slots(words), words.tolist(), set()
                 weight = space.idf[slots] ** 2
                 total, inside = (np.r_[0, np.cumsum(x)] for x in (weight, weight * known[slots]))
                 last = np.minimum(begin + WINDOW, stop)
-                likely = inside[last] - inside[begin] >= least_cosine ** 2 * (total[last] - total[begin])
-                begin, stop = begin[likely], stop[likely]
+                size = total[last] - total[begin]
+                likely = inside[last] - inside[begin] >= least_cosine ** 2 * size
+                begin, stop, size = begin[likely], stop[likely], np.sqrt(size[likely])
                 for at in range(0, len(begin), 512):
-                    cosine = space.vectors(_passages(slots, begin[at:at + 512], stop[at:at + 512])) @ latent.T
-                    for window, passage in zip(*np.nonzero(cosine >= least_cosine), strict=True):
-                        first, n = int(begin[at + window]), int(owner[passage])
-                        if hit := compared(words, rows, first, n, found):
-                            out.append((start + hit[0], n, float(cosine[window, passage]), *hit[1:]))
-                for first, n in zip(*(x.tolist() for x in seeds.places(words, rows)), strict=True):
-                    if hit := compared(words, rows, first, n, found):
-                        window = _passages(slots, np.array([first]), rows[hit[0] + 1:hit[0] + 2])
-                        cosine = (space.vectors(window) @ latent[owner == n].T).max()
-                        out.append((start + hit[0], n, float(cosine), *hit[1:]))
+                    near = slice(at, at + 512)
+                    vectors = space.window_vectors(slots, begin[near], stop[near], size[near])
+                    # The cosine with any passage is at most the vector's own length.
+                    window = at + np.flatnonzero((vectors ** 2).sum(axis=1) >= 0.999 * least_cosine ** 2)
+                    cosine = (space.vectors(_passages(slots, begin[window], stop[window])) @ latent.T).ravel()
+                    close = np.flatnonzero(cosine >= least_cosine)
+                    place, passage = np.divmod(close, len(latent))
+                    for hit, doc, n, *rest in compared(listed, rows, begin[window[place]], owner[passage], found):
+                        out.append((start + doc, n, float(cosine[close[hit]]), *rest))
+                first, item = seeds.places(words, rows)
+                for hit, doc, n, *rest in compared(listed, rows, first, item, found):
+                    window = _passages(slots, first[hit:hit + 1], rows[doc + 1:doc + 2])
+                    out.append((start + doc, n, float((space.vectors(window) @ latent[owner == n].T).max()), *rest))
             if out:
                 doc, n, cosine, covered, answered = zip(*out, strict=True)
                 yield pa.RecordBatch.from_arrays(

@@ -305,3 +305,19 @@ def test_new_words_are_encoded_together(vocabulary):
     own = Tokenizer.from_file(vocabulary)
     assert found == [own.encode(text, add_special_tokens=False).ids for text in (" ".join(words[:-2]), *words[-2:])]
     assert sum(row.callcount for row in calls.getstats()) < 20_000
+
+
+def test_overlapping_windows_sum_each_word_once(monkeypatch):
+    draw = np.random.default_rng(6)
+    basis = np.r_[draw.standard_normal((50, 8), np.float32), np.zeros((1, 8), np.float32)]
+    space = decontamination.Space(draw.random(decontamination.SLOTS) + 0.1, draw.integers(0, 51, decontamination.SLOTS), basis)
+    rows = np.cumsum([0, 5, 16, 0, 17, 32, 33, 500])
+    slots = draw.integers(0, decontamination.SLOTS, rows[-1])
+    starts, ends = decontamination._windows(rows)
+    passages = decontamination._passages(slots, starts, ends)
+    want = space.vectors(passages)
+    size = np.sqrt(np.where(passages >= 0, space.idf[passages], 0) ** 2 @ np.ones(decontamination.WINDOW))
+    summed, sums = [], decontamination.Space.sums
+    monkeypatch.setattr(decontamination.Space, "sums", lambda self, slots: (summed.append((slots >= 0).sum()), sums(self, slots))[1])
+    assert np.allclose(space.window_vectors(slots, starts, ends, size), want, atol=1e-5)
+    assert sum(summed) == len(slots)
